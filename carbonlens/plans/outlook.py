@@ -89,24 +89,27 @@ REGIONAL_OUTLOOK_COLUMNS = [
     "budget_baseline", "carbon_budget", "meets_paris", "municipalities"]
 
 
-def municipal_outlook_full(cells: DataFrame, params: OutlookParams) -> DataFrame:
-    """Municipal outlook with the ``history`` map kept for publishing."""
-    totals = municipal_totals(current_cube(cells, MUNICIPALITY_KEYS))
-    fits = fit_series(totals, MUNICIPALITY_KEYS, params.cutoff_year)
-    return score_fits(fits, MUNICIPALITY_KEYS, params, last_data_year(cells))
+def municipal_outlook_full(cube: DataFrame, params: OutlookParams, last_year: Column) -> DataFrame:
+    """Municipal outlook over a current cube, with the ``history`` map kept for publishing."""
+    fits = fit_series(municipal_totals(cube), MUNICIPALITY_KEYS, params.cutoff_year)
+    return score_fits(fits, MUNICIPALITY_KEYS, params, last_year)
 
 
 def municipal_outlook(cells: DataFrame, params: OutlookParams) -> DataFrame:
-    """Per municipality: slope, trend total, growth, net-zero date, budget, verdict."""
-    return municipal_outlook_full(cells, params).select(*MUNICIPAL_OUTLOOK_COLUMNS)
+    """Per municipality: slope, trend total, growth, net-zero date, budget, verdict.
+
+    Deduplication is clustered on the municipality, so the cube and the
+    per-series fit share one shuffle.
+    """
+    cube = current_cube(cells, MUNICIPALITY_KEYS)
+    return municipal_outlook_full(cube, params, last_data_year(cells)).select(
+        *MUNICIPAL_OUTLOOK_COLUMNS)
 
 
-def regional_outlook_full(cells: DataFrame, params: OutlookParams) -> DataFrame:
+def regional_outlook_full(cube: DataFrame, params: OutlookParams, last_year: Column) -> DataFrame:
     """Regional outlook, fitted afresh on the provider's regional subtotals."""
-    cube = current_cube(cells)
-    fits = fit_series(regional_totals(current_cube(cells, REGION_KEYS)), REGION_KEYS,
-                      params.cutoff_year)
-    scored = score_fits(fits, REGION_KEYS, params, last_data_year(cells), with_net_zero=False)
+    fits = fit_series(regional_totals(cube), REGION_KEYS, params.cutoff_year)
+    scored = score_fits(fits, REGION_KEYS, params, last_year, with_net_zero=False)
     members = region_members(cube).select("region", "municipalities")
     empty = F.array().cast("array<string>")
     return (scored.join(members, "region", "left")
@@ -114,7 +117,8 @@ def regional_outlook_full(cells: DataFrame, params: OutlookParams) -> DataFrame:
 
 
 def regional_outlook(cells: DataFrame, params: OutlookParams) -> DataFrame:
-    return regional_outlook_full(cells, params).select(*REGIONAL_OUTLOOK_COLUMNS)
+    return regional_outlook_full(current_cube(cells), params, last_data_year(cells)).select(
+        *REGIONAL_OUTLOOK_COLUMNS)
 
 
 def lad_trend(cells: DataFrame, cutoff_year: int = 2015) -> DataFrame:
