@@ -55,20 +55,32 @@ def year_range(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
 
 
+def fitted_years(slope: Column, first: Column, last: Column) -> Column:
+    """Years ``first..last`` for a series with a slope, else none.
+
+    Series without a slope are dropped by exploding an empty range rather
+    than by a filter: a filter on ``slope`` would be pushed below the fit's
+    projection and make the optimiser repeat the whole fit inside it.
+    """
+    return F.when(slope.isNotNull(), year_range(first, last)).otherwise(F.array().cast("array<int>"))
+
+
 def approximate_history(fits: DataFrame, keys: list[str], current_year: int) -> DataFrame:
     """Years from each series' last observation to the current year along its line."""
-    rows = fits.filter(F.col("slope").isNotNull()).select(
+    slope = F.col("slope")
+    rows = fits.select(
         *keys, "slope", "anchor_year", "anchor_value",
-        F.explode(year_range(F.col("anchor_year"), F.lit(current_year))).alias("year"))
+        F.explode(fitted_years(slope, F.col("anchor_year"), F.lit(current_year))).alias("year"))
     return rows.select(*keys, "year", line_at(F.col("slope"), F.col("anchor_year"),
                                               F.col("anchor_value"), F.col("year")).alias("value"))
 
 
 def project_trend(fits: DataFrame, keys: list[str], current_year: int, end_year: int) -> DataFrame:
     """Years from the current year to the end year along each series' line."""
-    rows = fits.filter(F.col("slope").isNotNull()).select(
+    slope = F.col("slope")
+    rows = fits.select(
         *keys, "slope", "anchor_year", "anchor_value",
-        F.explode(year_range(F.lit(current_year), F.lit(end_year))).alias("year"))
+        F.explode(fitted_years(slope, F.lit(current_year), F.lit(end_year))).alias("year"))
     return rows.select(*keys, "year", line_at(F.col("slope"), F.col("anchor_year"),
                                               F.col("anchor_value"), F.col("year")).alias("value"))
 

@@ -176,10 +176,11 @@ def sector_trends(cells: DataFrame, params: OutlookParams) -> DataFrame:
     keys = ["region", "municipality", "sector"]
     grouped = rows.groupBy(*keys).agg(
         lad.points_since(F.col("year"), F.col("value"), params.cutoff_year).alias("_points"))
-    fits = solve_points(grouped, keys, "_points").filter(F.col("slope").isNotNull())
+    fits = solve_points(grouped.filter(F.size("_points") >= 2), keys, "_points")
     projected = fits.select(
         *keys, "slope", "anchor_year", "anchor_value",
-        F.explode(trends.year_range(F.lit(params.current_year), F.lit(params.end_year))).alias("year"))
+        F.explode(trends.fitted_years(F.col("slope"), F.lit(params.current_year),
+                                      F.lit(params.end_year))).alias("year"))
     return projected.select(
         *keys, "year",
         trends.line_at(F.col("slope"), F.col("anchor_year"), F.col("anchor_value"),
