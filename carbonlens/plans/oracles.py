@@ -1,7 +1,43 @@
-"""DuckDB SQL that states what each query returns, used as tests of the jobs."""
+"""Reference SQL for the jobs, by query name.
+
+Each statement runs in DuckDB over views named after the landed tables and
+states what the job of the same name returns.  The statements live beside
+the code they describe; this module only collects them.
+"""
 
 from __future__ import annotations
 
+from carbonlens.operators import facts_sql
+from carbonlens.plans import outlook_sql
+from carbonlens.sources import cube_sql
 
-def oracle_sql() -> dict[str, str]:
-    return {}
+ORACLE_SQL: dict[str, str] = {
+    "ingest_emission_cube": cube_sql.INGEST_EMISSION_CUBE_SQL,
+    "emission_revisions": cube_sql.EMISSION_REVISIONS_SQL,
+    "municipal_totals": facts_sql.MUNICIPAL_TOTALS_SQL,
+    "regional_totals": facts_sql.REGIONAL_TOTALS_SQL,
+    "national_totals": facts_sql.NATIONAL_TOTALS_SQL,
+    "region_members": facts_sql.REGION_MEMBERS_SQL,
+    "municipal_sectors": facts_sql.MUNICIPAL_SECTORS_SQL,
+    "regional_sectors": facts_sql.REGIONAL_SECTORS_SQL,
+    "national_sectors": facts_sql.NATIONAL_SECTORS_SQL,
+    "floor_at_zero": facts_sql.FLOOR_AT_ZERO_SQL,
+    "round_measures": facts_sql.ROUND_MEASURES_SQL,
+    "subtotal_consistency": facts_sql.SUBTOTAL_CONSISTENCY_SQL,
+    "fit_window": outlook_sql.FIT_WINDOW_SQL,
+    "lad_trend": outlook_sql.LAD_TREND_SQL,
+    "approximate_history": outlook_sql.APPROXIMATE_HISTORY_SQL,
+    "project_trend": outlook_sql.PROJECT_TREND_SQL,
+    "trend_total": outlook_sql.TREND_TOTAL_SQL,
+    "growth_rate": outlook_sql.GROWTH_RATE_SQL,
+    "net_zero_date": outlook_sql.NET_ZERO_DATE_SQL,
+    "budget_baseline": outlook_sql.BUDGET_BASELINE_SQL,
+    "carbon_law_path": outlook_sql.CARBON_LAW_PATH_SQL,
+    "carbon_law_total": outlook_sql.CARBON_LAW_TOTAL_SQL,
+    "municipal_outlook": outlook_sql.MUNICIPAL_OUTLOOK_SQL,
+    "regional_outlook": outlook_sql.REGIONAL_OUTLOOK_SQL,
+    "meets_paris": outlook_sql.MEETS_PARIS_SQL,
+    "sort_by_name": outlook_sql.SORT_BY_NAME_SQL,
+    "trend_cutoff_sensitivity": outlook_sql.TREND_CUTOFF_SENSITIVITY_SQL,
+    "sector_trends": outlook_sql.SECTOR_TRENDS_SQL,
+}
