@@ -41,3 +41,43 @@ ORACLE_SQL: dict[str, str] = {
     "trend_cutoff_sensitivity": outlook_sql.TREND_CUTOFF_SENSITIVITY_SQL,
     "sector_trends": outlook_sql.SECTOR_TRENDS_SQL,
 }
+
+from carbonlens.operators import indicators_sql, territories_sql  # noqa: E402
+from carbonlens.sources import sheets_sql  # noqa: E402
+
+ORACLE_SQL.update({
+    "ingest_sheet_sources": sheets_sql.INGEST_SHEET_SOURCES_SQL,
+    "load_national_series": sheets_sql.LOAD_NATIONAL_SERIES_SQL,
+    "parse_spaced_number": sheets_sql.PARSE_SPACED_NUMBER_SQL,
+    "coerce_number": indicators_sql.COERCE_NUMBER_SQL,
+    "dash_to_int": indicators_sql.DASH_TO_INT_SQL,
+    "apply_aliases": indicators_sql.APPLY_ALIASES_SQL,
+    "blank_to_null": indicators_sql.BLANK_TO_NULL_SQL,
+    "split_list": indicators_sql.SPLIT_LIST_SQL,
+    "strip_code_prefix": indicators_sql.STRIP_CODE_PREFIX_SQL,
+    "canonical_name": indicators_sql.CANONICAL_NAME_SQL,
+    "canonical_name_genitive": indicators_sql.CANONICAL_NAME_GENITIVE_SQL,
+    "governing_coalition": indicators_sql.GOVERNING_COALITION_SQL,
+    "procurement_score": indicators_sql.PROCUREMENT_SCORE_SQL,
+    "climate_plans": indicators_sql.CLIMATE_PLANS_SQL,
+    "national_categories": indicators_sql.NATIONAL_CATEGORIES_SQL,
+    "yearly_totals": indicators_sql.YEARLY_TOTALS_SQL,
+    "ev_share_history": indicators_sql.EV_SHARE_HISTORY_SQL,
+    "ev_share_from_counts": indicators_sql.EV_SHARE_FROM_COUNTS_SQL,
+    "ols_slope": indicators_sql.OLS_SLOPE_SQL,
+    "ev_change_rate": indicators_sql.EV_CHANGE_RATE_SQL,
+    "read_charge_point_csv": indicators_sql.READ_CHARGE_POINT_CSV_SQL,
+    "ev_per_charge_point": indicators_sql.EV_PER_CHARGE_POINT_SQL,
+    "title_case_name": indicators_sql.TITLE_CASE_NAME_SQL,
+    "region_display_name": indicators_sql.REGION_DISPLAY_NAME_SQL,
+    "bike_metres_per_capita": indicators_sql.BIKE_METRES_PER_CAPITA_SQL,
+    "consumption_per_capita": indicators_sql.CONSUMPTION_PER_CAPITA_SQL,
+    "known_territories": indicators_sql.KNOWN_TERRITORIES_SQL,
+    "enrich_territories": indicators_sql.ENRICH_TERRITORIES_SQL,
+    "territory_hierarchy": territories_sql.TERRITORY_HIERARCHY_SQL,
+    "distinct_regions": territories_sql.DISTINCT_REGIONS_SQL,
+    "lookup_with_fallback": territories_sql.LOOKUP_WITH_FALLBACK_SQL,
+    "lookup_exact": territories_sql.LOOKUP_EXACT_SQL,
+    "normalize_label": territories_sql.NORMALIZE_LABEL_SQL,
+    "rank_candidates": territories_sql.RANK_CANDIDATES_SQL,
+})
