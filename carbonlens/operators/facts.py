@@ -95,23 +95,37 @@ def grid_cells(rows: DataFrame) -> Column:
     return rows.select(F.sort_array(F.collect_set(F.struct("year", "sector")))).scalar()
 
 
+def _cell_key(year: Column, sector: Column) -> Column:
+    return F.concat(year.cast("string"), F.lit("\u0001"), sector)
+
+
 def fill_sector_grid(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Give every territory a row for every (year, sector) pair of its level.
 
-    One aggregation per territory collects its cells into a map; the shared
-    pair list is a scalar subquery, exploded per territory, and each value is
-    looked up in the map (null where the territory has no such cell).
+    One aggregation per territory collects its cells; the shared pair list is
+    a scalar subquery (bounded by years times sectors).  A map of all pairs
+    with null values is merged with the territory's own cells by
+    ``map_zip_with``, which matches string keys by hashing and keeps the
+    pair list's order, so missing cells come out as nulls.
     """
     cells = grid_cells(rows)
-    per_territory = rows.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(
-            F.struct(F.struct("year", "sector"), F.col("value")))).alias("_cells"))
-    exploded = per_territory.select(*keys, "_cells", F.explode(cells).alias("_cell"))
+    per_territory = (rows.groupBy(*keys)
+                     .agg(F.collect_list(F.struct("year", "sector", "value")).alias("_cells"))
+                     .withColumn("_grid", cells))
+    grid = F.col("_grid")
+    empty = F.map_from_arrays(
+        F.transform(grid, lambda g: _cell_key(g["year"], g["sector"])),
+        F.array_repeat(F.lit(None).cast("double"), F.size(grid)))
+    own = F.map_from_entries(F.transform(
+        F.col("_cells"), lambda c: F.struct(_cell_key(c["year"], c["sector"]), c["value"])))
+    values = F.map_values(F.map_zip_with(empty, own, lambda k, blank, value: value))
+    exploded = per_territory.select(*keys, F.explode(F.arrays_zip(
+        grid.alias("cell"), values.alias("value"))).alias("_entry"))
     return exploded.select(
         *keys,
-        F.col("_cell.year").alias("year"),
-        F.col("_cell.sector").alias("sector"),
-        F.col("_cells")[F.col("_cell")].alias("value"),
+        F.col("_entry.cell.year").alias("year"),
+        F.col("_entry.cell.sector").alias("sector"),
+        F.col("_entry.value").alias("value"),
     )
 
 

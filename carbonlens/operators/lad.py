@@ -7,7 +7,8 @@ higher-order functions.  No Python runs per row.
 
 Two solvers:
 
-* :func:`lad_exact` scores the line through every pair of points.  Some
+* :func:`pair_candidates` with :func:`pick_midpoint` scores the line
+  through every pair of points.  Some
   optimal line always passes through two points, and the optimal slopes form
   an interval whose ends are such pair lines, so this finds the exact range.
   The midpoint of the smallest and largest optimal slope is returned, which
@@ -32,6 +33,16 @@ from pyspark.sql import functions as F
 TIE_TOLERANCE = 1e-9
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``.
+
+    Lambdas are not subject to common-subexpression elimination, so a value
+    used several times inside one would be recomputed each time; binding it
+    through a one-element ``transform`` computes it once.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def points_since(year: Column, value: Column, cutoff: int | None = None) -> Column:
     """Aggregate: the sorted non-null ``struct(year, value)`` points of a group."""
     keep = value.isNotNull()
@@ -72,11 +83,19 @@ def pick_midpoint(candidates: Column, points: Column, tolerance: float = TIE_TOL
     """
     best = F.array_min(F.transform(candidates, lambda c: c["loss"]))
     scale = F.aggregate(points, F.lit(0.0), lambda acc, q: acc + F.abs(q["value"]))
-    slack = F.greatest(F.abs(best) * F.lit(tolerance), scale * F.lit(1e-12))
-    optimal = F.transform(F.filter(candidates, lambda c: c["loss"] <= best + slack),
-                          lambda c: c["slope"])
-    slope = (F.array_min(optimal) + F.array_max(optimal)) / 2.0
-    return F.struct(slope.alias("slope"), best.alias("loss"))
+
+    def choose(b: Column) -> Column:
+        limit = b + F.greatest(F.abs(b) * F.lit(tolerance), scale * F.lit(1e-12))
+
+        def midpoint(optimal: Column) -> Column:
+            slope = (F.array_min(optimal) + F.array_max(optimal)) / 2.0
+            return F.struct(slope.alias("slope"), b.alias("loss"))
+
+        optimal = F.transform(F.filter(candidates, lambda c: c["loss"] <= limit),
+                              lambda c: c["slope"])
+        return let(optimal, midpoint)
+
+    return let(best, choose)
 
 
 def anchor(points: Column) -> Column:
@@ -97,19 +116,27 @@ def _weighted_median_step(points: Column, pivot_index: Column) -> Column:
             F.abs(points[k]["year"] - pivot["year"]).cast("double").alias("weight"),
             k.alias("k"))),
         lambda s: s["k"] != pivot_index)
-    ordered = F.array_sort(others)
-    half = F.aggregate(ordered, F.lit(0.0), lambda acc, s: acc + s["weight"]) / 2.0
-    walk = F.aggregate(
-        ordered,
-        F.struct(F.lit(0.0).alias("cum"), F.lit(-1).alias("k"), F.lit(0.0).alias("slope")),
-        lambda acc, s: F.when(
-            (acc["k"] < 0) & (acc["cum"] + s["weight"] >= half),
-            F.struct((acc["cum"] + s["weight"]).alias("cum"), s["k"].alias("k"),
-                     s["slope"].alias("slope")))
-        .otherwise(F.struct((acc["cum"] + s["weight"]).alias("cum"), acc["k"].alias("k"),
-                            acc["slope"].alias("slope"))))
-    loss = _line_loss(points, pivot, walk["slope"])
-    return F.struct(walk["k"].alias("pivot"), walk["slope"].alias("slope"), loss.alias("loss"))
+
+    def median_of(ordered: Column) -> Column:
+        start = F.struct(F.lit(0.0).alias("cum"), F.lit(-1).alias("k"), F.lit(0.0).alias("slope"))
+
+        def walk_to(half: Column) -> Column:
+            def step(acc: Column, s: Column) -> Column:
+                cum = acc["cum"] + s["weight"]
+                reached = (acc["k"] < 0) & (cum >= half)
+                return F.struct(cum.alias("cum"),
+                                F.when(reached, s["k"]).otherwise(acc["k"]).alias("k"),
+                                F.when(reached, s["slope"]).otherwise(acc["slope"]).alias("slope"))
+            return F.aggregate(ordered, start, step)
+
+        total = F.aggregate(ordered, F.lit(0.0), lambda acc, s: acc + s["weight"])
+        return let(total / 2.0, walk_to)
+
+    def scored(walk: Column) -> Column:
+        loss = _line_loss(points, pivot, walk["slope"])
+        return F.struct(walk["k"].alias("pivot"), walk["slope"].alias("slope"), loss.alias("loss"))
+
+    return let(let(F.array_sort(others), median_of), scored)
 
 
 def lad_descent(points: Column, max_steps: Column | None = None) -> Column:
@@ -123,13 +150,16 @@ def lad_descent(points: Column, max_steps: Column | None = None) -> Column:
         F.lit(False).alias("done"))
 
     def advance(state: Column, _step: Column) -> Column:
-        step = _weighted_median_step(points, state["pivot"])
-        improved = step["loss"] < state["loss"] - F.abs(state["loss"]) * F.lit(1e-15)
-        moved = F.struct(step["pivot"].alias("pivot"), step["slope"].alias("slope"),
-                         step["loss"].alias("loss"), F.lit(False).alias("done"))
-        stay = F.struct(state["pivot"].alias("pivot"), state["slope"].alias("slope"),
-                        state["loss"].alias("loss"), F.lit(True).alias("done"))
-        return F.when(state["done"], state).when(improved, moved).otherwise(stay)
+        def decide(step: Column) -> Column:
+            improved = step["loss"] < state["loss"] - F.abs(state["loss"]) * F.lit(1e-15)
+            moved = F.struct(step["pivot"].alias("pivot"), step["slope"].alias("slope"),
+                             step["loss"].alias("loss"), F.lit(False).alias("done"))
+            stay = F.struct(state["pivot"].alias("pivot"), state["slope"].alias("slope"),
+                            state["loss"].alias("loss"), F.lit(True).alias("done"))
+            return F.when(improved, moved).otherwise(stay)
+
+        return F.when(state["done"], state).otherwise(
+            let(_weighted_median_step(points, state["pivot"]), decide))
 
     final = F.aggregate(F.sequence(F.lit(1), steps), start, advance)
     return F.when(n >= 2, F.struct(final["slope"].alias("slope"), final["loss"].alias("loss")))

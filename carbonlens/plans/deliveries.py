@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.session import path_exists, run_id
-from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, valid_cells
+from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, current_cube
 
 FACT_SCHEMA = ("sector string, subsector string, region string, municipality string, year int, "
                "value double, loaded_at timestamp, deliveries bigint")
@@ -33,10 +33,7 @@ def batch_of(cells: DataFrame) -> DataFrame:
 
 def summarize_batch(cells: DataFrame) -> DataFrame:
     """One fact row per cell of a set of deliveries: latest value, its time, distinct times."""
-    return (valid_cells(cells).groupBy(*CELL_KEYS)
-            .agg(F.max_by("value", "loaded_at").alias("value"),
-                 F.max("loaded_at").alias("loaded_at"),
-                 F.count_distinct("loaded_at").alias("deliveries")))
+    return current_cube(cells, CELL_KEYS)
 
 
 def merge_facts(state: DataFrame, updates: DataFrame) -> DataFrame:

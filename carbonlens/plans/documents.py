@@ -188,22 +188,27 @@ def sector_documents(cube: DataFrame, level: str, decimals: int = DEFAULT_DECIMA
     """Year -> sector -> value per territory of one level, on the level's full grid.
 
     The level's years and sectors are scalar subqueries (bounded by years and
-    sectors); each territory's cells are gathered once into a map and looked
-    up for every grid entry, so missing cells are null entries.
+    sectors).  Each territory's cells are gathered once; per year, a map of
+    every sector with null values is merged with that year's cells by
+    ``map_zip_with`` (hash-matched string keys, the sectors' order kept), so
+    missing cells are null entries.
     """
     rows = sector_rows(cube, level)
     years = rows.select(F.sort_array(F.collect_set("year"))).scalar()
     sectors = rows.select(F.sort_array(F.collect_set("sector"))).scalar()
-    cells = (rows.groupBy("name").agg(F.map_from_entries(F.collect_list(
-        F.struct(F.struct("year", "sector"), F.col("value")))).alias("_cells"))
-        .withColumn("_years", years).withColumn("_sectors", sectors))
+    cells = (rows.groupBy("name").agg(F.collect_list(F.struct("year", "sector", "value")).alias("_cells"))
+             .withColumn("_years", years).withColumn("_sectors", sectors))
     years, sectors = F.col("_years"), F.col("_sectors")
+    blank = F.map_from_arrays(sectors, F.array_repeat(F.lit(None).cast("double"), F.size(sectors)))
+
+    def sectors_of(year: Column) -> Column:
+        own = F.map_from_entries(F.transform(
+            F.filter(F.col("_cells"), lambda c: c["year"] == year),
+            lambda c: F.struct(c["sector"], round_half_even(c["value"], decimals))))
+        return F.map_zip_with(blank, own, lambda k, empty, value: value)
+
     nested = F.map_from_entries(F.transform(years, lambda y: F.struct(
-        y.cast("string").alias("key"),
-        F.map_from_entries(F.transform(sectors, lambda s: F.struct(
-            s.alias("key"),
-            round_half_even(F.col("_cells")[F.struct(y.alias("year"), s.alias("sector"))],
-                            decimals).alias("value")))).alias("value"))))
+        y.cast("string").alias("key"), sectors_of(y).alias("value"))))
     return cells.select(F.lit(level).alias("level"), "name", nested.alias("sectors"))
 
 

@@ -56,7 +56,7 @@ def _csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_fact_table(spark: SparkSession, cells: DataFrame, path: str) -> DataFrame:
     """Write the current cube partitioned by year and read it back."""
-    current_cube(cells).write.mode("errorifexists").partitionBy("year").parquet(path)
+    current_cube(cells, cube_source.CELL_KEYS).write.mode("errorifexists").partitionBy("year").parquet(path)
     return spark.read.schema(FACT_SCHEMA).parquet(path).select(*cube_source.FACT_COLUMNS)
 
 
@@ -110,7 +110,7 @@ def national_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def municipal_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return facts.municipal_sectors(_cube(spark, tables_dir))
+    return facts.municipal_sectors(_cube(spark, tables_dir, outlook.MUNICIPALITY_KEYS))
 
 
 def regional_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,12 +126,12 @@ def region_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def floor_at_zero_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cube(spark, tables_dir).select(*cube_source.CELL_KEYS,
-                                           floor_at_zero(F.col("value")).alias("value"))
+    cube = _cube(spark, tables_dir, cube_source.CELL_KEYS)
+    return cube.select(*cube_source.CELL_KEYS, floor_at_zero(F.col("value")).alias("value"))
 
 
 def round_measures(spark: SparkSession, tables_dir: str, decimals: int = 2) -> DataFrame:
-    grid = facts.municipal_sectors(_cube(spark, tables_dir))
+    grid = facts.municipal_sectors(_cube(spark, tables_dir, outlook.MUNICIPALITY_KEYS))
     return grid.select("region", "municipality", "year", "sector",
                        round_half_even(F.col("value"), decimals).alias("value_rounded"))
 
@@ -465,10 +465,21 @@ def _profile(spark: SparkSession, tables_dir: str, level: str, cube: DataFrame,
     raise ValueError(f"unknown level {level!r}")
 
 
+def _written_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current cube, deduplicated once and written to the shared folder.
+
+    Documents read the cube several times (outlook, years, side tables, scalar
+    subqueries); reading a written table avoids repeating the deduplication
+    and cuts the lineage.
+    """
+    ensure_checkpoint_dir(spark)
+    return write_fact_table(spark, _cells(spark, tables_dir), output_path(spark, "facts", "publish"))
+
+
 def _publish_profile(spark: SparkSession, tables_dir: str, level: str) -> DataFrame:
-    cells = _cells(spark, tables_dir)
-    df, sort_by, schema, _ = _profile(spark, tables_dir, level, current_cube(cells),
-                                      last_data_year(cells))
+    cube = _written_cube(spark, tables_dir) if level != "national" else None
+    last_year = cube.select(F.max("year")).scalar() if cube is not None else None
+    df, sort_by, schema, _ = _profile(spark, tables_dir, level, cube, last_year)
     root = _published_root(spark)
     [written] = writers.publish(spark, root, {f"{level}_profiles": (df, sort_by, schema)})
     return writers.read_json_lines(spark, written.path, schema)
@@ -488,7 +499,7 @@ def publish_national_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_sector_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sector breakdowns of all three levels, one dataset per level."""
-    cube = _cube(spark, tables_dir)
+    cube = _written_cube(spark, tables_dir)
     datasets = {f"{level}_sectors": (documents.sector_documents(cube, level), ["name"],
                                      documents.SECTOR_DOCUMENT_SCHEMA)
                 for level in LEVELS}
@@ -508,10 +519,7 @@ def publish_all_levels(spark: SparkSession, tables_dir: str,
     dataset reads that table.  All datasets are recorded in the manifest
     together, after all have been written.
     """
-    ensure_checkpoint_dir(spark)
-    cells = _cells(spark, tables_dir)
-    facts_path = output_path(spark, "facts", "publish")
-    cube = write_fact_table(spark, cells, facts_path)
+    cube = _written_cube(spark, tables_dir)
     last_year = cube.select(F.max("year")).scalar()
     datasets: dict[str, tuple[DataFrame, list[str], str]] = {}
     decimals: dict[str, int] = {}

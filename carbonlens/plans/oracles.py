@@ -7,9 +7,9 @@ the code they describe; this module only collects them.
 
 from __future__ import annotations
 
-from carbonlens.operators import facts_sql
+from carbonlens.operators import facts_sql, indicators_sql, territories_sql
 from carbonlens.plans import outlook_sql
-from carbonlens.sources import cube_sql
+from carbonlens.sources import cube_sql, sheets_sql
 
 ORACLE_SQL: dict[str, str] = {
     "ingest_emission_cube": cube_sql.INGEST_EMISSION_CUBE_SQL,
@@ -40,12 +40,8 @@ ORACLE_SQL: dict[str, str] = {
     "sort_by_name": outlook_sql.SORT_BY_NAME_SQL,
     "trend_cutoff_sensitivity": outlook_sql.TREND_CUTOFF_SENSITIVITY_SQL,
     "sector_trends": outlook_sql.SECTOR_TRENDS_SQL,
-}
 
-from carbonlens.operators import indicators_sql, territories_sql  # noqa: E402
-from carbonlens.sources import sheets_sql  # noqa: E402
 
-ORACLE_SQL.update({
     "ingest_sheet_sources": sheets_sql.INGEST_SHEET_SOURCES_SQL,
     "load_national_series": sheets_sql.LOAD_NATIONAL_SERIES_SQL,
     "parse_spaced_number": sheets_sql.PARSE_SPACED_NUMBER_SQL,
@@ -80,4 +76,4 @@ ORACLE_SQL.update({
     "lookup_exact": territories_sql.LOOKUP_EXACT_SQL,
     "normalize_label": territories_sql.NORMALIZE_LABEL_SQL,
     "rank_candidates": territories_sql.RANK_CANDIDATES_SQL,
-})
+}

@@ -47,9 +47,12 @@ def current_cube(cells: DataFrame, cluster_by: list[str] | None = None) -> DataF
     count once in ``deliveries``.  Filters on key columns applied to the result
     are pushed below the aggregation into the Parquet scan.
 
-    ``cluster_by`` names a subset of the cell key to shuffle on instead.  A
-    later grouping on that subset (one row per series, say) then reuses the
-    partitioning, so deduplication and the per-series step share one shuffle.
+    Without ``cluster_by`` Spark shuffles twice (on cell and delivery time,
+    then on cell) with map-side combining, and a consumer that reads only key
+    columns loses the aggregation altogether.  ``cluster_by`` names (a subset
+    of) the cell key to shuffle on once instead: both groupings of the
+    deduplication, and a later grouping on that subset (one row per series,
+    say), then reuse the same partitioning.  Use it when values are needed.
     """
     valid = valid_cells(cells)
     if cluster_by:
