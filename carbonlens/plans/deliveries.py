@@ -7,9 +7,15 @@ and the number of distinct delivery times merged into it.
 Merging is a join-semilattice: the latest ``loaded_at`` wins whatever the
 order, and the delivery counts of distinct batches add up because batches
 never share a ``loaded_at`` (they are cut by its date).  An applied-batch log
-makes reapplying a batch a no-op.  Each merge writes a new version of the
-table to the shared folder and then records its batches in the log; the
-table's current version is the one named by the latest log record.
+makes reapplying a batch a no-op.
+
+The table is stored log-structured, so a merge costs the size of its batches,
+not of the table: each merge appends one delta (the batches' cells, one row
+per cell, partitioned by year) and then records its batches in the log.
+Reading folds the latest base and the deltas written after it by cell key in
+one aggregation; :meth:`FactStore.compact` writes that fold as a new base.
+Everything lives in the shared folder, written through Spark's commit
+protocol, and nothing is deleted.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -22,7 +28,7 @@ from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, current_cube
 
 FACT_SCHEMA = ("sector string, subsector string, region string, municipality string, year int, "
                "value double, loaded_at timestamp, deliveries bigint")
-LOG_SCHEMA = "batch_id string, version string, applied_at timestamp"
+LOG_SCHEMA = "batch_id string, kind string, path string, run string, applied_at timestamp"
 
 
 def batch_of(cells: DataFrame) -> DataFrame:
@@ -36,22 +42,20 @@ def summarize_batch(cells: DataFrame) -> DataFrame:
     return current_cube(cells, CELL_KEYS)
 
 
-def merge_facts(state: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge fact rows by cell: later ``loaded_at`` wins, delivery counts add up.
+def merge_facts(parts: DataFrame) -> DataFrame:
+    """Fold fact rows by cell: later ``loaded_at`` wins, delivery counts add up.
 
-    Both sides hold fact rows from disjoint sets of delivery times.  One
-    aggregation on the cell key; with no partial duplicates on either side
-    this is the classic upsert.
+    The rows come from disjoint sets of delivery times (a base and deltas),
+    so ``loaded_at`` never ties within a cell.
     """
-    both = state.select(*FACT_COLUMNS).unionByName(updates.select(*FACT_COLUMNS))
-    return (both.groupBy(*CELL_KEYS)
+    return (parts.select(*FACT_COLUMNS).groupBy(*CELL_KEYS)
             .agg(F.max_by("value", "loaded_at").alias("value"),
                  F.max("loaded_at").alias("loaded_at"),
                  F.sum("deliveries").alias("deliveries")))
 
 
 class FactStore:
-    """A versioned fact table with a log of applied batches, under one root folder."""
+    """A log-structured fact table with a log of applied batches, under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -59,50 +63,73 @@ class FactStore:
 
     @property
     def log_path(self) -> str:
-        return f"{self.root}/applied_batches"
+        return f"{self.root}/log"
 
     def log(self) -> DataFrame:
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
-    def current_version(self) -> str | None:
-        row = self.log().orderBy(F.col("applied_at").desc(), F.col("version").desc()).first()
-        return row["version"] if row else None
+    def _record(self, rows: list[tuple[str | None, str, str, str]]) -> None:
+        records = self.spark.createDataFrame(
+            rows, "batch_id string, kind string, path string, run string")
+        records.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(
+            self.log_path)
+
+    def applied_batches(self) -> set[str]:
+        rows = self.log().filter(F.col("kind") == "delta").select("batch_id").distinct().collect()
+        return {r["batch_id"] for r in rows}
+
+    def live_parts(self) -> list[str]:
+        """The latest base and the deltas written after it (the log has one row per batch)."""
+        entries = self.log().select("kind", "path", "run").distinct().collect()
+        bases = sorted((e for e in entries if e["kind"] == "base"), key=lambda e: e["run"])
+        since = bases[-1]["run"] if bases else ""
+        deltas = sorted({e["path"] for e in entries if e["kind"] == "delta" and e["run"] > since})
+        return ([bases[-1]["path"]] if bases else []) + deltas
 
     def table(self) -> DataFrame:
-        version = self.current_version()
-        if version is None:
+        parts = self.live_parts()
+        if not parts:
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(version).select(*FACT_COLUMNS)
+        # Each part is its own year-partitioned table, so they are read one by one.
+        frames = [self.spark.read.schema(FACT_SCHEMA).parquet(p) for p in parts]
+        union = frames[0]
+        for frame in frames[1:]:
+            union = union.unionByName(frame)
+        return merge_facts(union)
 
     def merge(self, batches: DataFrame, batch_ids: list[str]) -> list[str]:
         """Merge the named batches of ``batches`` (cells with ``batch_id``); returns those applied.
 
         Batches already in the log are skipped, so repeating a call changes nothing.
         """
-        applied = {r["batch_id"] for r in self.log().select("batch_id").distinct().collect()}
-        pending = sorted(set(batch_ids) - applied)
+        pending = sorted(set(batch_ids) - self.applied_batches())
         if not pending:
             return []
-        updates = summarize_batch(batches.filter(F.col("batch_id").isin(pending)))
-        merged = merge_facts(self.table(), updates)
-        version = f"{self.root}/versions/{run_id()}"
-        merged.write.mode("errorifexists").partitionBy("year").parquet(version)
-        records = self.spark.createDataFrame([(b, version) for b in pending],
-                                             "batch_id string, version string")
-        records.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(
-            self.log_path)
+        run = run_id()
+        path = f"{self.root}/deltas/{run}"
+        delta = summarize_batch(batches.filter(F.col("batch_id").isin(pending)))
+        delta.write.mode("errorifexists").partitionBy("year").parquet(path)
+        self._record([(batch, "delta", path, run) for batch in pending])
         return pending
 
+    def compact(self) -> str:
+        """Write the current fold as a new base; later reads skip the deltas it covers."""
+        run = run_id()
+        path = f"{self.root}/base/{run}"
+        self.table().write.mode("errorifexists").partitionBy("year").parquet(path)
+        self._record([(None, "base", path, run)])
+        return path
+
 
 def merge_all_batches(spark: SparkSession, cells: DataFrame, root: str) -> DataFrame:
     """Apply every delivery batch out of order and with repeats; return the final table.
 
     The batch list (one entry per delivery day) is small.  Batches are merged
     in three calls: every other batch, newest first; then all of them, so
-    half are repeats; then the oldest one once more.  The result equals the
-    deduplicated current cube.
+    half are repeats; then the oldest one once more.  The table is then
+    compacted.  The result equals the deduplicated current cube.
     """
     batches = batch_of(cells)
     ids = [r["batch_id"] for r in batches.select("batch_id").distinct().collect()]
@@ -111,4 +138,5 @@ def merge_all_batches(spark: SparkSession, cells: DataFrame, root: str) -> DataF
     store.merge(batches, ids[::2])
     store.merge(batches, ids)
     store.merge(batches, ids[-1:])
+    store.compact()
     return store.table()

@@ -260,6 +260,11 @@ def sector_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outlook.sector_trends(_cells(spark, tables_dir), PARAMS)
 
 
+def regional_sector_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's sector subtotals projected along their own anchored LAD lines."""
+    return outlook.sector_trends(_cells(spark, tables_dir), PARAMS, level="region")
+
+
 def sort_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Municipal outlook rows by name in code-point order, with their global position."""
     rows = municipal_outlook(spark, tables_dir).select("municipality", "region")

@@ -40,6 +40,7 @@ ORACLE_SQL: dict[str, str] = {
     "sort_by_name": outlook_sql.SORT_BY_NAME_SQL,
     "trend_cutoff_sensitivity": outlook_sql.TREND_CUTOFF_SENSITIVITY_SQL,
     "sector_trends": outlook_sql.SECTOR_TRENDS_SQL,
+    "regional_sector_trends": outlook_sql.REGIONAL_SECTOR_TRENDS_SQL,
 
 
     "ingest_sheet_sources": sheets_sql.INGEST_SHEET_SOURCES_SQL,

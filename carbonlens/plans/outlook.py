@@ -165,15 +165,18 @@ def trend_cutoff_sensitivity(cells: DataFrame, params: OutlookParams,
                            params.current_year, params.end_year).alias("trend_total"))
 
 
-def sector_trends(cells: DataFrame, params: OutlookParams) -> DataFrame:
-    """Each municipality's sector series projected along its own anchored LAD line.
-
-    Series without a non-null point have no slope and give no rows, so the
-    sector rows are fitted directly, without first filling the full grid.
+def sector_trends(cells: DataFrame, params: OutlookParams, level: str = "municipality") -> DataFrame:
+    """Each territory's sector series projected along its own anchored LAD line.
+
+    ``level`` is ``municipality`` (keys region, municipality, sector) or
+    ``region`` (keys region, sector, fitted on the provider's regional sector
+    subtotals).  Series without two non-null points have no slope and give no
+    rows, so the sector rows are fitted directly, without first filling the
+    full grid.
     """
-    rows = sector_rows(current_cube(cells, MUNICIPALITY_KEYS), "municipality").select(
-        "region", "municipality", "sector", "year", "value")
-    keys = ["region", "municipality", "sector"]
+    territory = MUNICIPALITY_KEYS if level == "municipality" else REGION_KEYS
+    keys = [*territory, "sector"]
+    rows = sector_rows(current_cube(cells, territory), level).select(*keys, "year", "value")
     grouped = rows.groupBy(*keys).agg(
         lad.points_since(F.col("year"), F.col("value"), params.cutoff_year).alias("_points"))
     fits = solve_points(grouped.filter(F.size("_points") >= 2), keys, "_points")

@@ -251,3 +251,14 @@ SELECT f.region, f.municipality, f.sector, CAST(t.year AS INTEGER) AS year,
 FROM fit f CROSS JOIN range({CURRENT_YEAR}, {END_YEAR + 1}) t(year)
 WHERE f.slope IS NOT NULL
 """
+
+REGIONAL_SECTOR_TRENDS_SQL = f"""
+WITH fit AS ({lad_sql(
+    f"SELECT region, sector, year, value FROM ({CURRENT_CUBE_SQL}) c "
+    f"WHERE sector <> 'Alla' AND subsector = 'Alla' AND region <> 'Alla' AND municipality = 'Alla' "
+    f"AND year >= {CUTOFF_YEAR} AND value IS NOT NULL",
+    ["region", "sector"])})
+SELECT f.region, f.sector, CAST(t.year AS INTEGER) AS year, {_line('t.year')} AS value, f.slope
+FROM fit f CROSS JOIN range({CURRENT_YEAR}, {END_YEAR + 1}) t(year)
+WHERE f.slope IS NOT NULL
+"""

@@ -49,6 +49,7 @@ def test_merge_in_any_order_with_repeats(spark):
         chosen = rng.sample(ids, k=max(1, len(ids) // 2))
         for batch in chosen:
             store.merge(batches, [batch])
+    store.compact()
     store.merge(batches, ids)
     assert store.merge(batches, ids) == []
     got = [tuple(r) for r in store.table().collect()]
