@@ -13,6 +13,8 @@ from carbonlens.sources import cube_sql, sheets_sql
 
 ORACLE_SQL: dict[str, str] = {
     "ingest_emission_cube": cube_sql.INGEST_EMISSION_CUBE_SQL,
+    "merge_emission_deliveries": cube_sql.INGEST_EMISSION_CUBE_SQL,
+    "stream_emission_deliveries": cube_sql.INGEST_EMISSION_CUBE_SQL,
     "emission_revisions": cube_sql.EMISSION_REVISIONS_SQL,
     "municipal_totals": facts_sql.MUNICIPAL_TOTALS_SQL,
     "regional_totals": facts_sql.REGIONAL_TOTALS_SQL,
