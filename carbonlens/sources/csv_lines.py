@@ -100,3 +100,16 @@ def emblem_rows(csv_lines: DataFrame, level: str) -> DataFrame:
                            F.try_element_at(parts, F.lit(1)).alias("name"),
                            F.try_element_at(parts, F.lit(2)).alias("url"))
     raise ValueError(f"unknown level {level!r}")
+
+
+def read_csv_table(spark, path: str, columns: list[str]) -> DataFrame:
+    """Read a CSV file with a header line, naming the columns by position.
+
+    All fields are read as text (numbers are parsed by the operators that use
+    them); a blank first header, as written by spreadsheet exports, gets the
+    first given name; a byte-order mark in front of the first header is
+    removed by the reader.
+    """
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return (spark.read.schema(schema).option("header", "true").option("quote", '"')
+            .option("escape", '"').option("encoding", "UTF-8").csv(path))

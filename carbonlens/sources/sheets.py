@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carbonlens.functions.numbers import parse_spaced_number
+from carbonlens.functions.numbers import coerce_number, parse_spaced_number
 
 # The zero-based sheet row that holds each source's header; other sources use row 0.
 HEADER_ROWS: dict[str, int] = {
@@ -151,3 +151,39 @@ def national_year_cells(sheet_rows: DataFrame) -> DataFrame:
 def load_national_series(sheet_rows: DataFrame) -> DataFrame:
     """National values per variable and year: ``source, variable, year, value``."""
     return national_year_cells(sheet_rows).select("source", "variable", "year", "value")
+
+
+# Header labels of a wide emissions-cube sheet and the fact columns they fill.
+CUBE_LABELS: dict[str, str] = {
+    "Huvudsektor": "sector",
+    "Undersektor": "subsector",
+    "Län": "region",
+    "Kommun": "municipality",
+}
+
+
+def wide_cube_facts(sheet_rows: DataFrame, source: str, labels: dict[str, str] | None = None
+                    ) -> DataFrame:
+    """Delivered cells from a wide cube sheet: one column per year becomes one row per year.
+
+    The four label columns are found by their header text and every column
+    whose header is four digits is a year; its cells are read as numbers
+    (unparsable text is null).  The header is one broadcast row, so the whole
+    reshaping is per-row expressions and one ``explode``.  Returns
+    ``sector, subsector, region, municipality, year, value``.
+    """
+    names = CUBE_LABELS if labels is None else labels
+    rows = data_rows(sheet_rows, source)
+    header = header_rows(sheet_rows.filter(F.col("source") == source))
+    joined = rows.join(F.broadcast(header), "source")
+    positions = F.sequence(F.lit(1), F.size("header"))
+    year_positions = F.filter(positions, lambda i: F.coalesce(
+        F.element_at(F.col("header"), i).rlike(r"\A[0-9]{4}\z"), F.lit(False)))
+    label_cells = [F.try_element_at(F.col("cells"), F.array_position(F.col("header"), text).cast("int"))
+                   .alias(column) for text, column in names.items()]
+    exploded = joined.select(*label_cells, F.col("header"), F.col("cells"),
+                             F.explode(year_positions).alias("_pos"))
+    return exploded.select(
+        *names.values(),
+        F.element_at(F.col("header"), F.col("_pos")).cast("int").alias("year"),
+        coerce_number(F.try_element_at(F.col("cells"), F.col("_pos"))).alias("value"))
