@@ -182,7 +182,7 @@ FROM ({EV_SHARE_HISTORY_SQL}) h GROUP BY name
 
 EV_CHANGE_RATE_SQL = f"""
 WITH history AS ({EV_SHARE_HISTORY_SQL}),
-counted AS (SELECT name, arg_min(share, row_no) AS share, 2025 AS year
+counted AS (SELECT name, arg_min_null(share, row_no) AS share, 2025 AS year
             FROM ({EV_SHARE_FROM_COUNTS_SQL}) c GROUP BY name),
 names AS (SELECT DISTINCT name FROM history),
 points AS (SELECT name, year, share FROM history
@@ -233,7 +233,7 @@ BIKE_METRES_PER_CAPITA_SQL = f"""
 WITH metres AS (
     SELECT row_no, {_ALIAS.format(x='name')} AS name, private_m + municipal_m + state_m AS metres
     FROM ({DASH_TO_INT_SQL}) d),
-population AS (SELECT name, arg_min(population, row_no) AS population
+population AS (SELECT name, arg_min_null(population, row_no) AS population
                FROM ({STRIP_CODE_PREFIX_SQL}) p GROUP BY name)
 SELECT m.row_no, m.name, m.metres, p.population,
        CASE WHEN p.population <> 0 THEN m.metres / p.population END AS metres_per_capita

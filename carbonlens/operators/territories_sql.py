@@ -5,7 +5,7 @@ from carbonlens.sources.sheets_sql import data_rows, strip_ws
 
 TERRITORY_HIERARCHY_SQL = f"""
 WITH numbered AS (SELECT * FROM territory_codes WHERE regexp_full_match(code, '[0-9]+')),
-regions AS (SELECT code AS prefix, arg_min(name, row_no) AS region
+regions AS (SELECT code AS prefix, arg_min_null(name, row_no) AS region
             FROM numbered WHERE length(code) = 2 GROUP BY code)
 SELECT m.code, {strip_ws('m.name')} AS municipality, r.region
 FROM numbered m JOIN regions r ON r.prefix = substring(m.code, 1, 2)
@@ -28,7 +28,7 @@ FROM csv_lines WHERE file = 'emblems_region.csv' AND line_no > 0
 _SUFFIX_AT_END = "(s kommun|s stad| kommun| stad)$"
 
 LOOKUP_WITH_FALLBACK_SQL = f"""
-WITH emblems AS (SELECT name, nullif(arg_min(url, line_no), '') AS url
+WITH emblems AS (SELECT name, nullif(arg_min_null(url, line_no), '') AS url
                  FROM ({_EMBLEM_MUNICIPALITY}) e GROUP BY name),
 names AS (
     SELECT DISTINCT name FROM (
@@ -45,7 +45,7 @@ LEFT JOIN emblems f ON f.name = {strip_ws(f"regexp_replace(n.name, '{_SUFFIX_AT_
 """
 
 LOOKUP_EXACT_SQL = f"""
-WITH emblems AS (SELECT name, nullif(arg_min(url, line_no), '') AS url
+WITH emblems AS (SELECT name, nullif(arg_min_null(url, line_no), '') AS url
                  FROM ({_EMBLEM_REGION}) e GROUP BY name)
 SELECT r.name AS region, e.url FROM ({CUBE_REGIONS_SQL}) r LEFT JOIN emblems e ON e.name = r.name
 """

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from carbonlens.functions.numbers import floor_at_zero, round_half_even
 from carbonlens.operators import budget, emblems, facts, indicators, territories, trends
 from carbonlens.operators.ordering import with_global_position
+from carbonlens.operators.ranking import top_k_per_group
 from carbonlens.operators.trends import OutlookParams
 from carbonlens.plans import documents, outlook
 from carbonlens.session import ensure_checkpoint_dir, output_path, shared_dir
@@ -272,6 +273,32 @@ def sort_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     return positioned.select("position", "municipality", "region").orderBy("position")
 
 
+def revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return outlook.revision_impact(_cells(spark, tables_dir), PARAMS)
+
+
+BUDGET_GAP_TOP = 5
+
+
+def budget_gap_ranking(spark: SparkSession, tables_dir: str, k: int = BUDGET_GAP_TOP) -> DataFrame:
+    """Per region, the municipalities whose trend exceeds their carbon budget the most.
+
+    gap = trend total - carbon budget (positive: the trend overshoots the
+    budget).  Municipalities without a gap are left out; ties are broken by
+    name.  A top-k report: at most ``k`` rows per region.
+    """
+    scored = outlook.municipal_outlook(_cells(spark, tables_dir), PARAMS).select(
+        "region", "municipality", "trend_total", "carbon_budget",
+        (F.col("trend_total") - F.col("carbon_budget")).alias("gap"))
+    # Missing gaps sort last and are dropped after ranking: a filter before the
+    # ranking would be pushed into the fit's projection and repeat the fit.
+    ranked = top_k_per_group(scored, "region",
+                             [F.col("gap").desc_nulls_last(), F.col("municipality")], k,
+                             salt_key="municipality")
+    return ranked.filter(F.col("gap").isNotNull()).select(
+        "region", "rank", "municipality", "trend_total", "carbon_budget", "gap")
+
+
 # --- sheet indicators ------------------------------------------------------------
 
 

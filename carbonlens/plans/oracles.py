@@ -43,6 +43,8 @@ ORACLE_SQL: dict[str, str] = {
     "trend_cutoff_sensitivity": outlook_sql.TREND_CUTOFF_SENSITIVITY_SQL,
     "sector_trends": outlook_sql.SECTOR_TRENDS_SQL,
     "regional_sector_trends": outlook_sql.REGIONAL_SECTOR_TRENDS_SQL,
+    "budget_gap_ranking": outlook_sql.BUDGET_GAP_RANKING_SQL,
+    "revision_impact": outlook_sql.REVISION_IMPACT_SQL,
 
 
     "ingest_sheet_sources": sheets_sql.INGEST_SHEET_SOURCES_SQL,

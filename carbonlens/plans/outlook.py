@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carbonlens.operators import budget, lad, trends
 from carbonlens.operators.facts import municipal_totals, region_members, regional_totals, sector_rows
 from carbonlens.operators.trends import OutlookParams
-from carbonlens.sources.cube import current_cube, last_data_year
+from carbonlens.sources.cube import CELL_KEYS, current_cube, last_data_year, valid_cells
 
 MUNICIPALITY_KEYS = ["region", "municipality"]
 REGION_KEYS = ["region"]
@@ -189,3 +189,50 @@ def sector_trends(cells: DataFrame, params: OutlookParams, level: str = "municip
         trends.line_at(F.col("slope"), F.col("anchor_year"), F.col("anchor_value"),
                        F.col("year")).alias("value"),
         "slope")
+
+
+def revision_impact(cells: DataFrame, params: OutlookParams) -> DataFrame:
+    """How restatements moved each municipality's trend and net-zero date.
+
+    Each total cell's first delivered value and its current value are taken
+    in one aggregation (clustered on the municipality, so the per-series
+    step reuses the shuffle); both series are fitted and scored the same way.
+    ``restated_cells`` counts total cells whose current value differs from
+    the first one delivered.
+    """
+    totals = (valid_cells(cells)
+              .filter((F.col("sector") == "Alla") & (F.col("subsector") == "Alla")
+                      & (F.col("region") != "Alla") & (F.col("municipality") != "Alla"))
+              .repartition(*MUNICIPALITY_KEYS))
+    per_cell = totals.groupBy(*CELL_KEYS).agg(
+        F.min_by("value", "loaded_at").alias("first_value"),
+        F.max_by("value", "loaded_at").alias("current_value"))
+    grouped = per_cell.groupBy(*MUNICIPALITY_KEYS).agg(
+        lad.points_since(F.col("year"), F.col("first_value"), params.cutoff_year).alias("_first"),
+        lad.points_since(F.col("year"), F.col("current_value"), params.cutoff_year).alias("_current"),
+        F.map_from_entries(F.collect_list(F.struct("year", "first_value"))).alias("_first_history"),
+        F.map_from_entries(F.collect_list(F.struct("year", "current_value"))).alias("_current_history"),
+        F.count(F.when(~F.col("first_value").eqNullSafe(F.col("current_value")), 1))
+        .cast("int").alias("restated_cells"))
+    last = last_data_year(cells)
+    first = solve_points(grouped, MUNICIPALITY_KEYS, "_first",
+                         extra=["_current", "_first_history", "_current_history", "restated_cells"])
+    first = first.select(*MUNICIPALITY_KEYS, "_current", "_current_history", "restated_cells",
+                         F.col("slope").alias("first_slope"),
+                         trends.net_zero_date(
+                             F.col("slope"),
+                             F.coalesce(F.col("_first_history")[last],
+                                        F.col("anchor_value") + F.col("slope") * (last - F.col("anchor_year"))),
+                             last).alias("first_net_zero_date"))
+    both = solve_points(first, MUNICIPALITY_KEYS, "_current",
+                        extra=["_current_history", "restated_cells", "first_slope",
+                               "first_net_zero_date"])
+    current_zero = trends.net_zero_date(
+        F.col("slope"),
+        F.coalesce(F.col("_current_history")[last],
+                   F.col("anchor_value") + F.col("slope") * (last - F.col("anchor_year"))),
+        last)
+    return both.select(
+        *MUNICIPALITY_KEYS, "first_slope", F.col("slope").alias("current_slope"),
+        (F.col("slope") - F.col("first_slope")).alias("slope_change"),
+        "first_net_zero_date", current_zero.alias("current_net_zero_date"), "restated_cells")

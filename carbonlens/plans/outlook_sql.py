@@ -11,7 +11,7 @@ from carbonlens.operators.facts_sql import (
     REGION_MEMBERS_SQL,
     REGIONAL_SUBTOTALS_SQL,
 )
-from carbonlens.sources.cube_sql import CURRENT_CUBE_SQL
+from carbonlens.sources.cube_sql import CURRENT_CUBE_SQL, VALID_CELLS_SQL
 
 CURRENT_YEAR = 2026
 END_YEAR = 2050
@@ -262,3 +262,49 @@ SELECT f.region, f.sector, CAST(t.year AS INTEGER) AS year, {_line('t.year')} AS
 FROM fit f CROSS JOIN range({CURRENT_YEAR}, {END_YEAR + 1}) t(year)
 WHERE f.slope IS NOT NULL
 """
+
+BUDGET_GAP_RANKING_SQL = f"""
+SELECT region, CAST(rank AS INTEGER) AS rank, municipality, trend_total, carbon_budget, gap
+FROM (
+    SELECT region, municipality, trend_total, carbon_budget, trend_total - carbon_budget AS gap,
+           row_number() OVER (PARTITION BY region
+                              ORDER BY trend_total - carbon_budget DESC NULLS LAST, municipality) AS rank
+    FROM ({MUNICIPAL_OUTLOOK_SQL}) o
+) ranked
+WHERE rank <= 5 AND gap IS NOT NULL
+"""
+
+_REVISED_TOTALS_SQL = f"""
+SELECT region, municipality, year,
+       arg_min_null(value, loaded_at) AS first_value, arg_max_null(value, loaded_at) AS current_value
+FROM ({VALID_CELLS_SQL}) v
+WHERE sector = 'Alla' AND subsector = 'Alla' AND region <> 'Alla' AND municipality <> 'Alla'
+GROUP BY region, municipality, year
+"""
+
+
+def _revision_side(column: str) -> str:
+    points = (f"SELECT region, municipality, year, {column} AS value FROM ({_REVISED_TOTALS_SQL}) r "
+              f"WHERE year >= {CUTOFF_YEAR} AND {column} IS NOT NULL")
+    observed = (f"SELECT region, municipality, max(CASE WHEN year = {LAST_DATA_YEAR_SQL} "
+                f"THEN {column} END) AS y_last FROM ({_REVISED_TOTALS_SQL}) r GROUP BY region, municipality")
+    return f"""
+SELECT f.region, f.municipality, f.slope, {net_zero_sql()} AS net_zero_date
+FROM ({lad_sql(points, ["region", "municipality"])}) f
+JOIN ({observed}) o USING (region, municipality)
+"""
+
+
+REVISION_IMPACT_SQL = f"""
+WITH base AS (
+    SELECT region, municipality,
+           CAST(count(CASE WHEN first_value IS DISTINCT FROM current_value THEN 1 END) AS INTEGER)
+               AS restated_cells
+    FROM ({_REVISED_TOTALS_SQL}) r GROUP BY region, municipality),
+first AS ({_revision_side("first_value")}),
+current AS ({_revision_side("current_value")})
+SELECT b.region, b.municipality, f.slope AS first_slope, c.slope AS current_slope,
+       c.slope - f.slope AS slope_change, f.net_zero_date AS first_net_zero_date,
+       c.net_zero_date AS current_net_zero_date, b.restated_cells
+FROM base b LEFT JOIN first f USING (region, municipality) LEFT JOIN current c USING (region, municipality)
+"""
