@@ -83,13 +83,14 @@ def cube_years(cells: DataFrame) -> Column:
 def emission_revisions(cells: DataFrame) -> DataFrame:
     """Cells restated at least once: first and current delivered values.
 
-    One aggregation per cell; the earliest and latest deliveries come from
-    ``min``/``max`` over ``struct(loaded_at, value)``.
+    One aggregation per cell, shuffled once on the cell key (the distinct
+    count would otherwise shuffle twice); the earliest and latest deliveries
+    come from ``min``/``max`` over ``struct(loaded_at, value)``.
     """
     first = F.min(F.struct("loaded_at", "value"))
     last = F.max(F.struct("loaded_at", "value"))
     grouped = (
-        valid_cells(cells).groupBy(*CELL_KEYS)
+        valid_cells(cells).repartition(*CELL_KEYS).groupBy(*CELL_KEYS)
         .agg(first.alias("_first"), last.alias("_last"),
              F.count_distinct("loaded_at").alias("_n"))
         .filter(F.col("_n") >= 2)

@@ -9,7 +9,13 @@ from carbonlens.plans import jobs
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PLAN_JOBS = ["municipal_outlook", "regional_outlook", "lad_trend", "sector_trends",
              "trend_cutoff_sensitivity", "municipal_sectors", "subtotal_consistency",
-             "enrich_territories", "resolve_emblem", "lad_trend_full_history"]
+             "enrich_territories", "resolve_emblem", "lad_trend_full_history",
+             "budget_gap_ranking", "revision_impact", "regional_sector_trends"]
+# Jobs that fit each series once: the pair search must appear once per fit, never
+# copied into a filter by predicate pushdown.
+SINGLE_FIT_JOBS = {"municipal_outlook": 1, "lad_trend": 1, "sector_trends": 1,
+                   "budget_gap_ranking": 1, "meets_paris": 1, "approximate_history": 1,
+                   "project_trend": 1, "revision_impact": 2, "trend_cutoff_sensitivity": 1}
 
 
 def plan_text(df) -> str:
@@ -29,3 +35,9 @@ def test_outlook_filters_reach_the_scan_and_shuffle_once(spark, sf001):
     # Deduplication and the per-series fit share one hash shuffle; the scalar
     # subquery for the last data year only gathers one partial maximum per task.
     assert text.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", sorted(SINGLE_FIT_JOBS))
+def test_each_fit_is_computed_once(spark, sf001, name):
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("flatten(transform(sequence(0") == SINGLE_FIT_JOBS[name]
