@@ -83,24 +83,22 @@ def cube_years(cells: DataFrame) -> Column:
 def emission_revisions(cells: DataFrame) -> DataFrame:
     """Cells restated at least once: first and current delivered values.
 
-    One aggregation per cell, shuffled once on the cell key (the distinct
-    count would otherwise shuffle twice); the earliest and latest deliveries
-    come from ``min``/``max`` over ``struct(loaded_at, value)``.
+    One hash aggregation per cell, shuffled once on the cell key (the
+    distinct count would otherwise shuffle twice); the earliest and latest
+    deliveries come from ``min_by``/``max_by`` on ``loaded_at``, which keep a
+    null value as delivered.
     """
-    first = F.min(F.struct("loaded_at", "value"))
-    last = F.max(F.struct("loaded_at", "value"))
     grouped = (
         valid_cells(cells).repartition(*CELL_KEYS).groupBy(*CELL_KEYS)
-        .agg(first.alias("_first"), last.alias("_last"),
+        .agg(F.min_by("value", "loaded_at").alias("first_value"),
+             F.min("loaded_at").alias("first_loaded_at"),
+             F.max_by("value", "loaded_at").alias("last_value"),
+             F.max("loaded_at").alias("last_loaded_at"),
              F.count_distinct("loaded_at").alias("_n"))
         .filter(F.col("_n") >= 2)
     )
     return grouped.select(
-        *CELL_KEYS,
-        F.col("_first.value").alias("first_value"),
-        F.col("_first.loaded_at").alias("first_loaded_at"),
-        F.col("_last.value").alias("last_value"),
-        F.col("_last.loaded_at").alias("last_loaded_at"),
+        *CELL_KEYS, "first_value", "first_loaded_at", "last_value", "last_loaded_at",
         (F.col("_n") - 1).cast("int").alias("revisions"),
-        (F.col("_last.value") - F.col("_first.value")).alias("change"),
+        (F.col("last_value") - F.col("first_value")).alias("change"),
     )
