@@ -15,6 +15,8 @@ from tests.conftest import cells_frame
 
 NAN = float("nan")
 
+# Deliveries below are made up for the tests.
+
 
 def deliveries(spark):
     """Restatements, repeats, NaN, a withdrawn figure, late years and a shape-breaking row."""

@@ -16,6 +16,8 @@ from tests.conftest import cells_frame
 
 LOADED = dt.datetime(2024, 1, 1)
 
+# Territories and values below are made up for the tests.
+
 
 def sector_cells(spark):
     return cells_frame(spark, [

@@ -8,6 +8,8 @@ import pytest
 
 from carbonlens.operators import emblems, territories
 
+# Search responses, claims, redirects and emblem lines below are made up for the tests.
+
 
 def responses(spark, items):
     return spark.createDataFrame(items, "name string, body string")

@@ -14,6 +14,8 @@ from tests.conftest import cells_frame, sheet_frame
 EV_SHARES = [2.64385692, 1.28865979, 1.64383562, 5.02873563, 7.08860759, 27.33812950,
              41.72767204, 55.61719834, 54.90566038, 48.86128364]
 
+# Sheet rows, CSV lines and names below are made up for the tests.
+
 
 def test_header_promotion(spark):
     rows = sheet_frame(spark, [

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from carbonlens.functions import numbers, text
 
+# Names below are made up or generic examples for the tests.
+
 
 def apply(spark, fn, values, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")

@@ -9,6 +9,8 @@ from carbonlens.sources.csv_lines import read_csv_table
 from carbonlens.sources.sheets import wide_cube_facts
 from tests.conftest import sheet_frame
 
+# Sheet rows and CSV contents below are made up for the tests.
+
 
 def test_wide_cube_sheet_becomes_facts(spark):
     rows = sheet_frame(spark, [
