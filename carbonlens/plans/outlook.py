@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carbonlens.operators import budget, lad, trends
 from carbonlens.operators.facts import municipal_totals, region_members, regional_totals, sector_rows
 from carbonlens.operators.trends import OutlookParams
-from carbonlens.sources.cube import CELL_KEYS, current_cube, last_data_year, valid_cells
+from carbonlens.sources.cube import CELL_KEYS, current_cube, distinct_deliveries, last_data_year
 
 MUNICIPALITY_KEYS = ["region", "municipality"]
 REGION_KEYS = ["region"]
@@ -194,13 +194,14 @@ def sector_trends(cells: DataFrame, params: OutlookParams, level: str = "municip
 def revision_impact(cells: DataFrame, params: OutlookParams) -> DataFrame:
     """How restatements moved each municipality's trend and net-zero date.
 
-    Each total cell's first delivered value and its current value are taken
-    in one aggregation (clustered on the municipality, so the per-series
-    step reuses the shuffle); both series are fitted and scored the same way.
+    Exact repeats are collapsed first; then each total cell's first delivered
+    value and its current value are taken in one aggregation clustered on the
+    municipality, so the per-series step reuses that shuffle.  Both series
+    are fitted and scored the same way.
     ``restated_cells`` counts total cells whose current value differs from
     the first one delivered.
     """
-    totals = (valid_cells(cells)
+    totals = (distinct_deliveries(cells)
               .filter((F.col("sector") == "Alla") & (F.col("subsector") == "Alla")
                       & (F.col("region") != "Alla") & (F.col("municipality") != "Alla"))
               .repartition(*MUNICIPALITY_KEYS))

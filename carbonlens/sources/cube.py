@@ -38,31 +38,41 @@ def quarantined_cells(cells: DataFrame) -> DataFrame:
     return cells.filter(breaks_shape())
 
 
+def distinct_deliveries(cells: DataFrame) -> DataFrame:
+    """One row per cell and delivery time: exact repeats collapsed.
+
+    Map-side combining reduces a group of copies inside each task before
+    anything is shuffled, however large the group.
+    """
+    return (valid_cells(cells).groupBy(*CELL_KEYS, "loaded_at")
+            .agg(F.max("value").alias("value")))
+
+
 def current_cube(cells: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """The current fact table: one row per cell, the latest delivery wins.
 
-    One hash aggregation shuffled on the cell key.  ``max_by(value,
-    loaded_at)`` takes the value of the latest delivery (a null there is a
-    withdrawn figure and stays null); exact repeats share ``loaded_at`` and
-    count once in ``deliveries``.  Filters on key columns applied to the result
-    are pushed below the aggregation into the Parquet scan.
-
-    Without ``cluster_by`` Spark shuffles twice (on cell and delivery time,
-    then on cell) with map-side combining, and a consumer that reads only key
-    columns loses the aggregation altogether.  ``cluster_by`` names (a subset
-    of) the cell key to shuffle on once instead: both groupings of the
-    deduplication, and a later grouping on that subset (one row per series,
-    say), then reuse the same partitioning.  Use it when values are needed.
+    Two aggregations.  The first, on cell and delivery time, collapses exact
+    repeats; its map-side combining means that even a group of copies holding
+    a large share of all rows is reduced before anything moves.  The second,
+    on the cell, takes the value of the latest delivery with ``max_by``
+    (a null there is a withdrawn figure and stays null) and counts the
+    distinct delivery times.  Filters on key columns applied to the result are
+    pushed below both aggregations into the Parquet scan.
+
+    ``cluster_by`` names (a subset of) the cell key to shuffle the collapsed
+    rows on before the second aggregation.  A later grouping on that subset
+    (one row per series, say) then reuses the partitioning, so the per-series
+    step adds no shuffle.
     """
-    valid = valid_cells(cells)
+    collapsed = distinct_deliveries(cells)
     if cluster_by:
-        valid = valid.repartition(*cluster_by)
+        collapsed = collapsed.repartition(*cluster_by)
     return (
-        valid
+        collapsed
         .groupBy(*CELL_KEYS)
         .agg(F.max_by("value", "loaded_at").alias("value"),
              F.max("loaded_at").alias("loaded_at"),
-             F.count_distinct("loaded_at").alias("deliveries"))
+             F.count(F.lit(1)).alias("deliveries"))
     )
 
 
@@ -83,18 +93,19 @@ def cube_years(cells: DataFrame) -> Column:
 def emission_revisions(cells: DataFrame) -> DataFrame:
     """Cells restated at least once: first and current delivered values.
 
-    One hash aggregation per cell, shuffled once on the cell key (the
-    distinct count would otherwise shuffle twice); the earliest and latest
-    deliveries come from ``min_by``/``max_by`` on ``loaded_at``, which keep a
-    null value as delivered.
+    Exact repeats are collapsed first (with map-side combining), then one
+    aggregation per cell takes the earliest and latest deliveries with
+    ``min_by``/``max_by`` on ``loaded_at``, which keep a null value as
+    delivered.
     """
+    collapsed = distinct_deliveries(cells)
     grouped = (
-        valid_cells(cells).repartition(*CELL_KEYS).groupBy(*CELL_KEYS)
+        collapsed.groupBy(*CELL_KEYS)
         .agg(F.min_by("value", "loaded_at").alias("first_value"),
              F.min("loaded_at").alias("first_loaded_at"),
              F.max_by("value", "loaded_at").alias("last_value"),
              F.max("loaded_at").alias("last_loaded_at"),
-             F.count_distinct("loaded_at").alias("_n"))
+             F.count(F.lit(1)).alias("_n"))
         .filter(F.col("_n") >= 2)
     )
     return grouped.select(

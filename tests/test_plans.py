@@ -32,9 +32,10 @@ def test_outlook_filters_reach_the_scan_and_shuffle_once(spark, sf001):
     df = jobs.municipal_outlook(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(sector), IsNotNull(subsector)" in text
-    # Deduplication and the per-series fit share one hash shuffle; the scalar
-    # subquery for the last data year only gathers one partial maximum per task.
-    assert text.count("Exchange hashpartitioning") == 1
+    # Repeats are collapsed by one shuffle (after map-side combining); the
+    # cell aggregation and the per-series fit then share a second one.  The
+    # scalar subquery for the last data year gathers one partial maximum per task.
+    assert text.count("Exchange hashpartitioning") == 2
 
 
 @pytest.mark.parametrize("name", sorted(SINGLE_FIT_JOBS))
