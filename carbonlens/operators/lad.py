@@ -16,9 +16,9 @@ Two solvers:
 * :func:`lad_descent` is the pivoting descent for long series: from a pivot
   point the best line through it has the weighted median of the slopes to
   the other points (weights ``|x_k - x_p|``); the point defining that median
-  becomes the next pivot.  The loss never rises and the walk stops at a line
-  that is optimal among the lines through both of its points, which is a
-  global optimum for points in general position.  Cost O(n log n) per step.
+  becomes the next pivot.  Every point on the current line is tried as a
+  pivot, so the walk stops only at a global optimum, also when several
+  points are collinear.  Cost O(n log n) per pivot tried.
 
 Years are used relative to the pivot or anchor, which keeps the arithmetic
 well conditioned.
@@ -140,26 +140,40 @@ def _weighted_median_step(points: Column, pivot_index: Column) -> Column:
 
 
 def lad_descent(points: Column, max_steps: Column | None = None) -> Column:
-    """``struct(slope, loss)`` by pivoting descent; null with fewer than two points."""
+    """``struct(slope, loss)`` by pivoting descent; null with fewer than two points.
+
+    Each step tries, as pivots, every point lying on the current line and
+    moves to the best line found if it lowers the loss.  The directional
+    derivative of the loss at a line is piecewise linear with breaks only at
+    rotations about the data points on that line, so when no such pivot
+    improves the line it is a global optimum, degenerate (collinear) cases
+    included.
+    """
     n = F.size(points)
     steps = max_steps if max_steps is not None else n + 2
-    start = F.struct(
-        (n / 2).cast("int").alias("pivot"),
-        F.lit(None).cast("double").alias("slope"),
-        F.lit(float("inf")).alias("loss"),
-        F.lit(False).alias("done"))
+    tolerance = F.lit(1e-9) * (F.lit(1.0) + F.aggregate(
+        points, F.lit(0.0), lambda acc, q: F.greatest(acc, F.abs(q["value"]))))
+    first = _weighted_median_step(points, (n / 2).cast("int"))
+    start = F.struct(first["pivot"].alias("pivot"), first["slope"].alias("slope"),
+                     first["loss"].alias("loss"), F.lit(False).alias("done"))
 
     def advance(state: Column, _step: Column) -> Column:
-        def decide(step: Column) -> Column:
-            improved = step["loss"] < state["loss"] - F.abs(state["loss"]) * F.lit(1e-15)
-            moved = F.struct(step["pivot"].alias("pivot"), step["slope"].alias("slope"),
-                             step["loss"].alias("loss"), F.lit(False).alias("done"))
+        anchor_point = points[state["pivot"]]
+        on_line = F.filter(F.sequence(F.lit(0), n - 1), lambda k: F.abs(
+            points[k]["value"] - anchor_point["value"]
+            - state["slope"] * (points[k]["year"] - anchor_point["year"])) <= tolerance)
+        tried = F.transform(on_line, lambda k: let(_weighted_median_step(points, k), lambda st: F.struct(
+            st["loss"].alias("loss"), st["pivot"].alias("pivot"), st["slope"].alias("slope"))))
+
+        def decide(best: Column) -> Column:
+            improved = best["loss"] < state["loss"] - F.abs(state["loss"]) * F.lit(1e-12)
+            moved = F.struct(best["pivot"].alias("pivot"), best["slope"].alias("slope"),
+                             best["loss"].alias("loss"), F.lit(False).alias("done"))
             stay = F.struct(state["pivot"].alias("pivot"), state["slope"].alias("slope"),
                             state["loss"].alias("loss"), F.lit(True).alias("done"))
             return F.when(improved, moved).otherwise(stay)
 
-        return F.when(state["done"], state).otherwise(
-            let(_weighted_median_step(points, state["pivot"]), decide))
+        return F.when(state["done"], state).otherwise(let(F.array_min(tried), decide))
 
     final = F.aggregate(F.sequence(F.lit(1), steps), start, advance)
     return F.when(n >= 2, F.struct(final["slope"].alias("slope"), final["loss"].alias("loss")))

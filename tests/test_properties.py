@@ -29,7 +29,10 @@ def loss_of(points, slope):
     return sum(abs(y - intercept - slope * x) for x, y in points)
 
 
-series = st.lists(st.tuples(st.integers(1990, 2030), st.floats(-1e5, 1e6, allow_nan=False)),
+values = st.one_of(st.floats(-1e5, 1e6, allow_nan=False),
+                   st.sampled_from([0.0, 1.0, 2.0, 5.0, 10.0]))
+# Repeated small values make collinear points and tied optima likely.
+series = st.lists(st.tuples(st.integers(1990, 2030), values),
                   min_size=2, max_size=9, unique_by=lambda p: p[0])
 
 
@@ -43,8 +46,8 @@ def solve(spark, batch):
     return {r["k"]: r for r in joined.collect()}
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(series, min_size=1, max_size=12))
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(series, min_size=1, max_size=40))
 def test_solvers_match_brute_force(spark, batch):
     solved = solve(spark, batch)
     for k, pts in enumerate(batch):
