@@ -7,7 +7,7 @@ the code they describe; this module only collects them.
 
 from __future__ import annotations
 
-from carbonlens.operators import facts_sql, indicators_sql, territories_sql
+from carbonlens.operators import emblems_sql, facts_sql, indicators_sql, territories_sql
 from carbonlens.plans import outlook_sql
 from carbonlens.sources import cube_sql, sheets_sql
 
@@ -81,4 +81,8 @@ ORACLE_SQL: dict[str, str] = {
     "lookup_exact": territories_sql.LOOKUP_EXACT_SQL,
     "normalize_label": territories_sql.NORMALIZE_LABEL_SQL,
     "rank_candidates": territories_sql.RANK_CANDIDATES_SQL,
+    "pick_image_claim": emblems_sql.PICK_IMAGE_CLAIM_SQL,
+    "resolve_emblem": emblems_sql.RESOLVE_EMBLEM_SQL,
+    "refresh_emblem_tables": emblems_sql.REFRESH_EMBLEM_TABLES_SQL,
+    "emblem_coverage": emblems_sql.EMBLEM_COVERAGE_SQL,
 }
