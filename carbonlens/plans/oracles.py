@@ -8,7 +8,7 @@ the code they describe; this module only collects them.
 from __future__ import annotations
 
 from carbonlens.operators import emblems_sql, facts_sql, indicators_sql, territories_sql
-from carbonlens.plans import outlook_sql
+from carbonlens.plans import documents_sql, outlook_sql
 from carbonlens.sources import cube_sql, sheets_sql
 
 ORACLE_SQL: dict[str, str] = {
@@ -85,4 +85,7 @@ ORACLE_SQL: dict[str, str] = {
     "resolve_emblem": emblems_sql.RESOLVE_EMBLEM_SQL,
     "refresh_emblem_tables": emblems_sql.REFRESH_EMBLEM_TABLES_SQL,
     "emblem_coverage": emblems_sql.EMBLEM_COVERAGE_SQL,
+    "publish_sector_documents": documents_sql.PUBLISH_SECTOR_DOCUMENTS_SQL,
+    "publish_national_profile": documents_sql.PUBLISH_NATIONAL_PROFILE_SQL,
+    "publish_all_levels": documents_sql.PUBLISH_ALL_LEVELS_SQL,
 }
