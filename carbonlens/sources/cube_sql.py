@@ -14,15 +14,11 @@ WHERE NOT (region = 'Alla' AND municipality <> 'Alla')
 
 # The current cube: the latest delivery of each cell and its number of delivery times.
 CURRENT_CUBE_SQL = f"""
-SELECT sector, subsector, region, municipality, year, value, loaded_at, deliveries
-FROM (
-    SELECT *,
-           row_number() OVER (PARTITION BY sector, subsector, region, municipality, year
-                              ORDER BY loaded_at DESC) AS rn,
-           count(*) OVER (PARTITION BY sector, subsector, region, municipality, year) AS deliveries
-    FROM ({VALID_CELLS_SQL}) valid
-) ranked
-WHERE rn = 1
+SELECT sector, subsector, region, municipality, year,
+       arg_max_null(value, loaded_at) AS value, max(loaded_at) AS loaded_at,
+       count(*) AS deliveries
+FROM ({VALID_CELLS_SQL}) valid
+GROUP BY sector, subsector, region, municipality, year
 """
 
 INGEST_EMISSION_CUBE_SQL = f"SELECT * FROM ({CURRENT_CUBE_SQL}) cube"
