@@ -269,3 +269,11 @@ LEFT JOIN ({PROCUREMENT_SCORE_SQL}) pr ON pr.name = b.municipality
 LEFT JOIN ({GOVERNING_COALITION_SQL}) gc ON gc.name = b.municipality
 LEFT JOIN ({PLAN_ROWS_SQL}) pl ON pl.name = b.municipality
 """
+
+PER_CAPITA_EMISSIONS_SQL = f"""
+WITH population AS (SELECT name, arg_min_null(population, row_no) AS population
+                    FROM ({STRIP_CODE_PREFIX_SQL}) p GROUP BY name)
+SELECT t.region, t.municipality, t.year, t.value, p.population,
+       CASE WHEN p.population <> 0 THEN t.value / p.population END AS tonnes_per_inhabitant
+FROM ({MUNICIPAL_TOTALS_SQL}) t LEFT JOIN population p ON p.name = t.municipality
+"""

@@ -299,6 +299,23 @@ def budget_gap_ranking(spark: SparkSession, tables_dir: str, k: int = BUDGET_GAP
         "region", "rank", "municipality", "trend_total", "carbon_budget", "gap")
 
 
+def per_capita_emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each municipality's total emissions per inhabitant and year.
+
+    The population sheet is reduced to one row per name (its first row) and
+    joined to the municipal totals by exact name; missing or zero population
+    gives null.
+    """
+    totals = facts.municipal_totals(_cube(spark, tables_dir))
+    population = indicators.first_by_name(
+        indicators.strip_code_prefix_rows(_sheets(spark, tables_dir)), "name", "row_no",
+        ["population"]).withColumnRenamed("name", "municipality")
+    joined = totals.join(population, "municipality", "left")
+    ratio = F.when(F.col("population") != 0, F.col("value") / F.col("population"))
+    return joined.select("region", "municipality", "year", "value", "population",
+                         ratio.alias("tonnes_per_inhabitant"))
+
+
 # --- sheet indicators ------------------------------------------------------------
 
 

@@ -75,6 +75,7 @@ ORACLE_SQL: dict[str, str] = {
     "consumption_per_capita": indicators_sql.CONSUMPTION_PER_CAPITA_SQL,
     "known_territories": indicators_sql.KNOWN_TERRITORIES_SQL,
     "enrich_territories": indicators_sql.ENRICH_TERRITORIES_SQL,
+    "per_capita_emissions": indicators_sql.PER_CAPITA_EMISSIONS_SQL,
     "territory_hierarchy": territories_sql.TERRITORY_HIERARCHY_SQL,
     "distinct_regions": territories_sql.DISTINCT_REGIONS_SQL,
     "lookup_with_fallback": territories_sql.LOOKUP_WITH_FALLBACK_SQL,
