@@ -9,8 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carbonlens.llm.decontaminate import find_contamination
 from carbonlens.llm.fuzzy_lines import remove_repeated_lines
 from carbonlens.llm.minhash_forest import near_duplicates
+from carbonlens.llm.mixture import mix_sources
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -26,3 +28,13 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
     """Every document's text without lines that another place already has, and how many went."""
     documents = _table(spark, tables, "documents")
     return remove_repeated_lines(documents.select("doc_id", "text"))
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document a mix of the sources by weight takes."""
+    return mix_sources(_table(spark, tables, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark items found inside documents."""
+    return find_contamination(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
