@@ -27,6 +27,10 @@ LOWER[ord("A"):ord("Z") + 1] += 32
 PUNCTUATION = BLANK.copy()
 PUNCTUATION[[ord(c) for c in string.punctuation]] = True
 
+#: Runs of letters, digits and other characters (1) and runs of punctuation (2) are tokens of their own.
+TOKENS = np.where(PUNCTUATION, 2, 1).astype(np.uint8)
+TOKENS[BLANK] = 0
+
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -88,7 +92,7 @@ def _pieces(data: np.ndarray, first: int, last: int, blank: np.ndarray):
     while first < last:
         end = min(first + PIECE, last)
         while end < last:
-            blanks = np.flatnonzero(blank[data[first:end]])
+            blanks = np.flatnonzero(blank[data[first:end]] if blank.dtype == bool else blank[data[first:end]] == 0)
             if len(blanks):
                 end = first + int(blanks[-1]) + 1
                 break
@@ -103,7 +107,8 @@ class Words:
     ``begin``/``end`` are byte positions in ``data``; ``first[r]:first[r + 1]``
     are the words of row r; ``hashes`` depend on the word's bytes alone, after
     ``fold`` (a 256-entry byte map, such as LOWER) when one is given.  ``blank``
-    says which bytes part words.
+    says which bytes part words; with a table of small numbers, 0 for blanks, a
+    word also ends where the number changes.
     """
 
     def __init__(self, column: pa.Array | pa.ChunkedArray, fold: np.ndarray | None = None,
@@ -115,13 +120,14 @@ class Words:
         begins, ends, hashes = [], [], []
         for a, b in _pieces(self.data, int(bounds[0]), int(bounds[-1]), blank):
             part = self.data[a:b]
-            word = np.zeros(b - a + 2, dtype=bool)
-            word[1:-1] = ~blank[part]
+            kind = np.zeros(b - a + 2, dtype=np.uint8)
+            kind[1:-1] = ~blank[part] if blank.dtype == bool else blank[part]
+            here = kind[1:-1] > 0
             cut = bounds[np.searchsorted(bounds, a, "right"):np.searchsorted(bounds, b, "left")] - a
-            opens = word[1:-1] & ~word[:-2]
-            closes = word[1:-1] & ~word[2:]
-            opens[cut] = word[1:-1][cut]
-            closes[cut - 1] = word[1:-1][cut - 1]
+            opens = here & (kind[1:-1] != kind[:-2])
+            closes = here & (kind[1:-1] != kind[2:])
+            opens[cut] = here[cut]
+            closes[cut - 1] = here[cut - 1]
             begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
             total = np.zeros(b - a + 1, dtype=np.uint64)
             power = _powers(_BASE, max(PIECE, b - a) + 1)
