@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from carbonlens.llm.decontaminate import find_contamination
 from carbonlens.llm.fuzzy_lines import remove_repeated_lines
+from carbonlens.llm.html_text import extract_main_text
 from carbonlens.llm.language_id import identify_language, learn_languages
 from carbonlens.llm.minhash_forest import near_duplicates
 from carbonlens.llm.mixture import mix_sources
 from carbonlens.llm.quality_model import score_quality
+from carbonlens.llm.quality_rules import apply_quality_rules
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -65,3 +67,14 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     scores = score_quality(_table(spark, tables, "documents"), quality_labels(spark, tables))
     return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def rule_filtered_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Measures of every document and whether the quality rules keep it."""
+    labels = _table(spark, tables, "labels").select("doc_id", F.col("quality").alias("label"))
+    return apply_quality_rules(_table(spark, tables, "documents"), labels)
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(_table(spark, tables, "pages"))
