@@ -16,6 +16,7 @@ from carbonlens.llm.html_text import extract_main_text
 from carbonlens.llm.language_id import identify_language, learn_languages
 from carbonlens.llm.minhash_forest import near_duplicates
 from carbonlens.llm.mixture import mix_sources
+from carbonlens.llm.pseudo_likelihood import score_documents
 from carbonlens.llm.quality_model import score_quality
 from carbonlens.llm.quality_rules import apply_quality_rules
 
@@ -78,3 +79,8 @@ def rule_filtered_documents(spark: SparkSession, tables: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """The main text of every web page."""
     return extract_main_text(_table(spark, tables, "pages"))
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each document's tokens follow from their neighbours, by a model of the whole corpus."""
+    return score_documents(_table(spark, tables, "documents"))
