@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carbonlens.llm.graphs import written
-from carbonlens.llm.words import BLANK, Words, mix, slices, windows
+from carbonlens.llm.words import BLANK, Words, repeats, slices, windows
 
 SYMBOLS = np.zeros(256, dtype=bool)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
@@ -39,18 +39,6 @@ RULES = {
 GRID = 50
 
 
-def _seen_twice(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which items occur more than once in their row, and which have an equal one before them."""
-    keys = mix(hashes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    order = np.argsort(keys, kind="stable")
-    equal = keys[order[1:]] == keys[order[:-1]]
-    twice, later = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=bool)
-    later[order[1:]] = equal
-    twice[order[1:]] = equal
-    twice[order[:-1]] |= equal
-    return twice, later
-
-
 def measure(column: pa.Array) -> np.ndarray:
     """The MEASURES of each text, one row per text."""
     words = Words(column)
@@ -67,12 +55,12 @@ def measure(column: pa.Array) -> np.ndarray:
     lines = Words(column, blank=LINES)
     worded = np.searchsorted(words.begin, lines.end) > np.searchsorted(words.begin, lines.begin)
     owner = lines.rows[worded]
-    later = _seen_twice(owner, lines.hashes[worded])[1]
+    later = repeats(owner, lines.hashes[worded])[1]
     out[:, 3] = np.bincount(owner[later], minlength=len(out))
 
     three = windows(words.hashes, 3)
     start = np.flatnonzero(rows[:len(three)] == rows[len(rows) - len(three):])
-    twice = start[_seen_twice(rows[start], three[start])[0]]
+    twice = start[repeats(rows[start], three[start])[0]]
     covered = np.zeros(len(rows), dtype=bool)
     for k in range(3):
         covered[twice + k] = True

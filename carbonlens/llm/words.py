@@ -151,6 +151,18 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
+def repeats(rows: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which items occur more than once in their row, and which have an equal one before them."""
+    keys = mix(hashes + rows.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    order = np.argsort(keys, kind="stable")
+    equal = keys[order[1:]] == keys[order[:-1]]
+    twice, later = np.zeros(len(keys), dtype=bool), np.zeros(len(keys), dtype=bool)
+    later[order[1:]] = equal
+    twice[order[1:]] = equal
+    twice[order[:-1]] |= equal
+    return twice, later
+
+
 def sequences(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run ``hashes[first:last]``, which depends on the order inside it."""
     power, back = _powers(_BASE, len(hashes) + 1), _powers(pow(_BASE, -1, 2**64), len(hashes) + 1)
