@@ -44,9 +44,9 @@ def coerce_number(text: Column, zero_fill: bool = False) -> Column:
 
 
 def dash_to_int(text: Column) -> Column:
-    """Metres as whole numbers: ``-`` is 0, a number is truncated toward zero."""
+    """Metres as whole numbers: ``-`` is 0, a number is truncated toward zero, one beyond 64 bits is null."""
     return F.when(text == "-", F.lit(0).cast("bigint")).otherwise(
-        decimal_number(text).cast("bigint"))
+        decimal_number(text).try_cast("bigint"))
 
 
 def parse_spaced_number(text: Column, context: Column | None = None) -> Column:

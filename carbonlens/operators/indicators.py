@@ -127,15 +127,13 @@ EV_COUNT_YEAR = 2025
 
 def ev_share_history(sheet_rows: DataFrame, to_percent: bool = True) -> DataFrame:
     """Stored yearly shares per municipality: ``name, year, share``."""
-    cells = sheets.named_cells(sheet_rows, EV_SHARE_HISTORY)
-    names = cells.filter(F.col("position") == 0).select("row_no", F.col("value").alias("name"))
-    years = (cells.filter(F.col("column").rlike(r"\A[0-9]{4}\z"))
-             .withColumn("year", F.col("column").cast("int"))
+    rows = sheet_rows.filter(F.col("source") == EV_SHARE_HISTORY)
+    years = (sheets.year_cells(sheets.data_rows(rows), sheets.header_rows(rows))
              .filter(F.col("year").between(*EV_HISTORY_YEARS)))
     share = decimal_number(F.col("value"))
     if to_percent:
         share = share * 100.0
-    return years.join(names, "row_no").select("name", "year", share.alias("share"))
+    return years.select(F.col("label").alias("name"), "year", share.alias("share"))
 
 
 def ev_share_from_counts(sheet_rows: DataFrame, to_percent: bool = True) -> DataFrame:

@@ -147,10 +147,11 @@ def lad_descent(points: Column, max_steps: Column | None = None) -> Column:
     derivative of the loss at a line is piecewise linear with breaks only at
     rotations about the data points on that line, so when no such pivot
     improves the line it is a global optimum, degenerate (collinear) cases
-    included.
+    included.  A series for which that isn't shown within the step limit fails
+    the job and is printed; no unproven slope is returned.
     """
     n = F.size(points)
-    steps = max_steps if max_steps is not None else n + 2
+    steps = max_steps if max_steps is not None else 4 * n + 16
     tolerance = F.lit(1e-9) * (F.lit(1.0) + F.aggregate(
         points, F.lit(0.0), lambda acc, q: F.greatest(acc, F.abs(q["value"]))))
     first = _weighted_median_step(points, (n / 2).cast("int"))
@@ -175,5 +176,10 @@ def lad_descent(points: Column, max_steps: Column | None = None) -> Column:
 
         return F.when(state["done"], state).otherwise(let(F.array_min(tried), decide))
 
-    final = F.aggregate(F.sequence(F.lit(1), steps), start, advance)
-    return F.when(n >= 2, F.struct(final["slope"].alias("slope"), final["loss"].alias("loss")))
+    def proven(final: Column) -> Column:
+        line = F.struct(final["slope"].alias("slope"), final["loss"].alias("loss"))
+        unproven = F.raise_error(F.concat(F.lit("no line proven optimal within the step limit for "), F.to_json(points)))
+        return F.when(final["done"], line).otherwise(unproven.cast(line_type))
+
+    line_type = "struct<slope:double,loss:double>"
+    return F.when(n >= 2, let(F.aggregate(F.sequence(F.lit(1), steps), start, advance), proven))

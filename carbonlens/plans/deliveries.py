@@ -1,34 +1,30 @@
 """Upserting delivery batches into the fact table.
 
 A batch is the set of delivered cells loaded on one UTC calendar day.  The
-fact table keeps, per cell, the value of the latest ``loaded_at``, that time,
-and the number of distinct delivery times merged into it.
-
-Merging is a join-semilattice: the latest ``loaded_at`` wins whatever the
-order, and the delivery counts of distinct batches add up because batches
-never share a ``loaded_at`` (they are cut by its date).  An applied-batch log
-makes reapplying a batch a no-op.
-
-The table is stored log-structured, so a merge costs the size of its batches,
-not of the table: each merge appends one delta (the batches' cells, one row
-per cell, partitioned by year) and then records its batches in the log.
-Reading folds the latest base and the deltas written after it by cell key in
-one aggregation; :meth:`FactStore.compact` writes that fold as a new base.
-Everything lives in the shared folder, written through Spark's commit
-protocol, and nothing is deleted.  One writer at a time is assumed.
+store keeps every distinct delivery (cell, delivery time, value); the fact
+table is their fold: the latest ``loaded_at`` wins, and distinct times count.
+
+Both are set operations, so merging is idempotent by row: batches may arrive in
+any order, again, or in parts.  Each merge appends one part with the deliveries
+not stored yet and then records it in the log as a single file, so a crash in
+between leaves a part that nothing reads.  :meth:`FactStore.compact` writes the
+live parts as one, whose record names the parts it replaces.  Everything lives
+in the shared folder and nothing is deleted.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.session import path_exists, run_id
-from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, current_cube
+from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, current_cube, distinct_deliveries
 
-FACT_SCHEMA = ("sector string, subsector string, region string, municipality string, year int, "
-               "value double, loaded_at timestamp, deliveries bigint")
-LOG_SCHEMA = "batch_id string, kind string, path string, run string, applied_at timestamp"
+DELIVERY_SCHEMA = ("sector string, subsector string, region string, municipality string, year int, "
+                   "loaded_at timestamp, value double, batch_id string")
+LOG_SCHEMA = "path string, replaces array<string>, written_at timestamp"
 
 
 def batch_of(cells: DataFrame) -> DataFrame:
@@ -37,25 +33,15 @@ def batch_of(cells: DataFrame) -> DataFrame:
         F.to_utc_timestamp(F.col("loaded_at"), F.current_timezone()), "yyyy-MM-dd"))
 
 
-def summarize_batch(cells: DataFrame) -> DataFrame:
-    """One fact row per cell of a set of deliveries: latest value, its time, distinct times."""
-    return current_cube(cells, CELL_KEYS)
-
-
-def merge_facts(parts: DataFrame) -> DataFrame:
-    """Fold fact rows by cell: later ``loaded_at`` wins, delivery counts add up.
-
-    The rows come from disjoint sets of delivery times (a base and deltas),
-    so ``loaded_at`` never ties within a cell.
-    """
-    return (parts.select(*FACT_COLUMNS).groupBy(*CELL_KEYS)
-            .agg(F.max_by("value", "loaded_at").alias("value"),
-                 F.max("loaded_at").alias("loaded_at"),
-                 F.sum("deliveries").alias("deliveries")))
+def _in_days(batch_ids: list[str]):
+    """Whether ``loaded_at`` lies between the first and the last day; reaches the Parquet scan."""
+    last = date.fromisoformat(max(batch_ids)) + timedelta(days=1)
+    return ((F.col("loaded_at") >= F.expr(f"timestamp'{min(batch_ids)} 00:00:00Z'"))
+            & (F.col("loaded_at") < F.expr(f"timestamp'{last} 00:00:00Z'")))
 
 
 class FactStore:
-    """A log-structured fact table with a log of applied batches, under one root folder."""
+    """A fact table stored as parts of distinct deliveries, with a log, under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -65,61 +51,59 @@ class FactStore:
     def log_path(self) -> str:
         return f"{self.root}/log"
 
-    def log(self) -> DataFrame:
-        if not path_exists(self.spark, self.log_path):
-            return self.spark.createDataFrame([], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-
-    def _record(self, rows: list[tuple[str | None, str, str, str]]) -> None:
-        records = self.spark.createDataFrame(
-            rows, "batch_id string, kind string, path string, run string")
-        records.withColumn("applied_at", F.current_timestamp()).write.mode("append").parquet(
-            self.log_path)
-
-    def applied_batches(self) -> set[str]:
-        rows = self.log().filter(F.col("kind") == "delta").select("batch_id").distinct().collect()
-        return {r["batch_id"] for r in rows}
+    def _record(self, path: str, replaces: list[str]) -> None:
+        record = self.spark.createDataFrame([(path, replaces)], "path string, replaces array<string>")
+        record.withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def live_parts(self) -> list[str]:
-        """The latest base and the deltas written after it (the log has one row per batch)."""
-        entries = self.log().select("kind", "path", "run").distinct().collect()
-        bases = sorted((e for e in entries if e["kind"] == "base"), key=lambda e: e["run"])
-        since = bases[-1]["run"] if bases else ""
-        deltas = sorted({e["path"] for e in entries if e["kind"] == "delta" and e["run"] > since})
-        return ([bases[-1]["path"]] if bases else []) + deltas
+        """Recorded parts that no later part replaces; the log has one row per merge or compaction."""
+        if not path_exists(self.spark, self.log_path):
+            return []
+        entries = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+        replaced = {path for e in entries for path in e["replaces"]}
+        return sorted({e["path"] for e in entries} - replaced)
 
-    def table(self) -> DataFrame:
+    def deliveries(self) -> DataFrame:
+        """Every stored delivery; one that was merged twice at once may appear twice."""
         parts = self.live_parts()
         if not parts:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        # Each part is its own year-partitioned table, so they are read one by one.
-        frames = [self.spark.read.schema(FACT_SCHEMA).parquet(p) for p in parts]
-        union = frames[0]
-        for frame in frames[1:]:
-            union = union.unionByName(frame)
-        return merge_facts(union)
+            return self.spark.createDataFrame([], DELIVERY_SCHEMA)
+        # Each part is its own table partitioned by day, so they are read one by one.
+        union = self.spark.read.schema(DELIVERY_SCHEMA).parquet(parts[0])
+        for part in parts[1:]:
+            union = union.unionByName(self.spark.read.schema(DELIVERY_SCHEMA).parquet(part))
+        return union
+
+    def table(self) -> DataFrame:
+        """The fact table: one row per cell."""
+        return current_cube(self.deliveries()).select(*FACT_COLUMNS)
+
+    def _write(self, deliveries: DataFrame) -> str:
+        path = f"{self.root}/parts/{run_id()}"
+        batch_of(deliveries).write.mode("errorifexists").partitionBy("batch_id").parquet(path)
+        return path
 
     def merge(self, batches: DataFrame, batch_ids: list[str]) -> list[str]:
-        """Merge the named batches of ``batches`` (cells with ``batch_id``); returns those applied.
+        """Merge the named batches of ``batches`` (cells with ``batch_id``).
 
-        Batches already in the log are skipped, so repeating a call changes nothing.
+        Returns the batches that brought deliveries not stored yet, so repeating
+        a call changes nothing and returns an empty list.
         """
-        pending = sorted(set(batch_ids) - self.applied_batches())
-        if not pending:
+        if not batch_ids:
             return []
-        run = run_id()
-        path = f"{self.root}/deltas/{run}"
-        delta = summarize_batch(batches.filter(F.col("batch_id").isin(pending)))
-        delta.write.mode("errorifexists").partitionBy("year").parquet(path)
-        self._record([(batch, "delta", path, run) for batch in pending])
-        return pending
+        chosen = batches.filter(_in_days(batch_ids) & F.col("batch_id").isin(batch_ids))
+        stored = self.deliveries().filter(F.col("batch_id").isin(batch_ids)).select(*CELL_KEYS, "loaded_at").distinct()
+        path = self._write(distinct_deliveries(chosen).join(stored, [*CELL_KEYS, "loaded_at"], "left_anti"))
+        new = self.spark.read.schema(DELIVERY_SCHEMA).parquet(path).select("batch_id").distinct().collect()
+        if new:
+            self._record(path, [])
+        return sorted(r["batch_id"] for r in new)
 
     def compact(self) -> str:
-        """Write the current fold as a new base; later reads skip the deltas it covers."""
-        run = run_id()
-        path = f"{self.root}/base/{run}"
-        self.table().write.mode("errorifexists").partitionBy("year").parquet(path)
-        self._record([(None, "base", path, run)])
+        """Write the live parts as one; later reads use it in their place."""
+        parts = self.live_parts()
+        path = self._write(distinct_deliveries(self.deliveries()))
+        self._record(path, parts)
         return path
 
 

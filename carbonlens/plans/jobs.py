@@ -21,11 +21,11 @@ from carbonlens.operators.ordering import with_global_position
 from carbonlens.operators.ranking import top_k_per_group
 from carbonlens.operators.trends import OutlookParams
 from carbonlens.plans import documents, outlook
-from carbonlens.session import ensure_checkpoint_dir, output_path, shared_dir
+from carbonlens.session import ensure_checkpoint_dir, is_folder, output_path, shared_dir
 from carbonlens.sources import cube as cube_source
 from carbonlens.sources import sheets, writers
 from carbonlens.sources.csv_lines import charge_point_quarantine, read_charge_point_csv
-from carbonlens.sources.cube import current_cube, last_data_year
+from carbonlens.sources.cube import current_cube, last_data_year, latest_cells
 from carbonlens.plans.deliveries import merge_all_batches
 from carbonlens.sources.tables import read_table, table_path
 from carbonlens.streaming.deliveries import run_delivery_stream
@@ -41,7 +41,8 @@ def _cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cube(spark: SparkSession, tables_dir: str, cluster_by: list[str] | None = None) -> DataFrame:
-    return current_cube(_cells(spark, tables_dir), cluster_by)
+    cells = _cells(spark, tables_dir)
+    return current_cube(cells, cluster_by) if cluster_by else latest_cells(cells)
 
 
 def _sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -245,12 +246,12 @@ def meets_paris(spark: SparkSession, tables_dir: str) -> DataFrame:
                      .alias("strict"))
 
 
-def municipal_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return outlook.municipal_outlook(_cells(spark, tables_dir), PARAMS)
+def municipal_outlook(spark: SparkSession, tables_dir: str, params: OutlookParams = PARAMS) -> DataFrame:
+    return outlook.municipal_outlook(_cells(spark, tables_dir), params)
 
 
-def regional_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return outlook.regional_outlook(_cells(spark, tables_dir), PARAMS)
+def regional_outlook(spark: SparkSession, tables_dir: str, params: OutlookParams = PARAMS) -> DataFrame:
+    return outlook.regional_outlook(_cells(spark, tables_dir), params)
 
 
 def trend_cutoff_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,7 +285,7 @@ def budget_gap_ranking(spark: SparkSession, tables_dir: str, k: int = BUDGET_GAP
     """Per region, the municipalities whose trend exceeds their carbon budget the most.
 
     gap = trend total - carbon budget (positive: the trend overshoots the
-    budget).  Municipalities without a gap are left out; ties are broken by
+    budget).  Municipalities that stay within their budget are left out; ties are broken by
     name.  A top-k report: at most ``k`` rows per region.
     """
     scored = outlook.municipal_outlook(_cells(spark, tables_dir), PARAMS).select(
@@ -295,7 +296,7 @@ def budget_gap_ranking(spark: SparkSession, tables_dir: str, k: int = BUDGET_GAP
     ranked = top_k_per_group(scored, "region",
                              [F.col("gap").desc_nulls_last(), F.col("municipality")], k,
                              salt_key="municipality")
-    return ranked.filter(F.col("gap").isNotNull()).select(
+    return ranked.filter(F.col("gap") > 0).select(
         "region", "rank", "municipality", "trend_total", "carbon_budget", "gap")
 
 
@@ -594,5 +595,9 @@ def merge_emission_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_emission_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_delivery_stream(spark, tables_dir, output_path(spark, "facts", "streamed"),
-                               file_pattern=table_path("", "emission_cells").lstrip("/"))
+    """The cube by streaming ingest; the table may be one file or a folder of part files."""
+    path = table_path(tables_dir, "emission_cells")
+    table_root = output_path(spark, "facts", "streamed")
+    if is_folder(spark, path):
+        return run_delivery_stream(spark, path, table_root)
+    return run_delivery_stream(spark, tables_dir, table_root, file_pattern=path.rsplit("/", 1)[1])

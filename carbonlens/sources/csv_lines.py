@@ -25,8 +25,10 @@ EMBLEM_MUNICIPALITY_FILE = "emblems_municipality.csv"
 EMBLEM_REGION_FILE = "emblems_region.csv"
 
 BYTE_ORDER_MARK = "\ufeff"
-# One double-quoted field; a doubled quote inside stands for a quote.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A run between two quotes.  A doubled quote inside a field ends one run and begins the next.
+_QUOTED_RUN = r'"([^"]*+)"'
+# Stand for the quotes around runs while a line is cut; lines that hold them are malformed.
+_OPEN, _CLOSE = "\u0002", "\u0003"
 
 
 def strip_bom(line: Column) -> Column:
@@ -35,10 +37,13 @@ def strip_bom(line: Column) -> Column:
 
 def quoted_fields(line: Column) -> Column:
     """The fields of a fully quoted CSV line, unquoted; null unless every field is quoted."""
-    whole = rf"\A{_QUOTED_FIELD}(?:,{_QUOTED_FIELD})*\z"
-    fields = F.regexp_extract_all(line, F.lit(r'"((?:[^"]|"")*)"'), 1)
-    unquoted = F.transform(fields, lambda f: F.replace(f, F.lit('""'), F.lit('"')))
-    return F.when(line.rlike(whole), unquoted)
+    shape = F.regexp_replace(line, _QUOTED_RUN, "q")
+    plain = F.length(F.replace(F.regexp_replace(line, _QUOTED_RUN, ""), F.lit(","), F.lit(""))) == 0
+    whole = plain & ~shape.rlike(r"\A,|,,|,\z|\A\z") & ~line.rlike(f"[{_OPEN}{_CLOSE}]")
+    runs = F.regexp_replace(line, _QUOTED_RUN, f"{_OPEN}$1{_CLOSE}")
+    joined = F.replace(runs, F.lit(_CLOSE + _OPEN), F.lit('"'))
+    inner = F.substring(joined, F.lit(2), F.length(joined) - 2)
+    return F.when(whole, F.split(inner, f"{_CLOSE},{_OPEN}"))
 
 
 def _charge_point_lines(csv_lines: DataFrame) -> DataFrame:

@@ -76,6 +76,16 @@ def current_cube(cells: DataFrame, cluster_by: list[str] | None = None) -> DataF
     )
 
 
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """The current cube without delivery counts, in one aggregation and one shuffle.
+
+    Copies of a row are combined before the shuffle, so a large group of them
+    does not reach one task.
+    """
+    return (valid_cells(cells).groupBy(*CELL_KEYS)
+            .agg(F.max_by("value", "loaded_at").alias("value"), F.max("loaded_at").alias("loaded_at")))
+
+
 def last_data_year(cells: DataFrame) -> Column:
     """The greatest year of the current cube, as a scalar subquery column.
 

@@ -81,10 +81,27 @@ def data_rows(sheet_rows: DataFrame, source: str | None = None) -> DataFrame:
 
 
 def header_rows(sheet_rows: DataFrame) -> DataFrame:
-    """``(source, header)``: each source's header cells; at most one row per source."""
+    """``(source, header)``: each source's header cells; a source without a header row fails the job."""
     rows = distinct_rows(sheet_rows)
-    return (rows.filter(F.col("row_no") == header_row_of(F.col("source")))
-            .select("source", F.col("cells").alias("header")))
+    header = F.when(F.col("row_no") == header_row_of(F.col("source")), F.col("cells"))
+    missing = F.raise_error(F.concat(F.lit("sheet source has no header row: "), F.col("source")))
+    return (rows.groupBy("source").agg(F.first(header, ignorenulls=True).alias("header"))
+            .select("source", F.coalesce("header", missing.cast("array<string>")).alias("header")))
+
+
+def year_cells(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Cells under four-digit headers: ``source, row_no, position, label, year, value``.
+
+    Each data row gives one output row per year of its header, with null where
+    the row is shorter; ``label`` is the row's first cell.
+    """
+    years = F.filter(F.transform("header", lambda text, i: F.struct(i.alias("position"), text.alias("text"))),
+                     lambda h: F.coalesce(h["text"].rlike(r"\A[0-9]{4}\z"), F.lit(False)))
+    return (rows.join(F.broadcast(headers), "source")
+            .select("source", "row_no", "cells", F.explode(years).alias("at"))
+            .select("source", "row_no", F.col("at.position").alias("position"), cell(0).alias("label"),
+                    F.col("at.text").cast("int").alias("year"),
+                    F.try_element_at("cells", F.col("at.position") + 1).alias("value")))
 
 
 def named_cells(sheet_rows: DataFrame, source: str | None = None) -> DataFrame:
@@ -99,11 +116,7 @@ def named_cells(sheet_rows: DataFrame, source: str | None = None) -> DataFrame:
     headers = header_rows(sheet_rows if source is None
                           else sheet_rows.filter(F.col("source") == source))
     joined = rows.join(F.broadcast(headers), "source", "left")
-    checked = joined.withColumn("header", F.coalesce(
-        F.col("header"),
-        F.raise_error(F.concat(F.lit("sheet source has no header row: "), F.col("source")))
-        .cast("array<string>")))
-    exploded = checked.select("source", "row_no", "header",
+    exploded = joined.select("source", "row_no", "header",
                               F.posexplode_outer("cells").alias("position", "value"))
     exploded = exploded.filter(F.col("position").isNotNull())
     name = F.try_element_at(F.col("header"), F.col("position") + 1)
@@ -130,19 +143,14 @@ def national_year_cells(sheet_rows: DataFrame) -> DataFrame:
     source, row and column.
     """
     rows = sheet_rows.filter(F.col("source").isin(NATIONAL_SOURCE, ECOMMERCE_SOURCE))
-    cells = named_cells(rows)
-    labels = cells.filter(F.col("position") == 0).select(
-        "source", "row_no", F.col("value").alias("variable"))
-    years = cells.filter(F.col("column").rlike(r"\A[0-9]{4}\z")).withColumn(
-        "year", F.col("column").cast("int"))
+    years = year_cells(data_rows(rows), header_rows(rows)).withColumnRenamed("label", "variable")
     in_range = (
         ((F.col("source") == NATIONAL_SOURCE) & F.col("year").between(*NATIONAL_YEARS))
         | ((F.col("source") == ECOMMERCE_SOURCE) & F.col("year").between(*ECOMMERCE_YEARS)))
-    years = years.filter(in_range).join(labels, ["source", "row_no"])
-    years = years.filter((F.col("source") == NATIONAL_SOURCE)
-                         | (F.col("variable") == ECOMMERCE_COUNTRY))
+    years = years.filter(in_range & ((F.col("source") == NATIONAL_SOURCE)
+                                     | (F.col("variable") == ECOMMERCE_COUNTRY)))
     where = F.concat_ws(" ", F.lit("source"), F.col("source"), F.lit("row"),
-                        F.col("row_no").cast("string"), F.lit("column"), F.col("column"))
+                        F.col("row_no").cast("string"), F.lit("column"), F.col("year").cast("string"))
     return years.select("source", "row_no", "position", "variable", "year",
                         F.col("value").alias("raw"),
                         parse_spaced_number(F.col("value"), where).alias("value"))

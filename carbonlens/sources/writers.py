@@ -50,20 +50,23 @@ def publish(spark: SparkSession, root: str, datasets: dict[str, tuple[DataFrame,
             ) -> list[Written]:
     """Write each ``name -> (documents, sort columns, schema)`` and record the run.
 
-    Returns what was written, with document counts read back from the files.
+    Returns what was written, with document counts.
     """
     run = run_id()
     written: list[Written] = []
     for name, (df, sort_by, schema) in datasets.items():
         path = f"{root}/{name}/{run}"
-        write_json_lines(df, path, sort_by)
-        count = read_json_lines(spark, path, schema).count()
-        written.append(Written(name, path, count))
+        # Sorting samples its input first; finished documents are stored so that they are made once.
+        df.write.mode("errorifexists").parquet(f"{root}/unsorted/{name}/{run}")
+        finished = spark.read.schema(df.schema).parquet(f"{root}/unsorted/{name}/{run}")
+        write_json_lines(finished, path, sort_by)
+        written.append(Written(name, path, finished.count()))
     records = spark.createDataFrame(
         [(w.dataset, run, w.path, w.documents) for w in written],
         "dataset string, run_id string, path string, documents bigint",
     ).withColumn("written_at", F.current_timestamp())
-    records.write.mode("append").parquet(f"{root}/{MANIFEST}")
+    # One file, so that a reader sees either the whole run or none of it.
+    records.coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
     return written
 
 

@@ -43,6 +43,11 @@ def _upsert_into(updates_root: str):
     return upsert
 
 
+#: Keeps state on local disk with its changes in the checkpoint, so a large cube does not fill executor memory.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def start_delivery_stream(spark: SparkSession, source_dir: str, table_root: str,
                           file_pattern: str | None = None, available_now: bool = True,
                           max_files_per_trigger: int | None = None):
@@ -63,7 +68,12 @@ def start_delivery_stream(spark: SparkSession, source_dir: str, table_root: str,
               .option("checkpointLocation", f"{table_root}/checkpoint")
               .foreachBatch(_upsert_into(f"{table_root}/updates")))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    before = spark.conf.get(STATE_STORE[0])
+    spark.conf.set(*STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE[0], before)
 
 
 def fact_table(spark: SparkSession, table_root: str) -> DataFrame:

@@ -82,3 +82,28 @@ def test_stream_restart_without_loss_or_double_count(spark):
     run_delivery_stream(spark, source, table)
     got = [tuple(r) for r in fact_table(spark, table).select(*FACT_COLUMNS).collect()]
     assert not diff_rows(got, expected(spark))
+
+
+def test_rows_that_arrive_later_on_a_merged_day_are_kept(spark):
+    t = dt.datetime
+    early = [("Alla", "Alla", "R", "A", 2020, 10.0, t(2024, 3, 1, 8))]
+    late = [("Alla", "Alla", "R", "A", 2020, 11.0, t(2024, 3, 1, 16)),
+            ("Alla", "Alla", "R", "B", 2020, 7.0, t(2024, 3, 1, 16))]
+    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-test-"))
+    assert store.merge(batch_of(cells_frame(spark, early)), ["2024-03-01"]) == ["2024-03-01"]
+    every = cells_frame(spark, early + late)
+    assert store.merge(batch_of(every), ["2024-03-01"]) == ["2024-03-01"]
+    assert sorted((r.municipality, r.value, r.deliveries) for r in store.table().collect()) == [
+        ("A", 11.0, 2), ("B", 7.0, 1)]
+
+
+def test_part_without_a_log_record_is_ignored_and_merged_again(spark, monkeypatch):
+    cells = deliveries(spark)
+    ids = [r.batch_id for r in batch_of(cells).select("batch_id").distinct().collect()]
+    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-test-"))
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_record", lambda *_: None)
+        store.merge(batch_of(cells), ids)
+    assert store.table().count() == 0
+    store.merge(batch_of(cells), ids)
+    assert not diff_rows([tuple(r) for r in store.table().collect()], expected(spark))

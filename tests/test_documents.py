@@ -21,7 +21,7 @@ LOADED = dt.datetime(2024, 1, 1)
 
 def sector_cells(spark):
     return cells_frame(spark, [
-        ("Transport", "Alla", "R", "Ale", 2020, 56224.7124, LOADED),
+        ("Transport", "Alla", "R", "Ale", 2020, 41873.2516, LOADED),
         ("Industri", "Alla", "R", "Ale", 2020, None, LOADED),
         ("Industri", "Alla", "R", "Bro", 2021, 2.675, LOADED),
         ("Industri", "Personbilar", "R", "Bro", 2021, 9.0, LOADED),
@@ -33,13 +33,13 @@ def sector_cells(spark):
 def test_sector_documents_fill_the_grid(spark):
     cube = current_cube(sector_cells(spark))
     docs = {r.name: r.sectors for r in documents.sector_documents(cube, "municipality").collect()}
-    assert docs["Ale"] == {"2020": {"Industri": None, "Transport": 56224.71},
+    assert docs["Ale"] == {"2020": {"Industri": None, "Transport": 41873.25},
                            "2021": {"Industri": None, "Transport": None}}
     assert docs["Bro"]["2021"] == {"Industri": 2.68, "Transport": None}
     national = documents.sector_documents(cube, "national").collect()
     assert [(r.name, r.sectors) for r in national] == [("Sverige", {"2020": {"Transport": 70.0}})]
     three = documents.sector_documents(cube, "municipality", decimals=3).collect()
-    assert {r.name: r.sectors["2020"]["Transport"] for r in three}["Ale"] == 56224.712
+    assert {r.name: r.sectors["2020"]["Transport"] for r in three}["Ale"] == 41873.252
 
 
 def test_json_lines_round_trip_keeps_nulls_and_text(spark):

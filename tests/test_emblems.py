@@ -20,15 +20,15 @@ def search_body(hits):
 
 
 def test_rank_candidates(spark):
-    hits = [("Q511253", "Håbo kommun"), ("Q503198", "Habo kommun"), ("Q1", "Habo"), ("Q2", "Annat")]
-    df = responses(spark, [("Habo", search_body(hits)), ("Håbo", search_body(hits)),
-                           ("Habo", search_body(hits)), ("Trasig", '{"search": [{"id": "Q9"'),
+    hits = [("Q71", "Ekby kommun"), ("Q72", "Eksby kommun"), ("Q1", "Eksby"), ("Q2", "Annat")]
+    df = responses(spark, [("Eksby", search_body(hits)), ("Ekby", search_body(hits)),
+                           ("Eksby", search_body(hits)), ("Trasig", '{"search": [{"id": "Q9"'),
                            ("Tom", '{"search": []}')])
     ranked = {}
     for r in emblems.rank_candidates(df).collect():
         ranked.setdefault(r.name, []).append((r.rank, r.tier, r.entity_id))
-    assert sorted(ranked["Habo"]) == [(1, 1, "Q503198"), (2, 2, "Q511253"), (3, 3, "Q1"), (4, 4, "Q2")]
-    assert sorted(ranked["Håbo"])[0] == (1, 1, "Q511253")
+    assert sorted(ranked["Eksby"]) == [(1, 1, "Q72"), (2, 2, "Q71"), (3, 3, "Q1"), (4, 4, "Q2")]
+    assert sorted(ranked["Ekby"])[0] == (1, 1, "Q71")
     assert "Trasig" not in ranked and "Tom" not in ranked
 
 
