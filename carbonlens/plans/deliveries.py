@@ -68,11 +68,7 @@ class FactStore:
         parts = self.live_parts()
         if not parts:
             return self.spark.createDataFrame([], DELIVERY_SCHEMA)
-        # Each part is its own table partitioned by day, so they are read one by one.
-        union = self.spark.read.schema(DELIVERY_SCHEMA).parquet(parts[0])
-        for part in parts[1:]:
-            union = union.unionByName(self.spark.read.schema(DELIVERY_SCHEMA).parquet(part))
-        return union
+        return self.spark.read.schema(DELIVERY_SCHEMA).parquet(*parts)
 
     def table(self) -> DataFrame:
         """The fact table: one row per cell."""
@@ -80,7 +76,7 @@ class FactStore:
 
     def _write(self, deliveries: DataFrame) -> str:
         path = f"{self.root}/parts/{run_id()}"
-        batch_of(deliveries).write.mode("errorifexists").partitionBy("batch_id").parquet(path)
+        batch_of(deliveries).write.mode("errorifexists").parquet(path)
         return path
 
     def merge(self, batches: DataFrame, batch_ids: list[str]) -> list[str]:
@@ -92,7 +88,7 @@ class FactStore:
         if not batch_ids:
             return []
         chosen = batches.filter(_in_days(batch_ids) & F.col("batch_id").isin(batch_ids))
-        stored = self.deliveries().filter(F.col("batch_id").isin(batch_ids)).select(*CELL_KEYS, "loaded_at").distinct()
+        stored = self.deliveries().filter(_in_days(batch_ids) & F.col("batch_id").isin(batch_ids)).select(*CELL_KEYS, "loaded_at").distinct()
         path = self._write(distinct_deliveries(chosen).join(stored, [*CELL_KEYS, "loaded_at"], "left_anti"))
         new = self.spark.read.schema(DELIVERY_SCHEMA).parquet(path).select("batch_id").distinct().collect()
         if new:

@@ -271,7 +271,7 @@ FROM (
                               ORDER BY trend_total - carbon_budget DESC NULLS LAST, municipality) AS rank
     FROM ({MUNICIPAL_OUTLOOK_SQL}) o
 ) ranked
-WHERE rank <= 5 AND gap IS NOT NULL
+WHERE rank <= 5 AND gap > 0
 """
 
 _REVISED_TOTALS_SQL = f"""
