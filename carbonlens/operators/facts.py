@@ -6,7 +6,7 @@ its own subtotal row, not the sum of its municipalities.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carbonlens.functions.numbers import round_half_even
@@ -179,3 +179,33 @@ def subtotal_consistency(cube: DataFrame) -> DataFrame:
     )
     both = per_sector.unionByName(totals)
     return both.withColumn("gap", round_half_even(F.col("provided") - F.col("parts"), 2))
+
+
+def sector_drivers(cube: DataFrame, base_year: int = 2015) -> DataFrame:
+    """Each sector's share of its territory's emissions, and its part in their change since the base year.
+
+    Municipalities, regions (municipality ``Alla``) and the country (both
+    ``Alla``), each from the provider's own sector rows.  ``position`` 1 is the
+    largest sector of the year and ties share a position; ``change`` is against
+    the base year, ``contribution_percent`` is that change in percent of the
+    territory's base-year sum.  Null where a base value is missing or a sum is 0.
+
+    All windows hold one territory's rows at most, so a cube clustered on the
+    territory needs no further shuffle.
+    """
+    territory = ["region", "municipality"]
+    value = F.col("value")
+    in_base = F.when(F.col("year") == base_year, value)
+    year = Window.partitionBy(*territory, "year")
+    rows = (cube.filter(_not("sector") & _is("subsector") & value.isNotNull())
+            .select(*territory, "year", "sector", "value",
+                    F.sum("value").over(year).alias("_sum"),
+                    F.rank().over(year.orderBy(value.desc())).alias("position"),
+                    F.max(in_base).over(Window.partitionBy(*territory, "sector")).alias("_base"),
+                    F.sum(in_base).over(Window.partitionBy(*territory)).alias("_base_sum")))
+    change = value - F.col("_base")
+    return rows.select(
+        *territory, "year", "sector", "value",
+        F.when(F.col("_sum") != 0, 100 * value / F.col("_sum")).alias("share_percent"),
+        F.col("position").cast("int").alias("position"), change.alias("change"),
+        F.when(F.col("_base_sum") != 0, 100 * change / F.col("_base_sum")).alias("contribution_percent"))

@@ -43,11 +43,15 @@ def cube_regions(cube: DataFrame) -> DataFrame:
     return cube.filter(F.col("region") != ALL).select(F.col("region").alias("name")).distinct()
 
 
+def consumption_names(sheet_rows: DataFrame) -> DataFrame:
+    """Names of the consumption rows of level municipality: ``row_no, name``."""
+    return sheets.data_rows(sheet_rows, CONSUMPTION).filter(
+        cell(CONSUMPTION_LEVEL_CELL) == "municipality").select("row_no", cell(0).alias("name"))
+
+
 def known_territories(sheet_rows: DataFrame, cube: DataFrame) -> DataFrame:
     """Consumption rows of level municipality that name a municipality of the cube."""
-    rows = sheets.data_rows(sheet_rows, CONSUMPTION).filter(
-        cell(CONSUMPTION_LEVEL_CELL) == "municipality").select("row_no", cell(0).alias("name"))
-    return rows.join(cube_municipalities(cube), "name", "left_semi").select("row_no", "name")
+    return consumption_names(sheet_rows).join(cube_municipalities(cube), "name", "left_semi").select("row_no", "name")
 
 
 def consumption_per_capita(sheet_rows: DataFrame, cube: DataFrame) -> DataFrame:
@@ -168,14 +172,14 @@ def ols_slope(sheet_rows: DataFrame) -> DataFrame:
     return _ols(ev_share_history(sheet_rows), "name")
 
 
-def ev_change_rate(sheet_rows: DataFrame) -> DataFrame:
+def ev_change_rate(sheet_rows: DataFrame, to_percent: bool = True) -> DataFrame:
     """Slope of the share over the stored years plus the counted year: ``name, change_rate``.
 
     The counted share is matched on the trimmed name (lowest row if several);
     without it, or with any missing share, the rate is null.
     """
-    history = ev_share_history(sheet_rows)
-    counted = first_by_name(ev_share_from_counts(sheet_rows), "name", "row_no", ["year", "share"])
+    history = ev_share_history(sheet_rows, to_percent)
+    counted = first_by_name(ev_share_from_counts(sheet_rows, to_percent), "name", "row_no", ["year", "share"])
     names = history.select("name").distinct()
     extra = names.join(counted, "name", "inner").select("name", "year", "share")
     points = history.unionByName(extra)

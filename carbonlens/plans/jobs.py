@@ -12,15 +12,18 @@ reduction for the carbon budget.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carbonlens.functions.numbers import floor_at_zero, round_half_even
-from carbonlens.operators import budget, emblems, facts, indicators, territories, trends
+from carbonlens.operators import audits, budget, emblems, facts, indicators, territories, trends
 from carbonlens.operators.ordering import with_global_position
 from carbonlens.operators.ranking import top_k_per_group
 from carbonlens.operators.trends import OutlookParams
-from carbonlens.plans import documents, outlook
+from carbonlens.plans import comparisons, documents, outlook
+from carbonlens.plans.comparisons import Run
 from carbonlens.session import ensure_checkpoint_dir, is_folder, output_path, shared_dir
 from carbonlens.sources import cube as cube_source
 from carbonlens.sources import sheets, writers
@@ -32,6 +35,14 @@ from carbonlens.streaming.deliveries import run_delivery_stream
 
 PARAMS = OutlookParams(current_year=2026, cutoff_year=2015, end_year=2050,
                        reduction_rate=0.1172, base_year=2015)
+# The runs that outlook_runs compares unless told otherwise.
+RUNS = [
+    Run("standard", PARAMS),
+    Run("next_year", OutlookParams(current_year=2027)),
+    Run("strict", OutlookParams(current_year=2026, cutoff_year=2020, end_year=2045, reduction_rate=0.15),
+        decimals=4, percent=False),
+]
+LOG = logging.getLogger(__name__)
 FACT_SCHEMA = ("sector string, subsector string, region string, municipality string, year int, "
                "value double, loaded_at timestamp, deliveries bigint")
 
@@ -317,6 +328,62 @@ def per_capita_emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
                          ratio.alias("tonnes_per_inhabitant"))
 
 
+def outlook_runs(spark: SparkSession, tables_dir: str, runs: list[Run] | None = None) -> DataFrame:
+    """The municipal and regional outlooks of each run in a list, side by side."""
+    return comparisons.outlook_runs(_cells(spark, tables_dir), _sheets(spark, tables_dir), runs or RUNS)
+
+
+def trend_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend predictions of earlier release years against the totals reported since."""
+    return comparisons.trend_backtest(_cells(spark, tables_dir), PARAMS.cutoff_year)
+
+
+def sector_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sector's share of every territory's emissions and of their change since the base year."""
+    return facts.sector_drivers(_cube(spark, tables_dir, outlook.MUNICIPALITY_KEYS), PARAMS.base_year)
+
+
+def indicator_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every municipality's place on each numeric indicator, in the country and in its region."""
+    return comparisons.indicator_rankings(_cells(spark, tables_dir), _cube(spark, tables_dir), _sheets(spark, tables_dir),
+                                          _csv(spark, tables_dir), PARAMS.base_year)
+
+
+# --- checks before publication -----------------------------------------------------
+
+
+def release_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Findings against publishing the municipal totals; the log says whether the release passes."""
+    path = output_path(spark, "release_findings")
+    audits.release_findings(
+        _cube(spark, tables_dir), territories.territory_hierarchy(read_table(spark, tables_dir, "territory_codes"))
+    ).write.mode("errorifexists").parquet(path)
+    findings = spark.read.parquet(path)
+    count = findings.count()
+    LOG.log(logging.WARNING if count else logging.INFO, "release %s: %d findings in %s",
+            "blocked" if count else "passes", count, path)
+    return findings
+
+
+def source_match_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names in each indicator source that match no municipality, and municipalities without data there."""
+    rows = _sheets(spark, tables_dir)
+    plans = indicators.canonical_name_rows(rows).filter(F.col("source") == indicators.CLIMATE_PLANS)
+    return audits.unmatched_names(
+        facts.municipal_totals(_cube(spark, tables_dir)).select(F.col("municipality").alias("name")), {
+            "ev_change_rate": indicators.ev_change_rate(rows),
+            "ev_share_from_counts": indicators.ev_share_from_counts(rows),
+            "bike_metres_per_capita": indicators.bike_metres_per_capita(rows),
+            "strip_code_prefix": indicators.strip_code_prefix_rows(rows),
+            "procurement_score": indicators.procurement_score(rows),
+            "governing_coalition": indicators.governing_coalition(rows),
+            "ev_per_charge_point": indicators.ev_per_charge_point(_csv(spark, tables_dir)).filter(
+                F.col("level") == "municipality"),
+            "climate_plans": plans,
+            "consumption": indicators.consumption_names(rows),
+        })
+
+
 # --- sheet indicators ------------------------------------------------------------
 
 

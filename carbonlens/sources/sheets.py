@@ -8,6 +8,7 @@ handled by the same vectorised filters at once.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -161,37 +162,41 @@ def load_national_series(sheet_rows: DataFrame) -> DataFrame:
     return national_year_cells(sheet_rows).select("source", "variable", "year", "value")
 
 
-# Header labels of a wide emissions-cube sheet and the fact columns they fill.
+# Headings of the label columns of the provider's wide workbook and the fact columns they fill.
 CUBE_LABELS: dict[str, str] = {
     "Huvudsektor": "sector",
     "Undersektor": "subsector",
     "Län": "region",
     "Kommun": "municipality",
 }
-
-
-def wide_cube_facts(sheet_rows: DataFrame, source: str, labels: dict[str, str] | None = None
-                    ) -> DataFrame:
-    """Delivered cells from a wide cube sheet: one column per year becomes one row per year.
-
-    The four label columns are found by their header text and every column
-    whose header is four digits is a year; its cells are read as numbers
-    (unparsable text is null).  The header is one broadcast row, so the whole
-    reshaping is per-row expressions and one ``explode``.  Returns
-    ``sector, subsector, region, municipality, year, value``.
+# The workbook's heading takes two rows: years in the first, labels in the second.
+CUBE_YEAR_ROW = 5
+CUBE_LABEL_ROW = 6
+
+
+def wide_workbook_facts(sheet: DataFrame, labels: Mapping[str, str] = CUBE_LABELS,
+                        year_row: int = CUBE_YEAR_ROW, label_row: int = CUBE_LABEL_ROW) -> DataFrame:
+    """Cube cells from the provider's wide workbook: one column per year becomes one row per year.
+
+    ``sheet`` has ``row_no`` and ``cells``.  The first columns, as many as there
+    are labels, take their headings from ``label_row``, the others from
+    ``year_row``; of those, four digits name a year and anything else is
+    ignored.  A missing label heading raises ValueError.  A cell that is not a
+    number, or is missing in a short row, gives null.  Only the two heading
+    rows reach the driver.  Returns ``sector, subsector, region, municipality,
+    year, value``.
     """
-    names = CUBE_LABELS if labels is None else labels
-    rows = data_rows(sheet_rows, source)
-    header = header_rows(sheet_rows.filter(F.col("source") == source))
-    joined = rows.join(F.broadcast(header), "source")
-    positions = F.sequence(F.lit(1), F.size("header"))
-    year_positions = F.filter(positions, lambda i: F.coalesce(
-        F.element_at(F.col("header"), i).rlike(r"\A[0-9]{4}\z"), F.lit(False)))
-    label_cells = [F.try_element_at(F.col("cells"), F.array_position(F.col("header"), text).cast("int"))
-                   .alias(column) for text, column in names.items()]
-    exploded = joined.select(*label_cells, F.col("header"), F.col("cells"),
-                             F.explode(year_positions).alias("_pos"))
-    return exploded.select(
-        *names.values(),
-        F.element_at(F.col("header"), F.col("_pos")).cast("int").alias("year"),
-        coerce_number(F.try_element_at(F.col("cells"), F.col("_pos"))).alias("value"))
+    heading = {r.row_no: r.cells for r in sheet.filter(F.col("row_no").isin(year_row, label_row))
+               .select("row_no", "cells").distinct().collect()}
+    names = (heading.get(label_row) or [])[:len(labels)]
+    missing = [label for label in labels if label not in names]
+    if missing:
+        raise ValueError(f"the workbook lacks the headings {', '.join(missing)}")
+    years = [(i, text) for i, text in enumerate(heading.get(year_row) or [])
+             if i >= len(labels) and text and re.fullmatch("[0-9]{4}", text)]
+    cells = F.array(*[F.struct(F.lit(int(text)).alias("year"), coerce_number(cell(i)).alias("value"))
+                      for i, text in years]).cast("array<struct<year:int,value:double>>")
+    return (sheet.filter(F.col("row_no") > max(year_row, label_row))
+            .select(*[cell(names.index(label)).alias(column) for label, column in labels.items()],
+                    F.explode(cells).alias("_at"))
+            .select(*labels.values(), "_at.year", "_at.value"))

@@ -5,24 +5,35 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from carbonlens.sources.csv_lines import read_csv_table
-from carbonlens.sources.sheets import wide_cube_facts
-from tests.conftest import sheet_frame
+from carbonlens.sources.sheets import wide_workbook_facts
 
 # Sheet rows and CSV contents below are made up for the tests.
 
 
-def test_wide_cube_sheet_becomes_facts(spark):
-    rows = sheet_frame(spark, [
-        ("cube", 0, ["Huvudsektor", "Undersektor", "Län", "Kommun", "2015", "Anm.", "2020"]),
-        ("cube", 1, ["Alla", "Alla", "Norrlän", "Ale", "1 0", "x", "12.5"]),
-        ("cube", 2, ["Alla", "Alla", "Norrlän", "Alla", "NaN", None, "7"]),
-    ])
-    got = sorted(tuple(r) for r in wide_cube_facts(rows, "cube").collect())
-    assert got == [("Alla", "Alla", "Norrlän", "Ale", 2015, None),
-                   ("Alla", "Alla", "Norrlän", "Ale", 2020, 12.5),
-                   ("Alla", "Alla", "Norrlän", "Alla", 2015, None),
-                   ("Alla", "Alla", "Norrlän", "Alla", 2020, 7.0)]
+WORKBOOK = [
+    (0, ["Utsläpp"]),
+    (5, [None, None, None, None, "2015", "Anm.", "2020"]),
+    (6, ["Huvudsektor", "Undersektor", "Kommun", "Län", "ton", "", "ton"]),
+    (7, ["Alla", "Alla", "Ale ", "Norrlän", "1 0", "x", "12.5"]),
+    (8, ["Alla", "Alla", "Alla", "Norrlän", "NaN"]),
+]
+
+
+def test_wide_workbook_becomes_facts(spark):
+    sheet = spark.createDataFrame(WORKBOOK, "row_no bigint, cells array<string>")
+    got = sorted(tuple(r) for r in wide_workbook_facts(sheet).collect())
+    assert got == sorted([("Alla", "Alla", "Norrlän", "Ale ", 2015, None), ("Alla", "Alla", "Norrlän", "Ale ", 2020, 12.5),
+                          ("Alla", "Alla", "Norrlän", "Alla", 2015, None), ("Alla", "Alla", "Norrlän", "Alla", 2020, None)],
+                         key=lambda r: r[:5])
+
+
+def test_wide_workbook_without_a_label_heading_fails(spark):
+    rows = [(n, ["Huvudsektor", "Undersektor", "Ort", "Län"] if n == 6 else cells) for n, cells in WORKBOOK]
+    with pytest.raises(ValueError, match="Kommun"):
+        wide_workbook_facts(spark.createDataFrame(rows, "row_no bigint, cells array<string>"))
 
 
 def test_read_csv_table_with_byte_order_mark(spark):
