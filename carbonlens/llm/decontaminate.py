@@ -21,8 +21,8 @@ from carbonlens.llm.graphs import written
 from carbonlens.llm.words import LOWER, PUNCTUATION, Words, mix, slices, windows
 
 HASHES, SHINGLE = 32, 5
-#: A window has four blocks; class c has blocks of 4 * 2**c shingles and serves items of up to three blocks.
-BLOCK, BLOCKS, CLASSES = 4, 4, 24
+#: A window has four blocks; class c has blocks of 2**c shingles and serves items of up to three blocks.
+BLOCKS, CLASSES = 4, 26
 #: Filters have a fixed size of 2 MB whatever the number of items; rows they let through are checked by joins.
 FILTER_BITS = 24
 
@@ -45,7 +45,7 @@ class Shingles:
 
 def size_class(count: int) -> int:
     """The class of windows in which an item of ``count`` shingles is sought."""
-    return min(CLASSES - 1, max(0, int(np.ceil(np.log2(max(1, count) / (BLOCK * (BLOCKS - 1)))))))
+    return min(CLASSES - 1, max(0, int(np.ceil(np.log2(max(1, count) / (BLOCKS - 1))))))
 
 
 def item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,12 +92,13 @@ def document_hits(ids: pa.Array, column: pa.Array, classes: list[int], shingle_b
     full = np.flatnonzero(shingles.counts)
     owners, keys = [], []
     if len(full):
-        sizes = -(-shingles.counts[full] // BLOCK)
+        block = 1 << min(classes)
+        sizes = -(-shingles.counts[full] // block)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
-        starts = np.repeat(shingles.first[full], sizes) + within * BLOCK
+        starts = np.repeat(shingles.first[full], sizes) + within * block
         steps = []
-        for group in range(max(classes) + 1):
+        for _ in range(min(classes), max(classes) + 1):
             row = np.repeat(np.arange(len(full)), sizes)
             last = np.repeat(offsets[1:], sizes) - 1
             steps.append((full[row], last, np.flatnonzero(within % 2 == 0)))
@@ -106,7 +107,7 @@ def document_hits(ids: pa.Array, column: pa.Array, classes: list[int], shingle_b
             within = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
         for k in range(HASHES):
             lows = np.minimum.reduceat(shingles.hashes * _FACTOR[k], starts)
-            for group, (row, last, halves) in enumerate(steps):
+            for group, (row, last, halves) in enumerate(steps, min(classes)):
                 if group in classes:
                     place = np.arange(len(lows))
                     pair = np.minimum(lows, lows[np.minimum(place + 1, last)])
