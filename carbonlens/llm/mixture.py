@@ -3,7 +3,8 @@
 Each source gets a budget of words; its documents are put in a random but
 repeatable order and taken until the budget is spent, whole epochs first.  The
 running totals are prefix sums in two levels, over ranges of the order key and
-within each range, so no source is ever held by one task.
+within each range.  A source of n documents has about sqrt(n) ranges of sqrt(n)
+documents, so no task ever holds a whole source.
 """
 
 from __future__ import annotations
@@ -49,7 +50,7 @@ def source_targets(totals: DataFrame, weights: Sequence[float], share: float, mo
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
-                most: float = 2.0, range_rows: int = 50_000) -> DataFrame:
+                most: float = 2.0) -> DataFrame:
     """``(doc_id, size, source_size, target, taken, source)`` for every row of ``documents (doc_id, text, source)``.
 
     ``taken`` is the number of the document's words that the mix takes, repeats
@@ -64,7 +65,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     sizes = written(documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
                     .withColumn("key", key), "sizes")
     totals = sizes.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.count("*") / range_rows).alias("ranges"))
+        F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("ranges"))
     targets = written(source_targets(totals, weights, share, most), "targets").withColumnRenamed("source", "of")
     placed = (sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
               .withColumn("range", F.floor(F.col("key") * F.col("ranges") / F.lit(float(1 << KEY_BITS)))))

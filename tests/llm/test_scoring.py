@@ -102,7 +102,7 @@ def test_mix_takes_each_source_to_its_target(spark):
         if not free:
             break
     target |= {s: left * weights[s] / sum(weights[x] for x in free) for s in free}
-    first, second = (mix_sources(documents, range_rows=40).collect() for _ in range(2))
+    first, second = (mix_sources(documents).collect() for _ in range(2))
     assert sorted(map(str, first)) == sorted(map(str, second)) and len(first) == len(rows)
     for source in order:
         mine = [r for r in first if r.source == source]
