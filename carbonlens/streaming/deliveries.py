@@ -12,7 +12,8 @@ Each micro-batch's changed cells are upserted into the fact table through
 overwriting on a retry, so a batch replayed after a restart replaces its own
 output instead of adding to it.  The table is the latest update of each cell
 across batch folders.  Together with the checkpointed offsets and state this
-gives exactly-once results after any stop and restart.
+gives exactly-once results after any stop and restart.  ``compact_updates``
+folds the batches so far into one, so that reads don't grow with their number.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carbonlens.session import path_exists, run_id
 from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, valid_cells
 from carbonlens.sources.tables import SCHEMAS
 
 FACT_UPDATE_SCHEMA = ("sector string, subsector string, region string, municipality string, "
                       "year int, value double, loaded_at timestamp, deliveries bigint, batch bigint")
+FOLD_SCHEMA = "path string, batch bigint"
 
 
 def cell_state(deliveries: DataFrame) -> DataFrame:
@@ -76,9 +79,33 @@ def start_delivery_stream(spark: SparkSession, source_dir: str, table_root: str,
         spark.conf.set(STATE_STORE[0], before)
 
 
+def _updates(spark: SparkSession, table_root: str) -> DataFrame:
+    """Upserted rows by batch; batches that were folded are read from the latest fold."""
+    updates = spark.read.schema(FACT_UPDATE_SCHEMA).parquet(f"{table_root}/updates")
+    if not path_exists(spark, f"{table_root}/folds"):
+        return updates
+    latest = spark.read.schema(FOLD_SCHEMA).parquet(f"{table_root}/folds").orderBy(F.desc("batch"), "path").first()
+    folded = spark.read.schema(FACT_UPDATE_SCHEMA).parquet(latest["path"])
+    return updates.filter(F.col("batch") > latest["batch"]).unionByName(folded)
+
+
+def compact_updates(spark: SparkSession, table_root: str) -> None:
+    """Fold all batches so far into one folder, which later reads use in their place.
+
+    The fold counts once its record, a single file, is written, so a crash
+    before that changes nothing.  The folded batches stay where they are.
+    """
+    last = _updates(spark, table_root).agg(F.max("batch")).first()[0]
+    if last is None:
+        return
+    path = f"{table_root}/folded/{run_id()}"
+    fact_table(spark, table_root).withColumn("batch", F.lit(last)).write.parquet(path)
+    spark.createDataFrame([(path, last)], FOLD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_root}/folds")
+
+
 def fact_table(spark: SparkSession, table_root: str) -> DataFrame:
     """The fact table: each cell's row from its latest upsert batch."""
-    updates = spark.read.schema(FACT_UPDATE_SCHEMA).parquet(f"{table_root}/updates")
+    updates = _updates(spark, table_root)
     latest = F.max_by(F.struct(*[c for c in FACT_COLUMNS if c not in CELL_KEYS]), "batch")
     return (updates.groupBy(*CELL_KEYS).agg(latest.alias("_row"))
             .select(*CELL_KEYS, "_row.value", "_row.loaded_at", "_row.deliveries"))

@@ -9,7 +9,7 @@ import tempfile
 
 from carbonlens.plans.deliveries import FactStore, batch_of, merge_all_batches
 from carbonlens.sources.cube import FACT_COLUMNS, current_cube
-from carbonlens.streaming.deliveries import fact_table, run_delivery_stream
+from carbonlens.streaming.deliveries import compact_updates, fact_table, run_delivery_stream
 from carbonlens.testing import diff_rows
 from tests.conftest import cells_frame
 
@@ -107,3 +107,16 @@ def test_part_without_a_log_record_is_ignored_and_merged_again(spark, monkeypatc
     assert store.table().count() == 0
     store.merge(batch_of(cells), ids)
     assert not diff_rows([tuple(r) for r in store.table().collect()], expected(spark))
+
+
+def test_folded_updates_give_the_same_table(spark):
+    source, table = tempfile.mkdtemp(prefix="stream-source-"), tempfile.mkdtemp(prefix="stream-table-")
+    rows, schema = deliveries(spark).collect(), deliveries(spark).schema
+    for part in (rows[:4], rows[4:8], rows[8:]):
+        spark.createDataFrame(part, schema).repartition(2).write.mode("append").parquet(source)
+        run_delivery_stream(spark, source, table)
+        compact_updates(spark, table)
+    compact_updates(spark, table)
+    paths = fact_table(spark, table).inputFiles()
+    assert not diff_rows([tuple(r) for r in fact_table(spark, table).select(*FACT_COLUMNS).collect()], expected(spark))
+    assert any("/folded/" in p for p in paths)
