@@ -149,36 +149,30 @@ def national_sectors(cube: DataFrame) -> DataFrame:
 def subtotal_consistency(cube: DataFrame) -> DataFrame:
     """Compare the provider's subtotals with the sums of their parts.
 
-    The cube is clustered once on (region, municipality, year); both the
-    per-sector and the per-territory aggregation then run without another
-    shuffle, since a hash partitioning on those keys satisfies both groupings.
+    Cells are summed up by sector, then the sectors by territory and year.  The
+    cube is clustered on (region, municipality, year), which serves both
+    groupings: one scan, and one shuffle besides the cube's own.
     """
-    clustered = cube.repartition("region", "municipality", "year")
-    is_sub = F.col("subsector") == ALL
+    is_sub, is_total = F.col("subsector") == ALL, _is("sector")
+    keys = ["region", "municipality", "year"]
     per_sector = (
-        clustered.filter(_not("sector"))
-        .groupBy("region", "municipality", "year", "sector")
+        cube.repartition(*keys).groupBy(*keys, "sector")
         .agg(F.max(is_sub.cast("int")).alias("_has"),
              F.max(F.when(is_sub, F.col("value"))).alias("provided"),
              F.sum(F.when(~is_sub, F.col("value"))).alias("parts"),
              F.count(F.when(~is_sub, F.col("value"))).cast("int").alias("n_parts"))
         .filter(F.col("_has") == 1)
-        .select("region", "municipality", "year", F.lit("sector").alias("kind"), "sector",
-                "provided", "parts", "n_parts")
     )
-    totals = (
-        clustered.filter((_is("sector") & is_sub) | (_not("sector") & is_sub))
-        .groupBy("region", "municipality", "year")
-        .agg(F.max(F.when(_is("sector"), 1)).alias("_has"),
-             F.max(F.when(_is("sector"), F.col("value"))).alias("provided"),
-             F.sum(F.when(_not("sector"), F.col("value"))).alias("parts"),
-             F.count(F.when(_not("sector"), F.col("value"))).cast("int").alias("n_parts"))
-        .filter(F.col("_has") == 1)
-        .select("region", "municipality", "year", F.lit("total").alias("kind"),
-                F.lit(ALL).alias("sector"), "provided", "parts", "n_parts")
-    )
-    both = per_sector.unionByName(totals)
-    return both.withColumn("gap", round_half_even(F.col("provided") - F.col("parts"), 2))
+    sector_value = F.when(~is_total, F.col("provided"))
+    both = (per_sector.groupBy(*keys)
+            .agg(F.collect_list(F.struct("sector", "provided", "parts", "n_parts")).alias("_rows"),
+                 F.sum(sector_value).alias("_parts"), F.count(sector_value).cast("int").alias("_n_parts"))
+            .select(*keys, "_parts", "_n_parts", F.inline("_rows")))
+    return both.select(
+        *keys, F.when(is_total, "total").otherwise("sector").alias("kind"), "sector", "provided",
+        F.when(is_total, F.col("_parts")).otherwise(F.col("parts")).alias("parts"),
+        F.when(is_total, F.col("_n_parts")).otherwise(F.col("n_parts")).alias("n_parts"),
+    ).withColumn("gap", round_half_even(F.col("provided") - F.col("parts"), 2))
 
 
 def sector_drivers(cube: DataFrame, base_year: int = 2015) -> DataFrame:

@@ -76,3 +76,17 @@ def test_streamed_folder_of_part_files_equals_ingest(spark, sf001, tmp_path):
     assert streamed.count() > 0
     assert streamed.select(columns).exceptAll(merged.select(columns)).count() == 0
     assert merged.select(columns).exceptAll(streamed.select(columns)).count() == 0
+
+
+def test_subtotals_against_their_parts_in_one_scan(spark, sf001):
+    t = dt.datetime(2022, 1, 1)
+    cube = latest_cells(cells_frame(spark, [(*r, t) for r in [
+        ("Alla", "Alla", "R", "A", 2020, 10.0), ("X", "Alla", "R", "A", 2020, 6.0), ("Y", "Alla", "R", "A", 2020, None),
+        ("X", "one", "R", "A", 2020, 2.0), ("X", "two", "R", "A", 2020, 3.5), ("Z", "one", "R", "A", 2020, 1.0),
+        ("Alla", "Alla", "R", "B", 2020, 4.0), ("X", "Alla", "R", "C", 2020, 1.0)]]))
+    got = {(r.municipality, r.kind, r.sector): tuple(r)[5:] for r in facts.subtotal_consistency(cube).collect()}
+    assert got == {("A", "total", "Alla"): (10.0, 6.0, 1, 4.0), ("A", "sector", "X"): (6.0, 5.5, 2, 0.5),
+                   ("A", "sector", "Y"): (None, None, 0, None), ("B", "total", "Alla"): (4.0, None, 0, None),
+                   ("C", "sector", "X"): (1.0, None, 0, None)}
+    plan = jobs.subtotal_consistency(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 2
