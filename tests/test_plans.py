@@ -42,3 +42,7 @@ def test_outlook_filters_reach_the_scan_and_shuffle_once(spark, sf001):
 def test_each_fit_is_computed_once(spark, sf001, name):
     plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("flatten(transform(sequence(0") == SINGLE_FIT_JOBS[name]
+
+
+def test_current_cells_need_one_shuffle(spark, sf001):
+    assert plan_text(jobs.floor_at_zero_job(spark, sf001)).count("Exchange hashpartitioning") == 1
