@@ -4,7 +4,8 @@ A streaming parser cuts the page into blocks and counts each block's text and
 tags.  The ratios, smoothed with a Gaussian over neighbouring blocks, are split
 by a threshold; the blocks above it are content regions.  They tell which
 element holds the article, and every block of that element is kept, short ones
-too, apart from marked page furniture.
+too, apart from marked page furniture.  A mark in a class, id or role counts
+only if its element holds neither an article nor most of the content.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ class Block:
     """One block of text: its pieces, tags, characters inside links, and the elements that hold it."""
 
     holders: tuple[int, ...]
+    marked: tuple[int, ...] = ()
     heading: bool = False
     pieces: list[str] = field(default_factory=list)
     tags: int = 0
@@ -58,6 +60,9 @@ class PageReader(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[tuple[str, int, bool]] = []
         self.articles: set[int] = set()
+        self.marked: set[int] = set()
+        self.mains: set[int] = set()
+        self.held: Counter[int] = Counter()
         self.hidden = self.links = self.count = 0
         self.block = Block(())
 
@@ -65,7 +70,8 @@ class PageReader(HTMLParser):
         if self.block.pieces:
             self.blocks.append(self.block)
         heading = len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
-        self.block = Block(tuple(i for _, i, _ in self.open), heading)
+        holders = tuple(i for _, i, _ in self.open)
+        self.block = Block(holders, tuple(i for i in holders if i in self.marked), heading)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.block.tags += 1
@@ -76,15 +82,20 @@ class PageReader(HTMLParser):
         marks = {w for name, value in attrs if name in ("class", "id", "role") and value
                  for w in re.split(r"[^a-z]+", value.lower())} if attrs else set()
         inside = any(i in self.articles for _, i, _ in self.open)
-        hidden = tag not in VOID and tag not in ("html", "body", "main", "article") and (
-            tag in FURNITURE or bool(marks & MARKS) or tag == "header" and not inside)
-        if hidden or tag in HOLDERS:
+        free = tag in VOID or tag in ("html", "body", "main", "article")
+        hidden = not free and (tag in FURNITURE or tag == "header" and not inside)
+        marked = not free and not hidden and bool(marks & MARKS)
+        if hidden or marked or tag in HOLDERS:
             self.count += 1
+            if marked:
+                self.marked.add(self.count)
             self.open.append((tag, self.count, hidden))
             self.hidden += hidden
             if tag in ("article", "main"):
                 self.articles.add(self.count)
-        if hidden or tag in BREAKS:
+                if not self.hidden and (tag == "main" or not inside):
+                    (self.mains if tag == "main" else self.held).update(i for _, i, _ in self.open if i in self.marked)
+        if hidden or marked or tag in BREAKS:
             self._break(tag)
 
     def handle_endtag(self, tag: str) -> None:
@@ -113,13 +124,33 @@ def content(ratios: np.ndarray, radius: int = 2) -> np.ndarray:
     return smooth >= 0.5 * (smooth ** 2).sum() / max(smooth.sum(), 1e-9)
 
 
+def without_furniture(blocks: list[tuple[Block, str]], reader: PageReader) -> list[tuple[Block, str]]:
+    """The blocks outside marked elements, except those that hold the article.
+
+    That is a main element or a single article (several are a list of teasers),
+    or, on a page without such an article, most of the content.
+    """
+    if not reader.marked:
+        return blocks
+    held = reader.mains | {mark for mark, count in reader.held.items() if count == 1}
+    if not any(held.issuperset(b.marked) and not reader.articles.isdisjoint(b.holders) for b, _ in blocks):
+        sizes = np.array([len(text) - min(b.linked, len(text)) for b, text in blocks], dtype=float)
+        chosen = content(sizes / np.array([max(1, b.tags) for b, _ in blocks])) if blocks else sizes > 0
+        votes: Counter[int] = Counter()
+        for (block, _), size, hit in zip(blocks, sizes.tolist(), chosen):
+            for mark in block.marked if hit else ():
+                votes[mark] += size
+        held |= {mark for mark, size in votes.items() if size > 0.5 * sizes[chosen].sum()}
+    return [(b, text) for b, text in blocks if held.issuperset(b.marked)]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page, one block per line; empty if there is none."""
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
     reader._break()
-    blocks = [(b, text) for b in reader.blocks if (text := b.text)]
+    blocks = without_furniture([(b, text) for b in reader.blocks if (text := b.text)], reader)
     if not blocks:
         return ""
     sizes = np.array([len(text) for _, text in blocks], dtype=float)

@@ -84,6 +84,17 @@ def test_page_text(spark):
     assert main_text(plain) == want
 
 
+def test_marks_on_wrappers_do_not_hide_the_article():
+    story = "<p>" + "The river rose over its banks in the night. " * 4 + "</p>"
+    for mark in ("content-sidebar-wrap", "has-sidebar", "no-sidebar"):
+        for tag in ("main", "article", "section"):
+            text = main_text(f"""<body><nav>Home</nav><div class="{mark}"><{tag}><h1>Flood</h1>{story * 3}</{tag}>
+                <div class="sidebar"><p>Most read today</p></div></div><footer>Imprint</footer></body>""")
+            assert text.startswith("Flood\nThe river") and "Most read" not in text
+    advert = f'<div class="ad">{story}</div><article><h1>Flood</h1><p>Short.</p></article>'
+    assert main_text(advert) == "Flood\nShort."
+
+
 def test_mix_takes_each_source_to_its_target(spark):
     rng = random.Random(4)
     rows = [(i, invented(rng, rng.randrange(1, 50)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(600)]
