@@ -19,6 +19,7 @@ from carbonlens.llm.mixture import mix_sources
 from carbonlens.llm.pseudo_likelihood import score_documents
 from carbonlens.llm.quality_model import score_quality
 from carbonlens.llm.quality_rules import apply_quality_rules
+from carbonlens.llm.source_audit import audit_sources
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -84,3 +85,8 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How well each document's tokens follow from their neighbours, by a model of the whole corpus."""
     return score_documents(_table(spark, tables, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How each source's wording differs from the other sources of its language."""
+    return audit_sources(_table(spark, tables, "documents"))
