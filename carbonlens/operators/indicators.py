@@ -8,12 +8,13 @@ turns into broadcasts when the right side turns out small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonlens.functions import text
 from carbonlens.functions.numbers import coerce_number, dash_to_int, decimal_number, integer_number
 from carbonlens.operators.facts import municipal_totals
+from carbonlens.operators.wide import each_row, first_row, gather
 from carbonlens.sources import sheets
 from carbonlens.sources.csv_lines import read_charge_point_csv
 from carbonlens.sources.cube import ALL
@@ -109,11 +110,16 @@ def first_by_name(df: DataFrame, name: str, order: str, values: list[str]) -> Da
             .select(name, *[F.col(f"_first.{v}").alias(v) for v in values]))
 
 
-def bike_metres_per_capita(sheet_rows: DataFrame) -> DataFrame:
-    """Metres of cycle path per inhabitant: ``row_no, name, metres, population, metres_per_capita``."""
-    metres = dash_to_int_rows(sheet_rows).select(
+def cycle_path_metres(sheet_rows: DataFrame) -> DataFrame:
+    """Metres of cycle path of all three kinds: ``row_no, name, metres``."""
+    return dash_to_int_rows(sheet_rows).select(
         "row_no", text.apply_aliases(F.col("name")).alias("name"),
         (F.col("private_m") + F.col("municipal_m") + F.col("state_m")).alias("metres"))
+
+
+def bike_metres_per_capita(sheet_rows: DataFrame) -> DataFrame:
+    """Metres of cycle path per inhabitant: ``row_no, name, metres, population, metres_per_capita``."""
+    metres = cycle_path_metres(sheet_rows)
     population = first_by_name(strip_code_prefix_rows(sheet_rows), "name", "row_no", ["population"])
     joined = metres.join(population, "name", "left")
     ratio = F.when(F.col("population") != 0, F.col("metres") / F.col("population"))
@@ -177,15 +183,26 @@ def ev_change_rate(sheet_rows: DataFrame, to_percent: bool = True) -> DataFrame:
 
     The counted share is matched on the trimmed name (lowest row if several);
     without it, or with any missing share, the rate is null.
+
+    A least-squares slope needs only sums over its points.  So stored years are
+    summed while they are grouped by name, and the counted year, which arrives in
+    the same grouping, is added to the sums.
     """
-    history = ev_share_history(sheet_rows, to_percent)
-    counted = first_by_name(ev_share_from_counts(sheet_rows, to_percent), "name", "row_no", ["year", "share"])
-    names = history.select("name").distinct()
-    extra = names.join(counted, "name", "inner").select("name", "year", "share")
-    points = history.unionByName(extra)
-    n_years = EV_HISTORY_YEARS[1] - EV_HISTORY_YEARS[0] + 2
-    rate = _ols(points, "name", expected=n_years).withColumnRenamed("slope", "change_rate")
-    return names.join(rate, "name", "left").select("name", "change_rate")
+    stored = ev_share_history(sheet_rows, to_percent).withColumn("row_no", F.lit(None).cast("bigint"))
+    counted = ev_share_from_counts(sheet_rows, to_percent).filter(F.col("name").isNotNull())
+    is_stored = F.col("row_no").isNull()
+    # Years are counted from the last one, which keeps the sums small.
+    x = F.when(is_stored, (F.col("year") - EV_COUNT_YEAR).cast("double"))
+    y = F.when(is_stored, F.col("share"))
+    sums = stored.unionByName(counted.select(*stored.columns)).groupBy("name").agg(
+        F.count(x).alias("n"), F.count(y).alias("filled"), F.sum(x).alias("x"), F.sum(y).alias("y"),
+        F.sum(x * y).alias("xy"), F.sum(x * x).alias("xx"),
+        F.min(F.when(~is_stored, F.struct("row_no", "share"))).alias("counted")).filter(F.col("n") > 0)
+    n = F.col("n") + 1  # the counted year has x = 0 and adds its share to y alone
+    total = F.col("y") + F.col("counted.share")
+    slope = (n * F.col("xy") - F.col("x") * total) / (n * F.col("xx") - F.col("x") * F.col("x"))
+    complete = (F.col("filled") == F.col("n")) & (n == EV_HISTORY_YEARS[1] - EV_HISTORY_YEARS[0] + 2)
+    return sums.select("name", F.when(complete, slope).alias("change_rate"))
 
 
 def ev_per_charge_point(csv_lines: DataFrame) -> DataFrame:
@@ -345,31 +362,53 @@ def national_categories(sheet_rows: DataFrame) -> DataFrame:
 # --- the wide indicator row ------------------------------------------------
 
 
+def indicator_sides(sheet_rows: DataFrame, csv_lines: DataFrame) -> dict[str, DataFrame]:
+    """The narrow tables behind the indicators, each keyed by ``municipality``.
+
+    Population and survey stay tables of their own here: the same grouping that
+    brings a municipality's indicators together also brings what they divide by
+    or are scored with.
+    """
+    sheet = sheets.data_rows
+    tables = {
+        "cars": ev_change_rate(sheet_rows),
+        "charging": ev_per_charge_point(csv_lines).filter(F.col("level") == "municipality").select("line_no", "name", "ev_per_point"),
+        "paths": cycle_path_metres(sheet_rows),
+        "people": strip_code_prefix_rows(sheet_rows).select("row_no", "name", "population"),
+        "consumption": sheet(sheet_rows, CONSUMPTION).filter(cell(CONSUMPTION_LEVEL_CELL) == "municipality").select(
+            "row_no", cell(0).alias("name"), (coerce_number(cell(1)) / 1000.0).alias("tonnes")),
+        "procurement": blank_to_null_rows(sheet_rows),
+        "survey": sheet(sheet_rows, PROCUREMENT_SURVEY).select(
+            text.canonical_name(cell(0)).alias("name"), decimal_number(cell(1)).alias("outcome")),
+        "ruling": governing_coalition(sheet_rows),
+        "plans": plan_rows(sheet_rows),
+    }
+    return {name: table.withColumnRenamed("name", "municipality") for name, table in tables.items()}
+
+
+def metres_per_capita(paths: Column) -> Column:
+    """Metres of a row of ``paths`` per inhabitant, by the first row of ``people``."""
+    people = first_row("people")["population"]
+    return F.when(people != 0, paths["metres"] / people)
+
+
+def procurement_points(row: Column) -> Column:
+    """The score of a row of ``procurement``, given the answers in ``survey``; null without a row."""
+    positive = F.exists("survey", lambda answer: F.coalesce(answer["outcome"] > 0, F.lit(False)))
+    return F.when(row.isNotNull(), F.when(row["link"].isNotNull(), 2).when(positive, 1).otherwise(0)).cast("int")
+
+
 def enrich_territories(sheet_rows: DataFrame, csv_lines: DataFrame, cube: DataFrame) -> DataFrame:
     """One wide indicator row per municipality, left-joining every indicator by name.
 
-    Every join is on the municipality name, so after the first one the
-    partitioning on that name is reused and only the right sides move.
-    Duplicate names on a right side multiply rows; null names never match.
+    All tables meet in one grouping by name.  Duplicate names on a side multiply
+    rows; null names never match.
     """
-    base = municipal_totals(cube).select("region", "municipality").distinct()
-    sides: list[DataFrame] = [
-        ev_change_rate(sheet_rows).select(F.col("name").alias("municipality"), "change_rate"),
-        ev_per_charge_point(csv_lines).filter(F.col("level") == "municipality").select(
-            F.col("name").alias("municipality"), "ev_per_point"),
-        bike_metres_per_capita(sheet_rows).select(
-            F.col("name").alias("municipality"), "metres_per_capita"),
-        consumption_per_capita(sheet_rows, cube).filter(F.col("level") == "municipality").select(
-            F.col("name").alias("municipality"), "tonnes_per_capita"),
-        procurement_score(sheet_rows).select(F.col("name").alias("municipality"), "score", "link"),
-        governing_coalition(sheet_rows).select(F.col("name").alias("municipality"), "rule", "kso"),
-        plan_rows(sheet_rows).select(F.col("name").alias("municipality"),
-                                     F.col("link").alias("plan_link"),
-                                     F.col("adopted").alias("plan_year")),
-    ]
-    wide = base
-    for side in sides:
-        wide = wide.join(side, "municipality", "left")
-    return wide.select("region", "municipality", "change_rate", "ev_per_point",
-                       "metres_per_capita", "tonnes_per_capita", "score", "link", "rule", "kso",
-                       "plan_link", "plan_year")
+    sides = {"places": municipal_totals(cube).select("municipality", "region")} | indicator_sides(sheet_rows, csv_lines)
+    wide = gather(sides, "municipality").withColumn("places", F.array_distinct("places")).filter(F.size("places") > 0)
+    rows = each_row(wide, "places", "cars", "charging", "paths", "consumption", "procurement", "ruling", "plans")
+    return rows.select(
+        "places.region", "municipality", "cars.change_rate", "charging.ev_per_point",
+        metres_per_capita(F.col("paths")).alias("metres_per_capita"), F.col("consumption.tonnes").alias("tonnes_per_capita"),
+        procurement_points(F.col("procurement")).alias("score"), "procurement.link", "ruling.rule", "ruling.kso",
+        F.col("plans.link").alias("plan_link"), F.col("plans.adopted").alias("plan_year"))

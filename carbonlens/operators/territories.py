@@ -59,6 +59,11 @@ def lookup_names(sheet_rows: DataFrame, cube: DataFrame) -> DataFrame:
             .filter(F.col("name").isNotNull()).distinct())
 
 
+def emblem_table(csv_lines: DataFrame, level: str) -> DataFrame:
+    """``name, url`` of a level's emblem lines; the first line of a name counts."""
+    return _first_line(emblem_rows(csv_lines, level))
+
+
 def lookup_with_fallback(names: DataFrame, csv_lines: DataFrame) -> DataFrame:
     """Municipality emblem per name: exact name first, else the name without its suffix.
 
@@ -66,7 +71,7 @@ def lookup_with_fallback(names: DataFrame, csv_lines: DataFrame) -> DataFrame:
     The fallback is taken only when no line matches exactly, not when the
     exact line's URL is blank.
     """
-    table = _first_line(emblem_rows(csv_lines, "municipality"))
+    table = emblem_table(csv_lines, "municipality")
     exact = table.select(F.col("name"), F.lit(True).alias("_exact"), F.col("url").alias("_exact_url"))
     fallback = table.select(F.col("name").alias("_fallback_name"),
                             F.lit(True).alias("_fallback"), F.col("url").alias("_fallback_url"))
@@ -80,7 +85,7 @@ def lookup_with_fallback(names: DataFrame, csv_lines: DataFrame) -> DataFrame:
 
 def lookup_exact(regions: DataFrame, csv_lines: DataFrame) -> DataFrame:
     """Region emblem by exact name: ``region, url``; the first matching line wins."""
-    table = _first_line(emblem_rows(csv_lines, "region")).withColumnRenamed("name", "region")
+    table = emblem_table(csv_lines, "region").withColumnRenamed("name", "region")
     return regions.join(table, "region", "left").select("region", "url")
 
 

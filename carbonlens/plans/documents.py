@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonlens.functions.numbers import round_half_even
-from carbonlens.functions.text import region_display_name
+from carbonlens.functions.text import region_display_name, strip_suffix
 from carbonlens.operators import budget, emblems, indicators, territories, trends
 from carbonlens.operators.facts import COUNTRY, LEVEL_MUNICIPALITY, LEVEL_NATIONAL, LEVEL_REGION, sector_rows
 from carbonlens.operators.indicators import first_by_name
 from carbonlens.operators.trends import OutlookParams
+from carbonlens.operators.wide import each_row, first_row, gather
 from carbonlens.plans.outlook import municipal_outlook_full, regional_outlook_full
 
 MUNICIPALITY_DECIMALS = 3
@@ -88,26 +89,25 @@ def municipality_profiles(cube: DataFrame, sheet_rows: DataFrame, csv_lines: Dat
                           params: OutlookParams, last_year: Column,
                           decimals: int = MUNICIPALITY_DECIMALS) -> DataFrame:
     """One profile per municipality that has a consumption row of level municipality."""
-    outlook = municipal_outlook_full(cube, params, last_year).withColumnRenamed("municipality", "name")
     years = _years_of(cube)
-    consumption = first_by_name(
-        indicators.consumption_per_capita(sheet_rows, cube).filter(F.col("level") == "municipality"),
-        "name", "row_no", ["tonnes_per_capita"])
-    sides = [
-        indicators.ev_change_rate(sheet_rows),
-        first_by_name(indicators.plan_rows(sheet_rows), "name", "row_no", ["link", "adopted", "comment"])
-        .select("name", F.col("link").alias("plan_link"), "adopted", "comment"),
-        first_by_name(indicators.bike_metres_per_capita(sheet_rows), "name", "row_no",
-                      ["metres_per_capita"]),
-        first_by_name(indicators.ev_per_charge_point(csv_lines).filter(F.col("level") == "municipality"),
-                      "name", "line_no", ["ev_per_point"]),
-        first_by_name(indicators.procurement_score(sheet_rows), "name", "row_no", ["score", "link"]),
-        first_by_name(indicators.governing_coalition(sheet_rows), "name", "row_no", ["rule", "kso"]),
-        territories.lookup_with_fallback(outlook.select("name"), csv_lines).select("name", "url"),
-    ]
-    doc = outlook.join(consumption, "name", "inner")
-    for side in sides:
-        doc = doc.join(side, "name", "left")
+    sides = {
+        "outlook": municipal_outlook_full(cube, params, last_year),
+        "emblem": territories.emblem_table(csv_lines, "municipality").withColumnRenamed("name", "municipality"),
+    } | indicators.indicator_sides(sheet_rows, csv_lines)
+    rows = each_row(gather(sides, "municipality").filter((F.size("outlook") > 0) & (F.size("consumption") > 0)), "outlook")
+    first = {side: first_row(side) for side in ("cars", "charging", "paths", "consumption", "procurement", "ruling", "plans")}
+    fallback = territories.emblem_table(csv_lines, "municipality").select(F.col("name").alias("_short"), F.col("url").alias("_short_url"))
+    doc = rows.select(
+        F.col("municipality").alias("name"), "outlook.*", first["cars"]["change_rate"].alias("change_rate"),
+        first["charging"]["ev_per_point"].alias("ev_per_point"),
+        indicators.metres_per_capita(first["paths"]).alias("metres_per_capita"),
+        first["consumption"]["tonnes"].alias("tonnes_per_capita"),
+        indicators.procurement_points(first["procurement"]).alias("score"), first["procurement"]["link"].alias("link"),
+        first["ruling"]["rule"].alias("rule"), first["ruling"]["kso"].alias("kso"),
+        first["plans"]["link"].alias("plan_link"), first["plans"]["adopted"].alias("adopted"),
+        first["plans"]["comment"].alias("comment"), "emblem", strip_suffix(F.col("municipality")).alias("_short"),
+    ).join(fallback, "_short", "left").withColumn(
+        "url", F.when(F.size("emblem") > 0, F.col("emblem")[0]["url"]).otherwise(F.col("_short_url")))
     doc = doc.withColumn("_years", years)
     years = F.col("_years")
 

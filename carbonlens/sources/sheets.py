@@ -83,10 +83,9 @@ def data_rows(sheet_rows: DataFrame, source: str | None = None) -> DataFrame:
 
 def header_rows(sheet_rows: DataFrame) -> DataFrame:
     """``(source, header)``: each source's header cells; a source without a header row fails the job."""
-    rows = distinct_rows(sheet_rows)
     header = F.when(F.col("row_no") == header_row_of(F.col("source")), F.col("cells"))
     missing = F.raise_error(F.concat(F.lit("sheet source has no header row: "), F.col("source")))
-    return (rows.groupBy("source").agg(F.first(header, ignorenulls=True).alias("header"))
+    return (sheet_rows.groupBy("source").agg(F.first(header, ignorenulls=True).alias("header"))
             .select("source", F.coalesce("header", missing.cast("array<string>")).alias("header")))
 
 
