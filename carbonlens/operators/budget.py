@@ -59,3 +59,23 @@ def meets_paris_strict(trend_total: Column, budget: Column, decimals: int = 2) -
     cap = round_half_even(budget, decimals)
     verdict = F.when(cap != 0, (trend / F.when(cap != 0, cap)) < 1)
     return F.coalesce(verdict, F.lit(False))
+
+
+def needed_cut(first: Column, remaining: Column, years: Column, steps: int = 40) -> Column:
+    """The smallest yearly cut that keeps ``years`` years of emissions within ``remaining``.
+
+    The first year emits ``first`` whatever the cut; each later year emits the
+    share 1 - cut of the one before.  Found by halving ``steps`` times.  Null if
+    the first year alone is too much, or a value is null.
+    """
+    def too_small(cut: Column) -> Column:
+        return first * (1 - F.pow(1 - cut, years)) / cut > remaining
+
+    def halve(span: Column, _step: Column) -> Column:
+        middle = (span["low"] + span["high"]) / 2
+        return F.struct(F.when(too_small(middle), middle).otherwise(span["low"]).alias("low"),
+                        F.when(too_small(middle), span["high"]).otherwise(middle).alias("high"))
+
+    start = F.struct(F.lit(0.0).alias("low"), F.lit(1.0).alias("high"))
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, halve)["high"]
+    return F.when(first * years <= remaining, 0.0).when(first <= remaining, found)

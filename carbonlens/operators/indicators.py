@@ -362,16 +362,17 @@ def national_categories(sheet_rows: DataFrame) -> DataFrame:
 # --- the wide indicator row ------------------------------------------------
 
 
-def indicator_sides(sheet_rows: DataFrame, csv_lines: DataFrame) -> dict[str, DataFrame]:
+def indicator_sides(sheet_rows: DataFrame, csv_lines: DataFrame, percent: bool = True) -> dict[str, DataFrame]:
     """The narrow tables behind the indicators, each keyed by ``municipality``.
 
     Population and survey stay tables of their own here: the same grouping that
     brings a municipality's indicators together also brings what they divide by
-    or are scored with.
+    or are scored with.  ``percent`` says whether car shares are percentages or
+    fractions.
     """
     sheet = sheets.data_rows
     tables = {
-        "cars": ev_change_rate(sheet_rows),
+        "cars": ev_change_rate(sheet_rows, percent),
         "charging": ev_per_charge_point(csv_lines).filter(F.col("level") == "municipality").select("line_no", "name", "ev_per_point"),
         "paths": cycle_path_metres(sheet_rows),
         "people": strip_code_prefix_rows(sheet_rows).select("row_no", "name", "population"),

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carbonlens.functions.numbers import round_half_even
-from carbonlens.operators import indicators, lad, trends
+from carbonlens.operators import budget, indicators, lad, trends
 from carbonlens.operators.facts import municipal_totals
 from carbonlens.operators.indicators import first_by_name
 from carbonlens.operators.ranking import with_ranks
 from carbonlens.operators.trends import OutlookParams
-from carbonlens.plans.outlook import MUNICIPALITY_KEYS, score_fits, solve_points
+from carbonlens.operators.wide import each_row, first_row, gather
+from carbonlens.plans.outlook import MUNICIPALITY_KEYS, fit_series, municipal_outlook_full, score_fits, solve_points
 from carbonlens.sources.cube import ALL, CELL_KEYS, current_cube, last_data_year, valid_cells
 
 
@@ -155,3 +156,71 @@ def indicator_rankings(cells: DataFrame, cube: DataFrame, sheet_rows: DataFrame,
     compared = ranked.groupBy("indicator").agg(F.count(F.lit(1)).alias("compared"))
     return ranked.join(F.broadcast(compared), "indicator").select(
         "indicator", *MUNICIPALITY_KEYS, "value", "position", "region_position", "compared")
+
+
+def cost_of_delay(cells: DataFrame, params: OutlookParams) -> DataFrame:
+    """The yearly cut each territory needs to keep its carbon budget, by the year it starts.
+
+    ``region, municipality, start_year, emitted, remaining, needed_percent``;
+    regions have municipality ``Alla``.  Until it starts, a territory follows its
+    trend.  ``remaining`` is negative once that has overspent the budget, and
+    ``needed_percent`` null when no cut is enough.
+
+    A region's own totals are one more series of that region, so one grouping and
+    one fit serve both levels.
+    """
+    cube = current_cube(cells, MUNICIPALITY_KEYS)
+    totals = cube.filter((F.col("sector") == ALL) & (F.col("subsector") == ALL) & (F.col("region") != ALL)).select(
+        *MUNICIPALITY_KEYS, "year", "value")
+    scored = score_fits(fit_series(totals, MUNICIPALITY_KEYS, params.cutoff_year), MUNICIPALITY_KEYS, params,
+                        last_data_year(cells), with_net_zero=False)
+    line = [F.col("slope"), F.col("anchor_year"), F.col("anchor_value")]
+    first, last = F.lit(params.current_year), F.lit(params.end_year)
+    starts = scored.select(*MUNICIPALITY_KEYS, *line, "carbon_budget",
+                           F.explode(trends.fitted_years(line[0], first, last)).alias("start_year"))
+    emitted = F.aggregate(trends.year_range(first, F.col("start_year") - 1), F.lit(0.0),
+                          lambda total, year: total + trends.line_at(*line, year))
+    staged = starts.select(*MUNICIPALITY_KEYS, "start_year", trends.line_at(*line, F.col("start_year")).alias("level"),
+                           emitted.alias("emitted"), (F.col("carbon_budget") - emitted).alias("remaining"))
+    cut = budget.needed_cut(F.col("level"), F.col("remaining"), last - F.col("start_year") + 1)
+    return staged.select(*MUNICIPALITY_KEYS, "start_year", "emitted", "remaining", (100 * cut).alias("needed_percent"))
+
+
+#: What the climate-plan sheet says where a municipality has no plan.
+NO_PLAN = "Saknas"
+
+
+def policy_comparison(cells: DataFrame, sheet_rows: DataFrame, csv_lines: DataFrame, params: OutlookParams) -> DataFrame:
+    """How emissions develop in municipalities grouped by who governs them and what they do.
+
+    ``grouping, group, municipalities, emissions, median_change_percent,
+    meets_paris_percent`` for four groupings: each governing party, the chairing
+    party, the procurement score, and whether there is a climate plan.  A
+    municipality governed by several parties counts in the group of each; one
+    without an entry is in the group ``none``.  Emissions are those of the last
+    data year.
+    """
+    last_year = last_data_year(cells)
+    outlook = municipal_outlook_full(current_cube(cells, MUNICIPALITY_KEYS), params, last_year).select(
+        *MUNICIPALITY_KEYS, "change_percent", "meets_paris", F.col("history")[last_year].alias("emissions"))
+    sides = {name: side for name, side in indicators.indicator_sides(sheet_rows, csv_lines).items()
+             if name in ("ruling", "procurement", "survey", "plans")}
+    rows = each_row(gather({"outlook": outlook} | sides, "municipality").filter(F.size("outlook") > 0), "outlook")
+
+    ruling, none = first_row("ruling"), F.lit("none")
+    parties = F.array_distinct(F.coalesce(ruling["rule"], F.array().cast("array<string>")))
+    link = lambda plan: F.trim(F.coalesce(plan["link"], F.lit("")))
+    planned = F.exists("plans", lambda plan: ~link(plan).isin("", NO_PLAN))
+
+    def group(grouping: str, value: Column) -> Column:
+        return F.struct(F.lit(grouping).alias("grouping"), value.alias("group"))
+
+    groups = F.concat(
+        F.transform(F.when(F.size(parties) > 0, parties).otherwise(F.array(none)), lambda party: group("governing_party", party)),
+        F.array(group("chair_party", F.coalesce(F.nullif(ruling["kso"], F.lit("")), none)),
+                group("procurement_score", F.coalesce(indicators.procurement_points(first_row("procurement")).cast("string"), none)),
+                group("climate_plan", F.when(planned, "yes").otherwise("no"))))
+    grouped = rows.select("outlook.*", F.explode(groups).alias("of")).groupBy("of.grouping", "of.group")
+    return grouped.agg(F.count("*").alias("municipalities"), F.sum("emissions").alias("emissions"),
+                       F.median("change_percent").alias("median_change_percent"),
+                       (100 * F.avg(F.col("meets_paris").cast("double"))).alias("meets_paris_percent"))

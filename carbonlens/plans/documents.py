@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carbonlens.functions.numbers import round_half_even
 from carbonlens.functions.text import region_display_name, strip_suffix
@@ -87,13 +88,17 @@ def _years_of(cube: DataFrame) -> Column:
 
 def municipality_profiles(cube: DataFrame, sheet_rows: DataFrame, csv_lines: DataFrame,
                           params: OutlookParams, last_year: Column,
-                          decimals: int = MUNICIPALITY_DECIMALS) -> DataFrame:
-    """One profile per municipality that has a consumption row of level municipality."""
+                          decimals: int = MUNICIPALITY_DECIMALS, percent: bool = True) -> DataFrame:
+    """One profile per municipality that has a consumption row of level municipality.
+
+    ``percent`` says whether the change in electric cars is computed from
+    percentages or fractions.
+    """
     years = _years_of(cube)
     sides = {
         "outlook": municipal_outlook_full(cube, params, last_year),
         "emblem": territories.emblem_table(csv_lines, "municipality").withColumnRenamed("name", "municipality"),
-    } | indicators.indicator_sides(sheet_rows, csv_lines)
+    } | indicators.indicator_sides(sheet_rows, csv_lines, percent)
     rows = each_row(gather(sides, "municipality").filter((F.size("outlook") > 0) & (F.size("consumption") > 0)), "outlook")
     first = {side: first_row(side) for side in ("cars", "charging", "paths", "consumption", "procurement", "ruling", "plans")}
     fallback = territories.emblem_table(csv_lines, "municipality").select(F.col("name").alias("_short"), F.col("url").alias("_short_url"))
@@ -213,3 +218,22 @@ def sector_documents(cube: DataFrame, level: str, decimals: int = DEFAULT_DECIMA
 
 
 SECTOR_LEVELS = (LEVEL_MUNICIPALITY, LEVEL_REGION, LEVEL_NATIONAL)
+
+
+def published_values(documents: DataFrame, name: str) -> DataFrame:
+    """``(name, path, value)`` of every double in nested documents, nulls included.
+
+    ``path`` joins the field and its map keys by ``/``, as in ``trend/2030``.
+    """
+    def entries(path: Column, value: Column, kind: T.DataType) -> Column | None:
+        if isinstance(kind, T.DoubleType):
+            return F.array(F.struct(path.alias("path"), value.alias("value")))
+        if not isinstance(kind, T.MapType):
+            return None
+        return F.flatten(F.transform(F.map_entries(value), lambda e: entries(
+            F.concat_ws("/", path, e["key"]), e["value"], kind.valueType)))
+
+    found = (entries(F.lit(f.name), F.col(f.name), f.dataType) for f in documents.schema)
+    nothing = F.array().cast("array<struct<path:string,value:double>>")
+    every = F.concat(*(F.coalesce(c, nothing) for c in found if c is not None))
+    return documents.select(F.col(name).alias("name"), F.explode(every).alias("at")).select("name", "at.path", "at.value")

@@ -13,6 +13,8 @@ reduction for the carbon budget.
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -349,6 +351,16 @@ def indicator_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           _csv(spark, tables_dir), PARAMS.base_year)
 
 
+def cost_of_delay(spark: SparkSession, tables_dir: str, params: OutlookParams = PARAMS) -> DataFrame:
+    """The yearly cut each territory needs to keep its carbon budget, by the year it starts."""
+    return comparisons.cost_of_delay(_cells(spark, tables_dir), params)
+
+
+def policy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emissions of municipalities grouped by governing and chairing party, procurement score and climate plan."""
+    return comparisons.policy_comparison(_cells(spark, tables_dir), _sheets(spark, tables_dir), _csv(spark, tables_dir), PARAMS)
+
+
 # --- checks before publication -----------------------------------------------------
 
 
@@ -566,20 +578,57 @@ def _published_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/carbonlens/published"
 
 
-def _profile(spark: SparkSession, tables_dir: str, level: str, cube: DataFrame,
-             last_year) -> tuple[DataFrame, list[str], str, int]:
+@dataclass(frozen=True)
+class PublishRun:
+    """What one run publishes and how.
+
+    ``decimals`` holds for all its documents; unset, each kind has its own.
+    ``percent`` says whether car shares are percentages or fractions.  ``output``
+    names the profile dataset of a run with a single level.
+    """
+
+    name: str
+    levels: tuple[str, ...] = LEVELS
+    decimals: int | None = None
+    percent: bool = True
+    output: str | None = None
+    params: OutlookParams = PARAMS
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.levels) - set(LEVELS):
+            raise ValueError(f"unknown levels {sorted(unknown)}")
+        if self.output is not None and len(self.levels) != 1:
+            raise ValueError(f"run {self.name!r}: an output name needs a single level")
+
+
+# The runs that publish_runs makes unless told otherwise.
+PUBLISH_RUNS = [
+    PublishRun("standard"),
+    PublishRun("fractions", ("municipality", "national"), decimals=5, percent=False),
+    PublishRun("regions", ("region",), decimals=0, output="own-regions"),
+]
+# Each level's profile and sector datasets in a run.
+RUN_DATASETS = {
+    "municipality": ("municipality-data", "municipality-sector-emissions"),
+    "region": ("regional-data", "region-sector-emissions"),
+    "national": ("national-data", "national-sector-emissions"),
+}
+
+
+def _profile(spark: SparkSession, tables_dir: str, level: str, cube: DataFrame, last_year,
+             run: PublishRun = PublishRun("standard")) -> tuple[DataFrame, list[str], str, int]:
+    """Documents of a level with the column that names them, their schema and decimals."""
+    usual = documents.MUNICIPALITY_DECIMALS if level == "municipality" else documents.DEFAULT_DECIMALS
+    decimals = usual if run.decimals is None else run.decimals
+    rows = _sheets(spark, tables_dir)
     if level == "municipality":
-        df = documents.municipality_profiles(cube, _sheets(spark, tables_dir), _csv(spark, tables_dir),
-                                             PARAMS, last_year)
-        return df, ["name"], documents.MUNICIPALITY_PROFILE_SCHEMA, documents.MUNICIPALITY_DECIMALS
+        df = documents.municipality_profiles(cube, rows, _csv(spark, tables_dir), run.params, last_year, decimals, run.percent)
+        return df, ["name"], documents.MUNICIPALITY_PROFILE_SCHEMA, decimals
     if level == "region":
-        df = documents.region_profiles(cube, _sheets(spark, tables_dir), _csv(spark, tables_dir),
-                                       PARAMS, last_year)
-        return df, ["region"], documents.REGION_PROFILE_SCHEMA, documents.DEFAULT_DECIMALS
-    if level == "national":
-        df = documents.national_profile(_sheets(spark, tables_dir), *_responses(spark, tables_dir))
-        return df, ["country"], documents.NATIONAL_PROFILE_SCHEMA, documents.DEFAULT_DECIMALS
-    raise ValueError(f"unknown level {level!r}")
+        df = documents.region_profiles(cube, rows, _csv(spark, tables_dir), run.params, last_year, decimals)
+        return df, ["region"], documents.REGION_PROFILE_SCHEMA, decimals
+    df = documents.national_profile(rows, *_responses(spark, tables_dir), decimals)
+    return df, ["country"], documents.NATIONAL_PROFILE_SCHEMA, decimals
 
 
 def _written_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -628,31 +677,55 @@ def publish_sector_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
-def publish_all_levels(spark: SparkSession, tables_dir: str,
-                       levels: tuple[str, ...] = LEVELS) -> DataFrame:
-    """Regenerate profile and sector datasets of the chosen levels from one fact table.
+def _run_datasets(spark: SparkSession, tables_dir: str, cube: DataFrame, run: PublishRun
+                  ) -> dict[tuple[str, str], tuple[DataFrame, list[str], str, int]]:
+    """A run's documents by level and kind."""
+    last_year = cube.select(F.max("year")).scalar()
+    decimals = documents.DEFAULT_DECIMALS if run.decimals is None else run.decimals
+    datasets = {}
+    for level in run.levels:
+        datasets[level, "profile"] = _profile(spark, tables_dir, level, cube, last_year, run)
+        datasets[level, "sectors"] = (documents.sector_documents(cube, level, decimals), ["name"],
+                                      documents.SECTOR_DOCUMENT_SCHEMA, decimals)
+    return datasets
+
+
+def publish_all_levels(spark: SparkSession, tables_dir: str, run: PublishRun = PublishRun("standard")) -> DataFrame:
+    """Regenerate profile and sector datasets of the run's levels from one fact table.
 
     The cube is deduplicated once and written to the shared folder; every
     dataset reads that table.  All datasets are recorded in the manifest
     together, after all have been written.
     """
-    cube = _written_cube(spark, tables_dir)
-    last_year = cube.select(F.max("year")).scalar()
-    datasets: dict[str, tuple[DataFrame, list[str], str]] = {}
-    decimals: dict[str, int] = {}
-    for level in levels:
-        df, sort_by, schema, places = _profile(spark, tables_dir, level, cube, last_year)
-        datasets[f"{level}_profiles"] = (df, sort_by, schema)
-        decimals[f"{level}_profiles"] = places
-        datasets[f"{level}_sectors"] = (documents.sector_documents(cube, level), ["name"],
-                                        documents.SECTOR_DOCUMENT_SCHEMA)
-        decimals[f"{level}_sectors"] = documents.DEFAULT_DECIMALS
-    written = writers.publish(spark, _published_root(spark), datasets)
-    rows = [(w.dataset.rsplit("_", 1)[0], "profile" if w.dataset.endswith("profiles") else "sectors",
-             decimals[w.dataset], w.documents) for w in written]
+    datasets = _run_datasets(spark, tables_dir, _written_cube(spark, tables_dir), run)
+    names = {f"{level}_{'profiles' if kind == 'profile' else kind}": (level, kind) for level, kind in datasets}
+    written = writers.publish(spark, _published_root(spark), {name: datasets[key][:3] for name, key in names.items()})
+    rows = [(*names[w.dataset], datasets[names[w.dataset]][3], w.documents) for w in written]
     return spark.createDataFrame(rows, "level string, kind string, decimals int, documents bigint")
 
 
+def publish_runs(spark: SparkSession, tables_dir: str, runs: list[PublishRun] | None = None) -> DataFrame:
+    """Publish the documents of several runs, each in a folder of its own, from one fact table.
+
+    Returns every number that was published, ``run, output, name, path, value``,
+    read back from the written documents.
+    """
+    cube = _written_cube(spark, tables_dir)
+    root = output_path(spark, "published_runs")
+    values = []
+    for run in runs or PUBLISH_RUNS:
+        datasets = _run_datasets(spark, tables_dir, cube, run)
+        outputs = {}
+        for level, kind in datasets:
+            usual = RUN_DATASETS[level][kind == "sectors"]
+            outputs[run.output or usual if kind == "profile" else usual] = datasets[level, kind]
+        for written in writers.publish(spark, f"{root}/{run.name}", {name: parts[:3] for name, parts in outputs.items()}):
+            _, sort_by, schema, _ = outputs[written.dataset]
+            found = documents.published_values(writers.read_json_lines(spark, written.path, schema), sort_by[0])
+            values.append(found.select(F.lit(run.name).alias("run"), F.lit(written.dataset).alias("output"), "name", "path", "value"))
+    return reduce(DataFrame.unionByName, values)
+
+
 # --- deliveries ------------------------------------------------------------------
 
 
