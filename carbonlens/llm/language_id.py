@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,6 @@ from carbonlens.llm.words import slices
 
 BUCKETS = 1 << 14
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _ASCII = np.arange(128, dtype=np.uint32)
 _ASCII[[i for i in range(128) if not chr(i).isalpha()]] = ord(" ")
 _PLACE = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
@@ -46,7 +44,7 @@ class LanguageModel:
         """The most probable language of each text and its posterior probability."""
         names, scores = [], []
         for text in texts:
-            if not text or not self.languages or not _LETTER.search(text):
+            if not text or not self.languages or not any(map(str.isalpha, text)):
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue

@@ -31,6 +31,8 @@ def test_language_of_unseen_texts(spark):
     assert all(got[i] == ("und", 0.0) for i in (3, 4, 5)) and got[6][0] in sounds
     nothing = learn_languages(known.limit(0))
     assert {r.lang_pred for r in identify_language(frame(spark, rows), nothing).collect()} == {"und"}
+    signs = spark.createDataFrame([(1, "½ ² ③ 12"), (2, "½ å")], "doc_id bigint, text string")
+    assert [r.lang_pred == "und" for r in identify_language(signs, model).orderBy("doc_id").collect()] == [True, False]
 
 
 def test_quality_model_separates_held_out_documents(spark):
