@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -30,6 +30,9 @@ MARKS = frozenset("ad ads advert advertisement advertising adverts banner sponso
                   "menu breadcrumb breadcrumbs footer sidebar masthead cookie cookies consent notice notices alert popup "
                   "modal newsletter subscribe comment comments disqus replies share sharing social related "
                   "pagination pager toolbar widget search contentinfo complementary".split())
+#: Words that may stand beside them in a name that marks page furniture.
+FILLERS = frozenset("area articles bar block box buttons container content form items links list posts section signup "
+                    "slot stories top bottom left right unit wrap wrapper".split())
 HOLDERS = frozenset("html body main article section div table tbody tr td th ul ol dl blockquote header figure "
                     "center details".split())
 BREAKS = HOLDERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr address figcaption caption summary".split())
@@ -38,10 +41,9 @@ VOID = frozenset("br hr img input meta link area base col embed source track wbr
 
 @dataclass
 class Block:
-    """One block of text: its pieces, tags, characters inside links, and the elements that hold it."""
+    """One block of text: its pieces, tags, characters inside links, and the innermost element that holds it."""
 
-    holders: tuple[int, ...]
-    marked: tuple[int, ...] = ()
+    holder: int
     heading: bool = False
     pieces: list[str] = field(default_factory=list)
     tags: int = 0
@@ -52,26 +54,47 @@ class Block:
         return " ".join("".join(self.pieces).split())
 
 
+def names_furniture(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> bool:
+    """Whether class, id or role mark an element as page furniture.
+
+    Outside an article one furniture word in a container's name is enough.
+    Elsewhere the whole name must be made of such words: ``related-posts`` is
+    furniture, ``related-work`` isn't.  Inside an article only containers count,
+    never a paragraph.
+    """
+    if inside and tag not in HOLDERS:
+        return False
+    for name, value in attrs:
+        for mark in value.lower().split() if name in ("class", "id", "role") and value else ():
+            parts = {part for part in re.split(r"[^a-z]+", mark) if part}
+            if parts & MARKS and (tag in HOLDERS and not inside or parts <= MARKS | FILLERS):
+                return True
+    return False
+
+
 class PageReader(HTMLParser):
-    """Cuts a page into blocks as the parser's events arrive; furniture is left out."""
+    """Cuts a page into blocks as the parser's events arrive; furniture is left out.
+
+    Elements are numbered in page order and know their parent, so a tag costs
+    the same at any depth.  Element 0 stands for the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
+        self.parents, self.tags, self.marked = [0], [""], [False]
         self.open: list[tuple[str, int, bool]] = []
-        self.articles: set[int] = set()
-        self.marked: set[int] = set()
-        self.mains: set[int] = set()
-        self.held: Counter[int] = Counter()
-        self.hidden = self.links = self.count = 0
-        self.block = Block(())
+        self.names: Counter[str] = Counter()
+        self.mains: list[int] = []
+        self.outer: list[int] = []
+        self.hidden = self.links = 0
+        self.block = Block(0)
 
     def _break(self, tag: str = "") -> None:
         if self.block.pieces:
             self.blocks.append(self.block)
         heading = len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
-        holders = tuple(i for _, i, _ in self.open)
-        self.block = Block(holders, tuple(i for i in holders if i in self.marked), heading)
+        self.block = Block(self.open[-1][1] if self.open else 0, heading)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.block.tags += 1
@@ -79,22 +102,22 @@ class PageReader(HTMLParser):
             self.block.pieces.append(" ")
         if tag == "a":
             self.links += 1
-        marks = {w for name, value in attrs if name in ("class", "id", "role") and value
-                 for w in re.split(r"[^a-z]+", value.lower())} if attrs else set()
-        inside = any(i in self.articles for _, i, _ in self.open)
+        inside = self.names["article"] + self.names["main"] > 0
         free = tag in VOID or tag in ("html", "body", "main", "article")
         hidden = not free and (tag in FURNITURE or tag == "header" and not inside)
-        marked = not free and not hidden and bool(marks & MARKS)
+        marked = not free and not hidden and names_furniture(tag, attrs, inside)
         if hidden or marked or tag in HOLDERS:
-            self.count += 1
-            if marked:
-                self.marked.add(self.count)
-            self.open.append((tag, self.count, hidden))
+            place = len(self.parents)
+            self.parents.append(self.open[-1][1] if self.open else 0)
+            self.tags.append(tag)
+            self.marked.append(marked)
+            self.open.append((tag, place, hidden))
+            self.names[tag] += 1
             self.hidden += hidden
-            if tag in ("article", "main"):
-                self.articles.add(self.count)
-                if not self.hidden and (tag == "main" or not inside):
-                    (self.mains if tag == "main" else self.held).update(i for _, i, _ in self.open if i in self.marked)
+            if tag == "main" and not self.hidden:
+                self.mains.append(place)
+            elif tag == "article" and not self.hidden and not inside:
+                self.outer.append(place)
         if hidden or marked or tag in BREAKS:
             self._break(tag)
 
@@ -102,11 +125,13 @@ class PageReader(HTMLParser):
         self.block.tags += 1
         if tag == "a":
             self.links = max(0, self.links - 1)
-        place = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k][0] == tag), None)
-        if place is not None:
-            self.hidden -= sum(h for _, _, h in self.open[place:])
-            del self.open[place:]
-        if place is not None or tag in BREAKS:
+        closes = self.names[tag] > 0
+        last = "" if closes else tag
+        while last != tag:
+            last, _, hidden = self.open.pop()
+            self.names[last] -= 1
+            self.hidden -= hidden
+        if closes or tag in BREAKS:
             self._break()
 
     def handle_data(self, data: str) -> None:
@@ -114,6 +139,22 @@ class PageReader(HTMLParser):
             self.block.pieces.append(data)
             self.block.linked += len(data) * (self.links > 0)
 
+    def within(self, places: Iterable[int], amounts: Iterable[float]) -> list[float]:
+        """For every element, the sum of the amounts placed in it or in elements that it holds."""
+        sums = [0.0] * len(self.parents)
+        for place, amount in zip(places, amounts):
+            sums[place] += amount
+        for place in range(len(sums) - 1, 0, -1):
+            sums[self.parents[place]] += sums[place]
+        return sums
+
+    def held_by(self, flags: list[bool]) -> list[bool]:
+        """For every element, whether it or an element that holds it is flagged."""
+        found = list(flags)
+        for place in range(1, len(found)):
+            found[place] = found[place] or found[self.parents[place]]
+        return found
+
 
 def content(ratios: np.ndarray, radius: int = 2) -> np.ndarray:
     """Which blocks are content: smoothed text-to-tag ratio above half its mean by characters."""
@@ -130,18 +171,21 @@ def without_furniture(blocks: list[tuple[Block, str]], reader: PageReader) -> li
     That is a main element or a single article (several are a list of teasers),
     or, on a page without such an article, most of the content.
     """
-    if not reader.marked:
+    if not any(reader.marked) or not blocks:
         return blocks
-    held = reader.mains | {mark for mark, count in reader.held.items() if count == 1}
-    if not any(held.issuperset(b.marked) and not reader.articles.isdisjoint(b.holders) for b, _ in blocks):
+    mains = reader.within(reader.mains, [1] * len(reader.mains))
+    outer = reader.within(reader.outer, [1] * len(reader.outer))
+    holds = [m > 0 or n == 1 for m, n in zip(mains, outer)]
+    dropped = reader.held_by([mark and not held for mark, held in zip(reader.marked, holds)])
+    article = reader.held_by([tag in ("article", "main") for tag in reader.tags])
+    if not any(article[b.holder] and not dropped[b.holder] for b, _ in blocks):
         sizes = np.array([len(text) - min(b.linked, len(text)) for b, text in blocks], dtype=float)
-        chosen = content(sizes / np.array([max(1, b.tags) for b, _ in blocks])) if blocks else sizes > 0
-        votes: Counter[int] = Counter()
-        for (block, _), size, hit in zip(blocks, sizes.tolist(), chosen):
-            for mark in block.marked if hit else ():
-                votes[mark] += size
-        held |= {mark for mark, size in votes.items() if size > 0.5 * sizes[chosen].sum()}
-    return [(b, text) for b, text in blocks if held.issuperset(b.marked)]
+        chosen = content(sizes / np.array([max(1, b.tags) for b, _ in blocks]))
+        votes = reader.within((b.holder for b, _ in blocks), (sizes * chosen).tolist())
+        most = 0.5 * sizes[chosen].sum()
+        dropped = reader.held_by([mark and not held and vote <= most
+                                  for mark, held, vote in zip(reader.marked, holds, votes)])
+    return [(b, text) for b, text in blocks if not dropped[b.holder]]
 
 
 def main_text(html: str | None) -> str:
@@ -155,20 +199,20 @@ def main_text(html: str | None) -> str:
         return ""
     sizes = np.array([len(text) for _, text in blocks], dtype=float)
     chosen = content(sizes / np.array([max(1, b.tags) for b, _ in blocks]))
-    votes: Counter[int] = Counter()
-    for (block, text), hit in zip(blocks, chosen):
-        for holder in block.holders if hit else ():
-            votes[holder] += len(text)
+    votes = reader.within((b.holder for b, _ in blocks), (sizes * chosen).tolist())
     enough = 0.5 * sizes[chosen].sum()
-    articles = [h for h in votes if h in reader.articles and votes[h] > enough]
-    if articles:
-        return "\n".join(text for b, text in blocks if max(articles) in b.holders)
-    holder = max((h for h in votes if votes[h] >= 1.6 * enough), default=0)
+    innermost = lambda fits: max((k for k in range(1, len(votes)) if fits(k)), default=0)
+    inside = lambda place: reader.held_by([k == place for k in range(len(votes))])
+    article = innermost(lambda k: reader.tags[k] in ("article", "main") and votes[k] > enough)
+    if article:
+        kept = inside(article)
+        return "\n".join(text for b, text in blocks if kept[b.holder])
+    kept = inside(innermost(lambda k: votes[k] > 0 and votes[k] >= 1.6 * enough))
     first, last = np.flatnonzero(chosen)[[0, -1]]
     while first > 0 and blocks[first - 1][0].heading:
         first -= 1
     return "\n".join(text for i, (b, text) in enumerate(blocks)
-                     if (holder in b.holders or not holder or first <= i <= last)
+                     if (kept[b.holder] or first <= i <= last)
                      and (b.linked < 0.9 * len(text) or first <= i <= last and chosen[i]))
 
 

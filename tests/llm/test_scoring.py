@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -97,6 +98,24 @@ def test_marks_on_wrappers_do_not_hide_the_article():
     assert main_text(advert) == "Flood\nShort."
 
 
+def test_paragraphs_of_the_article_stay_whatever_their_class():
+    story = "<p>" + "The river rose over its banks in the night. " * 4 + "</p>"
+    page = f"""<body><article><h1>Flood</h1>{story}<p class="notice-board">Seen on the board.</p>
+        <p class="related-work">Others wrote of it.</p><section class="related-work"><p>More of it.</p></section>
+        <div class="related-posts"><p>Read this next</p></div><div class="ad">Buy boats</div>{story}</article></body>"""
+    for text in (main_text(page), main_text(page.replace("article>", "main>"))):
+        lines = text.split("\n")
+        assert lines[2:5] == ["Seen on the board.", "Others wrote of it.", "More of it."] and len(lines) == 6
+
+
+def test_deeply_nested_pages_take_linear_time():
+    deep = 50_000
+    began = time.process_time()
+    text = main_text("<div class='x'>a word or two" * deep + "</span></div>" * deep)
+    assert text.count("a word or two") == deep
+    assert time.process_time() - began < 5
+
+
 def test_mix_takes_each_source_to_its_target(spark):
     rng = random.Random(4)
     rows = [(i, invented(rng, rng.randrange(1, 50)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(600)]
