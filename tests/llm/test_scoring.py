@@ -7,6 +7,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from carbonlens.llm.html_text import extract_main_text, main_text
@@ -15,7 +16,7 @@ from carbonlens.llm.licenses import scan_licences
 from carbonlens.llm.mixture import mix_sources
 from carbonlens.llm.pseudo_likelihood import score_documents
 from carbonlens.llm.quality_model import score_quality
-from carbonlens.llm.quality_rules import apply_quality_rules, most_likely_rate
+from carbonlens.llm.quality_rules import GRID, apply_quality_rules, last_safe_step, most_likely_rate, propose_path
 from tests.llm.test_duplicates import WORD, frame, invented
 
 
@@ -69,6 +70,21 @@ def test_measures_equal_brute_force_and_rules_respect_their_risk(spark):
     assert most_likely_rate(0, 100, 0.05) == pytest.approx(1 - 0.05 ** 0.01, rel=1e-6)
 
 
+def test_all_rules_together_stay_within_the_risk():
+    rng = np.random.default_rng(3)
+    draw = lambda n, mean: np.minimum(rng.geometric(1 / mean, (n, 4)) - 1, GRID - 1)
+    by_cell = lambda cells: np.stack([np.bincount(column, minlength=GRID) for column in cells.T])
+    first = lambda path, cells: np.min([path[rule, cells[:, rule]] for rule in range(4)], axis=0)
+    everyone, broken, active = draw(100_000, 6), 0, set()
+    for _ in range(200):
+        path = propose_path(by_cell(draw(500, 6)), by_cell(draw(500, 25)))
+        held_out = [np.bincount(first(path, draw(500, mean)), minlength=4 * GRID + 1) for mean in (6, 25)]
+        step = last_safe_step(*held_out, risk=0.03, error=0.05)
+        broken += (first(path, everyone) <= step).mean() > 0.03
+        active.add(int((path <= step).any(axis=1).sum()))
+    assert broken <= 16 and max(active) == 4
+
+
 def test_page_text(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><header><h1>Site</h1></header>
       <nav><a href=x>Menu</a></nav><div class="cookie-notice">We use cookies</div>
