@@ -1,31 +1,25 @@
-"""Upserting delivery batches into the fact table.
-
-A batch is the set of delivered cells loaded on one UTC calendar day.  The
-store keeps every distinct delivery (cell, delivery time, value); the fact
-table is their fold: the latest ``loaded_at`` wins, and distinct times count.
-
-Both are set operations, so merging is idempotent by row: batches may arrive in
-any order, again, or in parts.  Each merge appends one part with the deliveries
-not stored yet and then records it in the log as a single file, so a crash in
-between leaves a part that nothing reads.  :meth:`FactStore.compact` writes the
-live parts as one, whose record names the parts it replaces.  Everything lives
-in the shared folder and nothing is deleted.  One writer at a time is assumed.
+"""Merging delivery batches into the stored deliveries.
+
+A batch is the set of delivered cells loaded on one UTC calendar day.  A merge
+reads the stored deliveries and the batches, keeps one row per cell and delivery
+time, and writes the result as a new Parquet table beside the list of batches
+applied so far.  The fact table is what the batch ingest makes of the stored
+deliveries: the latest ``loaded_at`` wins, and distinct times count.
+
+That is a set union, so batches may arrive in any order, again, or in parts.  A
+merge never touches the state it started from: one that fails halfway is run
+again from there.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonlens.session import path_exists, run_id
 from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, current_cube, distinct_deliveries
 
-DELIVERY_SCHEMA = ("sector string, subsector string, region string, municipality string, year int, "
-                   "loaded_at timestamp, value double, batch_id string")
-LOG_SCHEMA = "path string, replaces array<string>, written_at timestamp"
-
 
 def batch_of(cells: DataFrame) -> DataFrame:
     """Delivered cells tagged with their batch: the UTC date of ``loaded_at``."""
@@ -33,90 +27,52 @@ def batch_of(cells: DataFrame) -> DataFrame:
         F.to_utc_timestamp(F.col("loaded_at"), F.current_timezone()), "yyyy-MM-dd"))
 
 
-def _in_days(batch_ids: list[str]):
+def _in_days(batch_ids: list[str]) -> Column:
     """Whether ``loaded_at`` lies between the first and the last day; reaches the Parquet scan."""
     last = date.fromisoformat(max(batch_ids)) + timedelta(days=1)
     return ((F.col("loaded_at") >= F.expr(f"timestamp'{min(batch_ids)} 00:00:00Z'"))
             & (F.col("loaded_at") < F.expr(f"timestamp'{last} 00:00:00Z'")))
 
 
-class FactStore:
-    """A fact table stored as parts of distinct deliveries, with a log, under one root folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/log"
-
-    def _record(self, path: str, replaces: list[str]) -> None:
-        record = self.spark.createDataFrame([(path, replaces)], "path string, replaces array<string>")
-        record.withColumn("written_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.log_path)
-
-    def live_parts(self) -> list[str]:
-        """Recorded parts that no later part replaces; the log has one row per merge or compaction."""
-        if not path_exists(self.spark, self.log_path):
-            return []
-        entries = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
-        replaced = {path for e in entries for path in e["replaces"]}
-        return sorted({e["path"] for e in entries} - replaced)
-
-    def deliveries(self) -> DataFrame:
-        """Every stored delivery; one that was merged twice at once may appear twice."""
-        parts = self.live_parts()
-        if not parts:
-            return self.spark.createDataFrame([], DELIVERY_SCHEMA)
-        return self.spark.read.schema(DELIVERY_SCHEMA).parquet(*parts)
-
-    def table(self) -> DataFrame:
-        """The fact table: one row per cell."""
-        return current_cube(self.deliveries()).select(*FACT_COLUMNS)
-
-    def _write(self, deliveries: DataFrame) -> str:
-        path = f"{self.root}/parts/{run_id()}"
-        batch_of(deliveries).write.mode("errorifexists").parquet(path)
-        return path
-
-    def merge(self, batches: DataFrame, batch_ids: list[str]) -> list[str]:
-        """Merge the named batches of ``batches`` (cells with ``batch_id``).
-
-        Returns the batches that brought deliveries not stored yet, so repeating
-        a call changes nothing and returns an empty list.
-        """
-        if not batch_ids:
-            return []
-        chosen = batches.filter(_in_days(batch_ids) & F.col("batch_id").isin(batch_ids))
-        stored = self.deliveries().filter(_in_days(batch_ids) & F.col("batch_id").isin(batch_ids)).select(*CELL_KEYS, "loaded_at").distinct()
-        path = self._write(distinct_deliveries(chosen).join(stored, [*CELL_KEYS, "loaded_at"], "left_anti"))
-        new = self.spark.read.schema(DELIVERY_SCHEMA).parquet(path).select("batch_id").distinct().collect()
-        if new:
-            self._record(path, [])
-        return sorted(r["batch_id"] for r in new)
-
-    def compact(self) -> str:
-        """Write the live parts as one; later reads use it in their place."""
-        parts = self.live_parts()
-        path = self._write(distinct_deliveries(self.deliveries()))
-        self._record(path, parts)
-        return path
-
-
-def merge_all_batches(spark: SparkSession, cells: DataFrame, root: str) -> DataFrame:
+def merge_batches(cells: DataFrame, batch_ids: list[str], target: str, stored: str | None = None) -> None:
+    """Merge the named batches of ``cells`` with the state in folder ``stored`` into the new folder ``target``.
+
+    Without ``stored`` the table starts empty.  Two different values of a cell
+    with the same ``loaded_at`` count as one delivery of the greater value,
+    whether they come in one merge or in several.  A named batch without rows
+    is listed as applied too.
+    """
+    spark = cells.sparkSession
+    keys = [*CELL_KEYS, "loaded_at", "value"]
+    rows = (batch_of(cells.filter(_in_days(batch_ids))) if batch_ids else batch_of(cells.limit(0)))
+    rows = rows.filter(F.col("batch_id").isin(batch_ids)).select(*keys)
+    applied = (spark.createDataFrame([(b,) for b in batch_ids], "batch_id string")
+               .withColumn("applied_at", F.current_timestamp()))
+    if stored:
+        rows = rows.unionByName(spark.read.parquet(f"{stored}/deliveries").select(*keys))
+        applied = applied.unionByName(applied_batches(spark, stored))
+    distinct_deliveries(rows).write.parquet(f"{target}/deliveries")
+    applied.coalesce(1).write.parquet(f"{target}/batches")
+
+
+def applied_batches(spark: SparkSession, stored: str) -> DataFrame:
+    """``(batch_id, applied_at)``, one row for each time that a batch was applied."""
+    return spark.read.parquet(f"{stored}/batches")
+
+
+def merged_table(spark: SparkSession, stored: str) -> DataFrame:
+    """The fact table: one row per cell."""
+    return current_cube(spark.read.parquet(f"{stored}/deliveries")).select(*FACT_COLUMNS)
+
+
+def merge_all_batches(cells: DataFrame, root: str) -> DataFrame:
     """Apply every delivery batch out of order and with repeats; return the final table.
 
-    The batch list (one entry per delivery day) is small.  Batches are merged
-    in three calls: every other batch, newest first; then all of them, so
-    half are repeats; then the oldest one once more.  The table is then
-    compacted.  The result equals the deduplicated current cube.
+    The batch list (one entry per delivery day) is small.  Every other batch is
+    merged first, newest first; then all of them, so half are repeats.  The
+    result equals the deduplicated current cube.
     """
-    batches = batch_of(cells)
-    ids = [r["batch_id"] for r in batches.select("batch_id").distinct().collect()]
-    ids.sort(reverse=True)
-    store = FactStore(spark, root)
-    store.merge(batches, ids[::2])
-    store.merge(batches, ids)
-    store.merge(batches, ids[-1:])
-    store.compact()
-    return store.table()
+    ids = sorted((r["batch_id"] for r in batch_of(cells).select("batch_id").distinct().collect()), reverse=True)
+    merge_batches(cells, ids[::2], f"{root}/first")
+    merge_batches(cells, ids, f"{root}/second", stored=f"{root}/first")
+    return merged_table(cells.sparkSession, f"{root}/second")

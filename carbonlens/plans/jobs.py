@@ -730,8 +730,7 @@ def publish_runs(spark: SparkSession, tables_dir: str, runs: list[PublishRun] |
 
 
 def merge_emission_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge_all_batches(spark, _cells(spark, tables_dir),
-                             output_path(spark, "facts", "merged"))
+    return merge_all_batches(_cells(spark, tables_dir), output_path(spark, "facts", "merged"))
 
 
 def stream_emission_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,14 +130,14 @@ def lad_trend(cells: DataFrame, cutoff_year: int = 2015) -> DataFrame:
 
 
 def lad_trend_full_history(cells: DataFrame) -> DataFrame:
-    """LAD over every year of each municipality's totals, by pivoting descent."""
+    """LAD over every year of each municipality's totals: the midpoint of the optimal slopes, for series of any length."""
     totals = municipal_totals(current_cube(cells, MUNICIPALITY_KEYS))
     grouped = totals.groupBy(*MUNICIPALITY_KEYS).agg(
         lad.points_since(F.col("year"), F.col("value")).alias("_points"))
     solved = grouped.filter(F.size("_points") >= 2).select(
-        *MUNICIPALITY_KEYS, F.size("_points").cast("int").alias("n_points"),
+        *MUNICIPALITY_KEYS, F.size("_points").cast("int").alias("n_points"), "_points",
         lad.lad_descent(F.col("_points")).alias("_fit"))
-    return solved.select(*MUNICIPALITY_KEYS, F.col("_fit.slope").alias("slope"),
+    return solved.select(*MUNICIPALITY_KEYS, lad.optimal_slopes(F.col("_points"), F.col("_fit"))["slope"].alias("slope"),
                          F.col("_fit.loss").alias("loss"), "n_points")
 
 

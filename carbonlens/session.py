@@ -74,14 +74,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "carbonlens", *parts, run_id()])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, asked of the Hadoop file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, asked of the Hadoop file system that serves it."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

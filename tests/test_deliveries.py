@@ -7,9 +7,9 @@ import os
 import random
 import tempfile
 
-from carbonlens.plans.deliveries import FactStore, batch_of, merge_all_batches
+from carbonlens.plans.deliveries import applied_batches, batch_of, merge_all_batches, merge_batches, merged_table
 from carbonlens.sources.cube import FACT_COLUMNS, current_cube
-from carbonlens.streaming.deliveries import compact_updates, fact_table, run_delivery_stream
+from carbonlens.streaming.deliveries import fact_table, run_delivery_stream
 from carbonlens.testing import diff_rows
 from tests.conftest import cells_frame
 
@@ -43,24 +43,21 @@ def expected(spark):
 
 def test_merge_in_any_order_with_repeats(spark):
     cells = deliveries(spark)
-    batches = batch_of(cells)
-    ids = sorted(r.batch_id for r in batches.select("batch_id").distinct().collect())
+    ids = sorted(r.batch_id for r in batch_of(cells).select("batch_id").distinct().collect())
     rng = random.Random(7)
-    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-test-"))
-    for _ in range(3):
-        chosen = rng.sample(ids, k=max(1, len(ids) // 2))
-        for batch in chosen:
-            store.merge(batches, [batch])
-    store.compact()
-    store.merge(batches, ids)
-    assert store.merge(batches, ids) == []
-    got = [tuple(r) for r in store.table().collect()]
-    assert not diff_rows(got, expected(spark))
+    root, state, listed = tempfile.mkdtemp(prefix="merge-test-"), None, []
+    rounds = [rng.sample(ids, k=max(1, len(ids) // 2)) for _ in range(3)] + [[], ids, ids[:1]]
+    for number, chosen in enumerate(rounds):
+        merge_batches(cells, chosen, f"{root}/{number}", stored=state)
+        state = f"{root}/{number}"
+        listed += chosen
+    assert not diff_rows([tuple(r) for r in merged_table(spark, state).collect()], expected(spark))
+    assert sorted(r.batch_id for r in applied_batches(spark, state).collect()) == sorted(listed)
 
 
 def test_merge_job_equals_ingest(spark):
     root = tempfile.mkdtemp(prefix="merge-job-")
-    got = [tuple(r) for r in merge_all_batches(spark, deliveries(spark), root).collect()]
+    got = [tuple(r) for r in merge_all_batches(deliveries(spark), root).collect()]
     assert not diff_rows(got, expected(spark))
 
 
@@ -86,37 +83,13 @@ def test_stream_restart_without_loss_or_double_count(spark):
 
 def test_rows_that_arrive_later_on_a_merged_day_are_kept(spark):
     t = dt.datetime
-    early = [("Alla", "Alla", "R", "A", 2020, 10.0, t(2024, 3, 1, 8))]
+    early = [("Alla", "Alla", "R", "A", 2020, 10.0, t(2024, 3, 1, 8)),
+             ("Alla", "Alla", "R", "C", 2020, 1.0, t(2024, 3, 1, 8))]
     late = [("Alla", "Alla", "R", "A", 2020, 11.0, t(2024, 3, 1, 16)),
-            ("Alla", "Alla", "R", "B", 2020, 7.0, t(2024, 3, 1, 16))]
-    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-test-"))
-    assert store.merge(batch_of(cells_frame(spark, early)), ["2024-03-01"]) == ["2024-03-01"]
-    every = cells_frame(spark, early + late)
-    assert store.merge(batch_of(every), ["2024-03-01"]) == ["2024-03-01"]
-    assert sorted((r.municipality, r.value, r.deliveries) for r in store.table().collect()) == [
-        ("A", 11.0, 2), ("B", 7.0, 1)]
-
-
-def test_part_without_a_log_record_is_ignored_and_merged_again(spark, monkeypatch):
-    cells = deliveries(spark)
-    ids = [r.batch_id for r in batch_of(cells).select("batch_id").distinct().collect()]
-    store = FactStore(spark, tempfile.mkdtemp(prefix="merge-test-"))
-    with monkeypatch.context() as patch:
-        patch.setattr(store, "_record", lambda *_: None)
-        store.merge(batch_of(cells), ids)
-    assert store.table().count() == 0
-    store.merge(batch_of(cells), ids)
-    assert not diff_rows([tuple(r) for r in store.table().collect()], expected(spark))
-
-
-def test_folded_updates_give_the_same_table(spark):
-    source, table = tempfile.mkdtemp(prefix="stream-source-"), tempfile.mkdtemp(prefix="stream-table-")
-    rows, schema = deliveries(spark).collect(), deliveries(spark).schema
-    for part in (rows[:4], rows[4:8], rows[8:]):
-        spark.createDataFrame(part, schema).repartition(2).write.mode("append").parquet(source)
-        run_delivery_stream(spark, source, table)
-        compact_updates(spark, table)
-    compact_updates(spark, table)
-    paths = fact_table(spark, table).inputFiles()
-    assert not diff_rows([tuple(r) for r in fact_table(spark, table).select(*FACT_COLUMNS).collect()], expected(spark))
-    assert any("/folded/" in p for p in paths)
+            ("Alla", "Alla", "R", "B", 2020, 7.0, t(2024, 3, 1, 16)),
+            ("Alla", "Alla", "R", "C", 2020, 2.0, t(2024, 3, 1, 8))]
+    root = tempfile.mkdtemp(prefix="merge-test-")
+    merge_batches(cells_frame(spark, early), ["2024-03-01"], f"{root}/a")
+    merge_batches(cells_frame(spark, late), ["2024-03-01"], f"{root}/b", stored=f"{root}/a")
+    assert sorted((r.municipality, r.value, r.deliveries) for r in merged_table(spark, f"{root}/b").collect()) == [
+        ("A", 11.0, 2), ("B", 7.0, 1), ("C", 2.0, 1)]

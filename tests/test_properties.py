@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -41,7 +42,8 @@ def solve(spark, batch):
     df = spark.createDataFrame(rows, "k int, year int, value double")
     grouped = df.groupBy("k").agg(lad.points_since(F.col("year"), F.col("value")).alias("_points"))
     exact = outlook.solve_points(grouped, ["k"], "_points")
-    descent = grouped.select("k", lad.lad_descent(F.col("_points")).alias("d"))
+    descent = (grouped.select("k", "_points", lad.lad_descent(F.col("_points")).alias("d"))
+               .select("k", "d", lad.optimal_slopes(F.col("_points"), F.col("d")).alias("range")))
     joined = exact.join(descent, "k")
     return {r["k"]: r for r in joined.collect()}
 
@@ -60,6 +62,28 @@ def test_solvers_match_brute_force(spark, batch):
         # The descent reaches the optimum within the stated accuracy.
         assert row["d"]["loss"] <= best * (1 + 1e-6) + 1e-6
         assert abs(loss_of(pts, row["d"]["slope"]) - row["d"]["loss"]) <= 1e-6 * scale
+        assert loss_of(pts, row["range"]["slope"]) <= best + 1e-6 * scale
+
+
+def test_long_series_get_the_midpoint_of_the_pair_search(spark):
+    rng = random.Random(5)
+    batch = [[(x, float(rng.randrange(top + 1))) for x in sorted(rng.sample(range(years), rng.randrange(2, 8)))]
+             for top in (3, 1000) for years in (7, 9, 35) for _ in range(100)]
+    solved = solve(spark, batch)
+    assert sum(r["range"]["low"] < r["range"]["high"] for r in solved.values()) > 5
+    for row in solved.values():
+        assert abs(row["range"]["slope"] - row["slope"]) <= 1e-9 * max(1.0, abs(row["slope"]))
+
+
+def test_daily_series_of_5000_points(spark):
+    rng = random.Random(6)
+    rows = [(0, [(x, 100 - 0.25 * x + (0.0 if x % 3 else rng.gauss(0, 9))) for x in range(5000)]),
+            (1, [(x, float(rng.randrange(5))) for x in range(5000)])]
+    daily = spark.createDataFrame(rows, "k int, p array<struct<year:int,value:double>>").repartition(2)
+    fits = daily.select("k", "p", lad.lad_descent(F.col("p")).alias("d"))
+    got = {r.k: r for r in fits.select("k", "d", lad.optimal_slopes(F.col("p"), F.col("d")).alias("range")).collect()}
+    assert abs(got[0].range.slope + 0.25) < 1e-9
+    assert loss_of(rows[1][1], got[1].range.slope) <= min(loss_of(rows[1][1], x / 1e6) for x in range(-20, 21)) + 1e-6
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
