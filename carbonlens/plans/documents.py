@@ -237,3 +237,29 @@ def published_values(documents: DataFrame, name: str) -> DataFrame:
     nothing = F.array().cast("array<struct<path:string,value:double>>")
     every = F.concat(*(F.coalesce(c, nothing) for c in found if c is not None))
     return documents.select(F.col(name).alias("name"), F.explode(every).alias("at")).select("name", "at.path", "at.value")
+
+
+def document_changes(before: DataFrame, after: DataFrame, name: str) -> DataFrame:
+    """``(name, status, fields)`` of every document that differs between two published states.
+
+    A document of one state only is ``added`` or ``removed``; of others that are
+    ``changed``, ``fields`` lists the top-level fields with another value, in
+    code-point order.  Two nulls are equal; a null map entry differs from none.
+    """
+    def comparable(value: Column, kind: T.DataType) -> Column:
+        if not isinstance(kind, T.MapType):
+            return value
+        return F.array_sort(F.transform(F.map_entries(value), lambda e: F.struct(
+            e["key"].alias("key"), comparable(e["value"], kind.valueType).alias("value"))))
+
+    def state(documents: DataFrame, side: str) -> DataFrame:
+        values = (comparable(F.col(f.name), f.dataType).alias(f.name) for f in documents.schema)
+        return documents.select(F.col(name).alias("name"), F.struct(*values).alias(side))
+
+    differs = (F.when(~F.col("old")[f].eqNullSafe(F.col("new")[f]), F.lit(f)) for f in sorted(before.columns))
+    both = F.col("old").isNotNull() & F.col("new").isNotNull()
+    return (state(before, "old").join(state(after, "new"), "name", "full")
+            .select("name", F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed")
+                    .otherwise("changed").alias("status"),
+                    F.when(both, F.array_compact(F.array(*differs))).otherwise(F.array().cast("array<string>")).alias("fields"))
+            .filter((F.col("status") != "changed") | (F.size("fields") > 0)))

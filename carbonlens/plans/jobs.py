@@ -726,6 +726,34 @@ def publish_runs(spark: SparkSession, tables_dir: str, runs: list[PublishRun] |
     return reduce(DataFrame.unionByName, values)
 
 
+def republish_changed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the state before the last month's deliveries, then the current one, and list what changed.
+
+    One row per document that differs: ``level, kind, name, status, fields``.
+    Both states are read back from the published files, so only differences that
+    a reader of the documents would see count.
+    """
+    ensure_checkpoint_dir(spark)
+    cells = _cells(spark, tables_dir)
+    root = output_path(spark, "republished")
+    states = []
+    for delivered in (cube_source.before_last_month(cells), cells):
+        cube = write_fact_table(spark, delivered, output_path(spark, "facts", "publish"))
+        last_year = cube.select(F.max("year")).scalar()
+        datasets = {f"{level}_profile": _profile(spark, tables_dir, level, cube, last_year)[:3] for level in LEVELS[:2]}
+        datasets |= {f"{level}_sectors": (documents.sector_documents(cube, level), ["name"],
+                                          documents.SECTOR_DOCUMENT_SCHEMA) for level in LEVELS}
+        states.append({w.dataset: writers.read_json_lines(spark, w.path, datasets[w.dataset][2])
+                       for w in writers.publish(spark, root, datasets)})
+    before, after = states
+    changes = []
+    for dataset, (_, sort_by, _) in datasets.items():
+        level, kind = dataset.split("_")
+        changes.append(documents.document_changes(before[dataset], after[dataset], sort_by[0])
+                       .select(F.lit(level).alias("level"), F.lit(kind).alias("kind"), "name", "status", "fields"))
+    return reduce(DataFrame.unionByName, changes)
+
+
 # --- deliveries ------------------------------------------------------------------
 
 

@@ -100,6 +100,13 @@ def cube_years(cells: DataFrame) -> Column:
     return valid_cells(cells).select(F.sort_array(F.collect_set("year"))).scalar()
 
 
+def before_last_month(cells: DataFrame) -> DataFrame:
+    """The cells that were delivered before the calendar month (UTC) of the latest delivery."""
+    utc = F.to_utc_timestamp(F.max("loaded_at"), F.current_timezone())
+    month = cells.select(F.date_format(utc, "yyyy-MM")).first()[0]
+    return cells.filter(F.col("loaded_at") < F.expr(f"timestamp'{month}-01 00:00:00Z'")) if month else cells
+
+
 def emission_revisions(cells: DataFrame) -> DataFrame:
     """Cells restated at least once: first and current delivered values.
 

@@ -9,9 +9,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from carbonlens.plans import documents
+from carbonlens.operators.facts import sector_rows
+from carbonlens.plans import documents, jobs
+from carbonlens.plans.documents import document_changes
 from carbonlens.sources import writers
-from carbonlens.sources.cube import current_cube
+from carbonlens.sources.cube import before_last_month, current_cube, latest_cells
+from carbonlens.sources.tables import read_table
 from tests.conftest import cells_frame
 
 LOADED = dt.datetime(2024, 1, 1)
@@ -62,3 +65,28 @@ def test_json_lines_round_trip_keeps_nulls_and_text(spark):
     assert writers.latest_path(spark, root, "profiles") == written.path
     [again] = writers.publish(spark, root, {"profiles": (df.withColumn("name", F.lit("Öby")), ["name"], schema)})
     assert writers.latest_path(spark, root, "profiles") == again.path != written.path
+
+
+def test_document_changes(spark):
+    schema = "name string, total double, trend map<string,double>, sectors map<string,map<string,double>>"
+    same = ("same", None, {"2020": 1.0, "2021": None}, {"2020": {"a": 1.0, "b": None}})
+    before = [same, ("gone", 1.0, None, None), ("null entry", 1.0, {"2020": None}, {"2020": {"a": None}}),
+              ("number", 1.0, {"2020": 1.0}, None), ("to null", 2.0, {}, {"2020": {"a": 1.0}})]
+    after = [("same", None, {"2021": None, "2020": 1.0}, {"2020": {"b": None, "a": 1.0}}), ("new", 1.0, None, None),
+             ("null entry", 1.0, {}, {"2020": {}}), ("number", 1.5, {"2020": 1.0}, None), ("to null", None, {}, {"2020": {"a": 2.0}})]
+    got = document_changes(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema), "name").collect()
+    assert {r.name: (r.status, r.fields) for r in got} == {
+        "gone": ("removed", []), "new": ("added", []), "null entry": ("changed", ["sectors", "trend"]),
+        "number": ("changed", ["total"]), "to null": ("changed", ["sectors", "total"])}
+    assert len(got) == 5
+
+
+def test_republishing_lists_what_the_last_month_changed(spark, sf001):
+    got = jobs.republish_changed(spark, sf001).collect()
+    assert len({(r.level, r.kind, r.name) for r in got}) == len(got)
+    cells = read_table(spark, sf001, "emission_cells")
+    now, then = ({(r.name, r.year, r.sector): None if r.value is None else round(r.value, 2)
+                  for r in sector_rows(latest_cells(rows), "municipality").collect()}
+                 for rows in (cells, before_last_month(cells)))
+    moved = {key[0] for key in now.keys() | then.keys() if now.get(key, "none") != then.get(key, "none")}
+    assert moved <= {r.name for r in got if (r.level, r.kind) == ("municipality", "sectors")}
