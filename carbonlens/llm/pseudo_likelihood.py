@@ -148,20 +148,20 @@ def train_round(texts: DataFrame, parameters: np.ndarray, group: np.ndarray, tur
     return out
 
 
-def score_documents(documents: DataFrame, rounds: int = 2, every: int = 8, rate: float = 4.0) -> DataFrame:
+def score_documents(documents: DataFrame, every: int = 2, rate: float = 4.0) -> DataFrame:
     """``(doc_id, n_tokens, log_likelihood, score)`` for every row of ``documents (doc_id, text)``.
 
     ``log_likelihood`` sums the log probability of each token given its
     neighbours on both sides; ``score`` is its mean per token.  Counts cover
-    every token of every document; each round trains on another ``every``-th
-    part of all tokens, so training grows with the corpus.
+    every token of every document.  Training takes ``every`` rounds, each on
+    another ``every``-th part of all tokens, so that each token is predicted once.
 
     A null or blank text has no tokens, likelihood 0 and a null score.  Repeated
     rows are scored each; other columns are not read.
     """
     group, inside = token_classes(token_counts(documents))
     parameters = start_parameters()
-    for turn in range(rounds):
+    for turn in range(every):
         parameters = train_round(documents, parameters, group, turn, every, rate)
     shared = documents.sparkSession.sparkContext.broadcast((parameters, group, inside.astype(np.float32)))
 

@@ -170,6 +170,13 @@ def test_predictable_text_scores_higher(spark):
     assert got[101].score is None and got[102].n_tokens == 0 and got[103].score < 0
 
 
+def test_language_model_learns_tokens_at_every_place(spark):
+    cycle = "one two three four five six seven eight"  # each word always stands at the same place modulo 8
+    rows = frame(spark, [(i, " ".join([cycle] * 200)) for i in range(200)])
+    got = score_documents(rows, rate=0.5).collect()
+    assert len(got) == 200 and all(r.score > -0.5 for r in got), got[0]
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [("a/LICENSE", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
               " and associated documentation files, to deal in the Software without restriction"),
