@@ -3,40 +3,38 @@
 Lines are normalised (A-Z lower-cased, digits alike, ASCII punctuation and
 spacing ignored).  Equal lines meet by grouping on a fingerprint.
 
-The distinct lines left get a SimHash of many blocks in which every word votes
-in one block only, named by its hash.  So an edit changes two blocks at most, and
-with 2k + 1 blocks some block of two lines k edits apart is the same.  Lines meet
-on equal blocks; a block of common words is joined with the next ones until its
-words are rare together.  Long lines, which have more blocks, use the first KEYS
-with words.  In lines
-of fewer than 8 words one edit counts at most, so these meet on what is left
-without one word.
-Candidates must also agree in length and in the parity of their words.  Each
-candidate pair is confirmed by edit similarity on its own, and each connected
-group of lines keeps its first occurrence.
+Similar lines have neighbouring words in common: an edit changes two pairs of
+neighbours at most.  So two lines within the allowed edits share at least one of
+the rarest pairs of each, if enough of those are taken; how many follows from the
+line's length.  Lines meet on these pairs, and no such link is missed.  Lines that
+meet are candidates, filtered by length and by the parity of their words and then
+confirmed by edit similarity one by one.  Where very many lines share a pair of
+words, they are compared as a cluster, which yields links that connect the same
+lines.  Each connected group of lines keeps its first occurrence.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonlens.llm.graphs import components, spanning_links, written
+from carbonlens.llm.graphs import components, resolve, spanning_links, written
 from carbonlens.llm.words import LOWER, PUNCTUATION, Words, mix, sequences, slices
 
-#: The most blocks by which a line is sought, and a line of LONG words or more, of which there are few.
-KEYS, MORE_KEYS, LONG = 8, 16, 128
+#: Lines that share a pair of words are paired up to this number, and beyond it compared as a cluster.
+FEW = 64
+#: Low bits of a key hold its place in the line and the line's length, up to MOST each.
+ASIDE, MOST = 20, (1 << 10) - 1
+#: Bytes of lines' keys that are compared at once.
+BUCKET_BYTES = 1 << 23
+#: Bytes of lines of one cluster that a task compares; a line counts for CLUSTER_BYTES / 8192 more.
+CLUSTER_BYTES = 1 << 25
 #: Words are ranked by how often their slot of a table of so many occurs.
 SLOTS = 1 << 20
-#: Lines of these numbers of words and more have more blocks.
-STEPS = np.array([0, *(8 * 4 ** k for k in range(12))])
-#: Four bits, each as a counter of 16 bits.
-_NIBBLE = np.array([sum((x >> b & 1) << 16 * b for b in range(4)) for x in range(16)], dtype=np.uint64)
 FOLD = LOWER.copy()
 FOLD[ord("0"):ord("9") + 1] = ord("0")
 #: Parities of a line's words, for a closer look at candidates.
@@ -51,7 +49,7 @@ def edits(words: np.ndarray | int, similarity: float) -> np.ndarray:
 
 
 def word_ranks(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """For each slot of word hashes, the -log2 of its share of all words; and the log2 of their number."""
+    """For each slot of word hashes, the -log2 of its share of all words; and the number of words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
@@ -64,8 +62,8 @@ def word_ranks(texts: DataFrame) -> tuple[np.ndarray, int]:
     found = texts.select("text").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     total = np.ones(SLOTS, dtype=np.int64)
     total[found.column("slot").to_numpy()] = found.column("n").to_numpy()
-    size = np.log2(max(found.column("n").to_numpy().sum(), 2))
-    return np.round(np.maximum(size - np.log2(total), 0)).astype(np.uint8), int(size)
+    size = max(int(found.column("n").to_numpy().sum()), 2)
+    return np.round(np.maximum(np.log2(size) - np.log2(total), 0)).astype(np.uint8), size
 
 
 def parities(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, lanes: int) -> list[np.ndarray]:
@@ -79,81 +77,55 @@ def parities(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, lanes: int
             for k in range(lanes)]
 
 
-def voted_blocks(hashes: np.ndarray, cell: np.ndarray, cells: int) -> np.ndarray:
-    """32 bits for each of ``cells`` blocks, on which the words dealt to it vote; ``cell`` is sorted."""
-    out = np.zeros(cells, dtype=np.uint64)
-    if not len(cell):
-        return out
-    first = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
-    size = np.diff(np.append(first, len(cell))).astype(np.uint64)
-    for k in range(8):
-        votes = np.add.reduceat(_NIBBLE[(hashes >> np.uint64(4 * k) & np.uint64(15)).astype(np.int64)], first)
-        for b in range(4):
-            won = 2 * (votes >> np.uint64(16 * b) & np.uint64(0xFFFF)) > size
-            out[cell[first]] |= won.astype(np.uint64) << np.uint64(4 * k + b)
-    return out
-
-
-def _short_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Line and key of each short line as a whole and without each of its words."""
-    size = last - first
-    owner = np.repeat(np.arange(len(first)), size)
-    word = mix(hashes[first[owner] + np.arange(len(owner)) - (np.cumsum(size) - size)[owner]] * np.uint64(5))
-    whole = np.zeros(len(first), dtype=np.uint64)
-    np.add.at(whole, owner, word)
-    return np.append(np.arange(len(first)), owner), mix(np.append(whole, whole[owner] - word))
-
-
-def block_keys(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, ranks: tuple[np.ndarray, int],
-               similarity: float) -> pa.ListArray:
-    """The blocks by which each line ``hashes[first:last]`` is sought.
-
-    A line near the next of STEPS also gets the blocks of longer lines, so that
-    it meets them.
+def keys_needed(words: np.ndarray, similarity: float, gram: int) -> np.ndarray:
+    """How many of its rarest runs of ``gram`` words a line must be sought by, so that every similar line is met.
+
+    Of the longer line's runs, all but ``gram`` for each edit are in both lines.
+    The partner may be a word longer and then have one more edit.
     """
-    words = last - first
-    short = np.flatnonzero(words < STEPS[1])
-    step = np.searchsorted(STEPS, words, "right")
-    longest = np.floor(words / similarity + 1e-9).astype(np.int64)
-    near_next = np.searchsorted(STEPS, longest, "right") > step
-    lines = np.concatenate([np.flatnonzero(words >= STEPS[1]), np.flatnonzero(near_next)])
-    step = step[lines] + (np.arange(len(lines)) >= len(words) - len(short))
-    blocks = 2 * edits(STEPS[step] - 1, similarity) + 1
-    size = words[lines]
-    owner = np.repeat(np.arange(len(lines)), size)
-    word = hashes[first[lines][owner] + np.arange(len(owner)) - (np.cumsum(size) - size)[owner]]
-    block = (word >> np.uint64(32)) % blocks[owner].astype(np.uint64)
-    order = np.argsort(owner.astype(np.uint64) << np.uint64(32) | block, kind="stable")
-    owner, word, block = owner[order], word[order], block[order]
-    opens = np.append(True, (owner[1:] != owner[:-1]) | (block[1:] != block[:-1]))[:len(owner)]
-    filled = np.bincount(owner[opens], minlength=len(lines))
-    place = np.cumsum(opens) - 1 - (np.cumsum(filled) - filled)[owner]  # among the line's blocks that have words
-    used = np.minimum(filled, np.where(size < LONG, KEYS, MORE_KEYS))
-    inside = place < used[owner]
-    word, cell, block = word[inside], (owner * MORE_KEYS + place)[inside], block[inside]
-
-    shape = (len(lines), MORE_KEYS)
-    votes = voted_blocks(word, cell, len(lines) * MORE_KEYS)
-    votes[cell] |= block << np.uint64(32)
-    votes = votes.reshape(shape)
-    rare = np.bincount(cell, ranks[0][(word % np.uint64(SLOTS)).astype(np.int64)], len(lines) * MORE_KEYS).reshape(shape)
-    key, sum_ = mix(votes), rare.copy()
-    row, column = np.indices(shape)
-    for reach in range(1, MORE_KEYS):
-        common = np.flatnonzero((sum_ < ranks[1] - 2) & (reach < used[:, None]))
-        if not len(common):
-            break
-        r, c = row.ravel()[common], column.ravel()[common]
-        c = (c + reach) % used[r]
-        key.ravel()[common] = mix(key.ravel()[common] * np.uint64(3) + votes[r, c])
-        sum_.ravel()[common] += rare[r, c]
-    key = mix(key + (blocks.astype(np.uint64) << np.uint64(32))[:, None])
-    valid = column < used[:, None]
-    owner, left = _short_keys(hashes, first[short], last[short])
-    owner, key = np.append(np.repeat(lines, valid.sum(axis=1)), short[owner]), np.append(key[valid], left)
-    counts = np.bincount(owner, minlength=len(words))
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)).astype(np.int32)),
-                                    pa.array(key[np.argsort(owner, kind="stable")].view(np.int64)))
+    room = edits(words, similarity)
+    return gram * room + 1 + (gram - 1) * (edits(words + 1, similarity) > room)
+
+
+def gram_size(min_words: int, similarity: float) -> int:
+    """2 if similar lines of ``min_words`` words or more always share a pair of neighbours, else 1."""
+    if similarity < 0.6:
+        return 1
+    words = np.arange(max(min_words, 1), max(min_words, 1) + 32)
+    return 2 if np.all(keys_needed(words, similarity, 2) <= words - 1) else 1
+
+
+def rare_grams(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, ranks: np.ndarray, similarity: float,
+               gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line and key of the rarest runs of ``gram`` words of each line ``hashes[first:last]``; up to 2^20 lines.
+
+    A run that occurs again in its line has another key each time.  The low bits
+    of a key are the line's length and the run's place, which is MOST if it occurs
+    again.
+    """
+    count = last - first - gram + 1
+    begin = np.cumsum(count) - count
+    line = np.repeat(np.arange(len(first)), count)
+    at = np.arange(len(line)) + (first - begin)[line]
+    rank = ranks[(hashes % np.uint64(SLOTS)).astype(np.int64)].astype(np.uint64)
+    code, common = hashes[at], 127 - rank[at]
+    if gram == 2:
+        code, common = mix(code * np.uint64(3) + hashes[at + 1]), common - rank[at + 1]
+    # One number sorts by line, then rarest first, then by the run itself.
+    code = line.astype(np.uint64) << np.uint64(44) | common << np.uint64(37) | code >> np.uint64(27)
+    order = np.argsort(code)
+    code = code[order]
+    place = np.arange(len(code))
+    opens = np.ones(len(code), dtype=bool)
+    np.not_equal(code[1:], code[:-1], out=opens[1:])
+    again = place - np.maximum.accumulate(np.where(opens, place, 0))
+    kept = np.flatnonzero(place - begin[line] < keys_needed(last - first, similarity, gram)[line])
+    key = (code[kept] & np.uint64((1 << 44) - 1)) | again[kept].astype(np.uint64) << np.uint64(44)
+    twice = np.append(~opens[1:], False) | ~opens
+    where = np.where(twice[kept], MOST, np.minimum(order[kept] - begin[line[kept]], MOST))
+    size = np.minimum(last - first, MOST)[line[kept]]
+    aside = (size << 10 | where).astype(np.uint64)
+    return line[kept], mix(key) >> np.uint64(ASIDE) << np.uint64(ASIDE) | aside
 
 
 def text_lines(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
@@ -173,71 +145,99 @@ def text_lines(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     return rows[first], number, prints.view(np.int64), words.hashes, first, last
 
 
-def document_lines(ids: pa.Array, column: pa.Array, min_words: int, ranks: tuple[np.ndarray, int],
-                   similarity: float) -> pa.RecordBatch:
-    """Each long line's number, fingerprint, whether repeated in its text, number of words, parities and blocks."""
+def document_lines(ids: pa.Array, column: pa.Array, min_words: int) -> pa.RecordBatch:
+    """Each long line's number, fingerprint, whether repeated in its text, number of words and parities."""
     owner, number, prints, hashes, first, last = text_lines(column, min_words)
     order = np.lexsort((number, prints, owner))
     again = np.zeros(len(first), dtype=bool)
     again[order[1:]] = (prints[order[1:]] == prints[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
     return pa.RecordBatch.from_arrays(
         [ids.take(pa.array(owner)), pa.array(number.astype(np.int32)), pa.array(prints), pa.array(again),
-         pa.array((last - first).astype(np.int32)), *map(pa.array, parities(hashes, first, last, len(SKETCH))),
-         block_keys(hashes, first, last, ranks, similarity)],
-        names=["doc_id", "line_no", "print", "again", "words", *SKETCH, "blocks"])
+         pa.array((last - first).astype(np.int32)), *map(pa.array, parities(hashes, first, last, len(SKETCH)))],
+        names=["doc_id", "line_no", "print", "again", "words", *SKETCH])
+
+
+def packed(items: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A binary column of the bytes of ``items`` up to each of ``ends``."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(items)])
+
+
+def dealt_keys(column: pa.Array, min_words: int, ranks: np.ndarray, similarity: float, buckets: int) -> Iterator[pa.RecordBatch]:
+    """``(bucket, keys)``: keys and fingerprints of the lines of some texts, packed by bucket of the key."""
+    gram = gram_size(min_words, similarity)
+    _, _, prints, hashes, first, last = text_lines(column, min_words)
+    _, once = np.unique(prints, return_index=True)
+    for a in range(0, len(once), 1 << 20):
+        part = once[a:a + (1 << 20)]
+        line, key = rare_grams(hashes, first[part], last[part], ranks, similarity, gram)
+        bucket = ((key >> np.uint64(ASIDE)) % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        bucket = bucket[order]
+        begin = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        rows = np.stack([key[order].view(np.int64), prints[part][line[order]]], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(bucket[begin]), packed(rows, 16 * np.append(begin, len(rows)))],
+                                         names=["bucket", "keys"])
+
+
+def may_match(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    """Whether lines with the same key may be similar, by the low bits of their keys.
+
+    Each edit moves a run by one word at most and changes the length by one at most.
+    """
+    size_a, size_b = a >> 10 & MOST, b >> 10 & MOST
+    place_a, place_b = a & MOST, b & MOST
+    room = edits(np.maximum(size_a, size_b), similarity)
+    near = (np.abs(place_a - place_b) <= room) | (np.maximum(place_a, place_b) == MOST)
+    return (np.abs(size_a - size_b) <= room) & near | (np.maximum(size_a, size_b) == MOST)
 
 
-def close_pairs(keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of items with an equal key (sorted) that may be within the allowed edits.
+def meetings(rows: np.ndarray, similarity: float) -> pa.RecordBatch:
+    """``(a, b, cluster)``: pairs of lines with an equal key that may be similar, of rows (key, line).
 
-    Short runs of a key yield all such pairs; long runs yield links that connect
-    the same items.
+    Where more than FEW lines share a key, each of them is listed as ``a`` with
+    the ``cluster`` instead, whose number depends on its lines alone.
     """
-    edges = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    runs = np.diff(np.append(edges, len(keys)))
-
-    def near(a: np.ndarray | int, b: np.ndarray) -> np.ndarray:
-        room, longer = edits(np.maximum(sizes[a], sizes[b]), similarity), np.abs(sizes[a] - sizes[b])
-        return (longer <= room) & (np.bitwise_count(sketches[a] ^ sketches[b]) <= 2 * room - longer)
-
-    left, right = [], []
-    for start, size in zip(edges[runs > 64].tolist(), runs[runs > 64].tolist()):
-        found = list(spanning_links(size, lambda i, others, s=start: near(s + i, s + others)))
-        pairs = np.array(found, dtype=np.int64).reshape(-1, 2) + start
-        left.append(pairs[:, 0])
-        right.append(pairs[:, 1])
-    short = np.repeat(np.where(runs > 64, 0, edges + runs), runs)
-    place = np.arange(len(keys))
-    for step in range(1, 64):
-        place = place[place + step < short[place]]
+    rows = rows[np.argsort(rows[:, 0])]
+    key = rows[:, 0] >> ASIDE
+    same = key[1:] == key[:-1]
+    rows = rows[np.append(same, False) | np.append(False, same)]
+    rows = rows[np.lexsort((rows[:, 1], rows[:, 0] >> ASIDE))]
+    rows = rows[np.append(True, np.any(rows[1:] != rows[:-1], axis=1))[:len(rows)]]
+    key = rows[:, 0] >> ASIDE
+    begin = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(rows)])
+    runs = np.diff(np.append(begin, len(rows)))
+    node, end = rows[:, 1], np.repeat(begin + runs, runs)
+    many = np.repeat(runs > FEW, runs)
+    place, pairs = np.flatnonzero(~many), [np.zeros((0, 2), np.int64)]
+    for step in range(1, FEW):
+        place = place[place + step < end[place]]
         if not len(place):
             break
-        hit = place[near(place, place + step)]
-        left.append(hit)
-        right.append(hit + step)
-    return tuple(np.concatenate(parts) if parts else np.zeros(0, np.int64) for parts in (left, right))
+        hit = place[may_match(rows[place, 0], rows[place + step, 0], similarity)]
+        pairs.append(np.stack([node[hit], node[hit + step]], axis=1))
+    pairs = np.unique(np.concatenate(pairs), axis=0)
+    pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    total = np.add.reduceat(mix(node.view(np.uint64)), begin) if len(begin) else np.zeros(0, np.uint64)
+    cluster = np.repeat(total.view(np.int64), runs)[many]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.append(pairs[:, 0], node[many])),
+         pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(len(cluster), pa.int64())]),
+         pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(cluster)])], names=["a", "b", "cluster"])
 
 
 def candidates(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """Pairs of lines that share a block and may be within the allowed edits; rows come by block, one block is held at a time."""
-    held: pa.Table | None = None
+    """The meetings of lines; rows come by bucket, and one bucket is held at a time."""
+    held: list[np.ndarray] = []
+    current = None
     for batch in batches:
-        table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        blocks = table.column("block").to_numpy()
-        whole = int(np.searchsorted(blocks, blocks[-1])) if len(blocks) else 0
-        yield _paired(table.slice(0, whole), similarity)
-        held = table.slice(whole)
-    if held is not None:
-        yield _paired(held, similarity)
-
-
-def _paired(table: pa.Table, similarity: float) -> pa.RecordBatch:
-    node = table.column("print").to_numpy()
-    a, b = close_pairs(table.column("block").to_numpy(), table.column("words").to_numpy().astype(np.int64),
-                       table.column("parity").to_numpy().view(np.uint64), similarity)
-    pairs = np.stack([np.minimum(node[a], node[b]), np.maximum(node[a], node[b])], axis=1)
-    pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        for bucket, keys in zip(batch.column("bucket").to_pylist(), batch.column("keys")):
+            if bucket != current and held:
+                yield meetings(np.concatenate(held), similarity)
+                held = []
+            current = bucket
+            held.append(np.frombuffer(keys.as_buffer(), np.int64).reshape(-1, 2).copy())
+    if held:
+        yield meetings(np.concatenate(held), similarity)
 
 
 def edit_distance(a: list, b: list) -> int:
@@ -266,23 +266,42 @@ def edit_distance(a: list, b: list) -> int:
     return distance
 
 
+def similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    """Whether 1 - distance / longer length >= similarity, counted in words."""
+    room = edits(max(len(a), len(b)), similarity)
+    if len(a) == len(b) and np.count_nonzero(a != b) <= room:
+        return True
+    a, b = a.tolist(), b.tolist()
+    least = max(len(a), len(b)) - room  # so many words must be in both
+    shared = min(sum(map(set(b).__contains__, a)), sum(map(set(a).__contains__, b)))
+    return bool(shared >= least and edit_distance(a, b) <= room)
+
+
 def similar_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    """The pairs whose lines have 1 - distance / longer length >= similarity, counted in words."""
+    """The pairs whose lines are similar."""
     for batch in batches:
-        keep = []
-        for x, y in zip(batch.column("line_a"), batch.column("line_b")):
-            a, b = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-            room = edits(max(len(a), len(b)), similarity)
-            if len(a) == len(b) and np.count_nonzero(a != b) <= room:
-                keep.append(True)
-                continue
-            a, b = a.tolist(), b.tolist()
-            least = max(len(a), len(b)) - room  # so many words must be in both
-            shared = min(sum(map(set(b).__contains__, a)), sum(map(set(a).__contains__, b)))
-            keep.append(bool(shared >= least and edit_distance(a, b) <= room))
+        keep = [similar(np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32), similarity)
+                for x, y in zip(batch.column("line_a"), batch.column("line_b"))]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def cluster_links(column: pa.ChunkedArray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between similar lines that connect all that are connected."""
+    lines = [np.frombuffer(x.as_buffer(), np.uint32) for x in column]
+    sizes = np.array([len(x) for x in lines])
+    ends = np.cumsum(sizes)
+    sketches = np.stack(parities(np.concatenate(lines).astype(np.uint64), ends - sizes, ends, len(SKETCH)))
+
+    def linked(i: int, others: np.ndarray) -> np.ndarray:
+        room, longer = edits(np.maximum(sizes[i], sizes[others]), similarity), np.abs(sizes[i] - sizes[others])
+        flips = np.bitwise_count(sketches[:, i, None] ^ sketches[:, others]).sum(axis=0, dtype=np.int64)
+        found = (longer <= room) & (flips <= 2 * room - longer)
+        found[found] = [similar(lines[i], lines[j], similarity) for j in others[found].tolist()]
+        return found
+
+    return spanning_links(len(lines), linked)
+
+
 def _marked(prints: DataFrame) -> np.ndarray:
     """A bit for each slot of MARKS that a print falls into."""
     slot = F.pmod("print", F.lit(MARKS))
@@ -308,8 +327,7 @@ def line_words(texts: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame
                 first, size = first[once], (last - first)[once]
                 ends = np.append(0, np.cumsum(size))
                 words = hashes[np.arange(ends[-1]) + np.repeat(first - ends[:-1], size)].astype(np.uint32)
-                lines = pa.Array.from_buffers(pa.binary(), len(once), [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(words)])
-                yield pa.RecordBatch.from_arrays([pa.array(prints[once]), lines], names=["print", "line"])
+                yield pa.RecordBatch.from_arrays([pa.array(prints[once]), packed(words, 4 * ends)], names=["print", "line"])
 
     return texts.select("text").mapInArrow(find, "print bigint, line binary").dropDuplicates(["print"])
 
@@ -334,25 +352,30 @@ def possibly_in(rows: DataFrame, wanted: DataFrame, slots: int = MARKS) -> tuple
 def repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, drop)``: for each document with lines to remove, their numbers from 0."""
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    ranks = word_ranks(texts)
+    ranks, size = word_ranks(texts)
+    buckets = 1 + 8 * size // BUCKET_BYTES  # a line has a key of 16 bytes for some two words
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                yield document_lines(part.column("doc_id"), part.column("text"), min_words, ranks, similarity)
+                yield document_lines(part.column("doc_id"), part.column("text"), min_words)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                yield from dealt_keys(part.column("text"), min_words, ranks, similarity, buckets)
 
     sketch = ", ".join(f"{name} bigint" for name in SKETCH)
-    lines = written(texts.mapInArrow(split, f"doc_id bigint, line_no int, print bigint, again boolean, words int, {sketch}, "
-                                            "blocks array<bigint>"), "lines")
+    lines = written(texts.mapInArrow(split, f"doc_id bigint, line_no int, print bigint, again boolean, words int, {sketch}"), "lines")
     once = lines.where("not again")
     distinct = written(once.groupBy("print").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.max("doc_id").alias("last_id"),
-        *(F.min(name).alias(name) for name in ["words", *SKETCH, "blocks"])), "distinct-lines")
+        *(F.min(name).alias(name) for name in ["words", *SKETCH])), "distinct-lines")
 
-    parity = reduce(Column.bitwiseXOR, map(F.col, SKETCH)).alias("parity")
-    pairs = (distinct.select("print", "words", parity, F.explode("blocks").alias("block"))
-             .repartition("block").sortWithinPartitions("block")
-             .mapInArrow(lambda batches: candidates(batches, similarity), "a bigint, b bigint").distinct())
+    met = written(texts.select("text").mapInArrow(deal, "bucket int, keys binary").repartition("bucket").sortWithinPartitions("bucket")
+                  .mapInArrow(lambda batches: candidates(batches, similarity), "a bigint, b bigint, cluster bigint"), "line-meetings")
+    pairs = met.where("cluster is null").select("a", "b").distinct()
+    members = met.where("cluster is not null").select(F.col("a").alias("print"), "cluster").distinct()
 
     def with_sides(pairs: DataFrame, lines: DataFrame, columns: list[str]) -> DataFrame:
         for side in ("a", "b"):
@@ -363,13 +386,17 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float =
     flips = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH)
     pairs = written(with_sides(pairs, distinct, ["words", *SKETCH])
                     .where(flips <= 2 * room - F.abs(F.col("words_a") - F.col("words_b"))).select("a", "b"), "line-pairs")
-    found = written(line_words(texts, pairs.select(F.explode(F.array("a", "b")).alias("print")), min_words), "line-words")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("print")).unionByName(members.select("print"))
+    found = written(line_words(texts, wanted, min_words), "line-words")
+    clusters = members.join(found, "print").select(
+        F.col("print").alias("node"), "cluster", "line", (F.length("line") + CLUSTER_BYTES // 8192).alias("weight"))
+    inside = resolve(clusters, "line", "weight", CLUSTER_BYTES, lambda table: cluster_links(table.column("line"), similarity))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return with_sides(pairs, found, ["line"]).mapInArrow(lambda batches: similar_pairs(batches, similarity), "a bigint, b bigint")
 
     # One pair for each line connects most groups; then only pairs between groups are left to confirm.
-    first = written(confirmed(pairs.groupBy("b").agg(F.min("a").alias("a"))), "line-links")
+    first = written(confirmed(pairs.groupBy("b").agg(F.min("a").alias("a"))).unionByName(inside), "line-links")
     groups = written(components(first), "line-groups")
     apart = pairs
     for side in ("a", "b"):

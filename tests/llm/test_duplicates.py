@@ -98,6 +98,28 @@ def test_all_lines_within_a_fifth_of_edits_are_found(spark):
     assert got == {i: int(i % 4 == 1) for i in range(len(rows))}
 
 
+def test_lines_of_common_words_equal_brute_force(spark):
+    rng = random.Random(12)
+    words = invented(rng, 40).split()
+    lines = [rng.choices(words, k=rng.randrange(8, 32)) for _ in range(60)]
+    while len(lines) < 360:
+        near = list(rng.choice(lines[:200]))
+        for _ in range(len(near) // 5):
+            place = rng.randrange(len(near))
+            near[place:place + rng.randrange(2)] = rng.choices(words, k=rng.randrange(3))[:1]
+        lines.append(near)
+    lines += [[*words[:6], *rng.choices(words, k=2)] for _ in range(150)]
+    root = list(range(len(lines)))
+    linked = [(i, j) for j, b in enumerate(lines) for i, a in enumerate(lines[:j])
+              if min(len(a), len(b)) >= 5 and 5 * edit_distance(a, b) <= max(len(a), len(b))]
+    for _ in range(12):
+        for i, j in linked:
+            root[i] = root[j] = min(root[i], root[j])
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    got = {r.doc_id: r.removed_lines for r in remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {i: int(root[i] != i) for i in range(len(lines))}
+
+
 def test_edit_distance_equals_the_table_method():
     rng = random.Random(5)
     for _ in range(200):
