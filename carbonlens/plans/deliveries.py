@@ -18,7 +18,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, current_cube, distinct_deliveries
+from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, distinct_deliveries, whole_cube
 
 
 def batch_of(cells: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def applied_batches(spark: SparkSession, stored: str) -> DataFrame:
 
 def merged_table(spark: SparkSession, stored: str) -> DataFrame:
     """The fact table: one row per cell."""
-    return current_cube(spark.read.parquet(f"{stored}/deliveries")).select(*FACT_COLUMNS)
+    return whole_cube(spark.read.parquet(f"{stored}/deliveries")).select(*FACT_COLUMNS)
 
 
 def merge_all_batches(cells: DataFrame, root: str) -> DataFrame:

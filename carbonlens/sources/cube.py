@@ -76,6 +76,35 @@ def current_cube(cells: DataFrame, cluster_by: list[str] | None = None) -> DataF
     )
 
 
+def deliveries_by_cell(cells: DataFrame) -> DataFrame:
+    """One row per cell with ``seen``, the set of its distinct deliveries ``(loaded_at, value)``.
+
+    One aggregation and one shuffle, before which copies are combined.  Filters
+    on the result don't reach the scan, so this is for jobs that need all cells.
+    """
+    return (valid_cells(cells).groupBy(*CELL_KEYS)
+            .agg(F.collect_set(F.struct("loaded_at", "value")).alias("seen")))
+
+
+def _times(seen: Column) -> Column:
+    return F.size(F.array_distinct(F.transform(seen, lambda d: d["loaded_at"])))
+
+
+def whole_cube(cells: DataFrame) -> DataFrame:
+    """The rows of ``current_cube`` for jobs that need all of them, with one shuffle instead of two."""
+    return cube_of(deliveries_by_cell(cells))
+
+
+def cube_of(delivered: DataFrame, before: Column | None = None) -> DataFrame:
+    """The fact table of cells with their deliveries, as it was ``before`` a time if one is given."""
+    if before is not None:
+        delivered = delivered.withColumn("seen", F.filter("seen", lambda d: d["loaded_at"] < before)).filter(F.size("seen") > 0)
+    last = F.array_max("seen")
+    return delivered.select(
+        *CELL_KEYS, last["value"].alias("value"), last["loaded_at"].alias("loaded_at"),
+        _times(F.col("seen")).cast("bigint").alias("deliveries"))
+
+
 def latest_cells(cells: DataFrame) -> DataFrame:
     """The current cube without delivery counts, in one aggregation and one shuffle.
 
