@@ -129,33 +129,32 @@ def cube_years(cells: DataFrame) -> Column:
     return valid_cells(cells).select(F.sort_array(F.collect_set("year"))).scalar()
 
 
-def before_last_month(cells: DataFrame) -> DataFrame:
-    """The cells that were delivered before the calendar month (UTC) of the latest delivery."""
+def last_month(cells: DataFrame) -> Column | None:
+    """The start of the calendar month (UTC) of the latest delivery; None if there is none."""
     utc = F.to_utc_timestamp(F.max("loaded_at"), F.current_timezone())
     month = cells.select(F.date_format(utc, "yyyy-MM")).first()[0]
-    return cells.filter(F.col("loaded_at") < F.expr(f"timestamp'{month}-01 00:00:00Z'")) if month else cells
+    return F.expr(f"timestamp'{month}-01 00:00:00Z'") if month else None
+
+
+def before_last_month(cells: DataFrame) -> DataFrame:
+    """The cells that were delivered before the calendar month (UTC) of the latest delivery."""
+    start = last_month(cells)
+    return cells if start is None else cells.filter(F.col("loaded_at") < start)
 
 
 def emission_revisions(cells: DataFrame) -> DataFrame:
     """Cells restated at least once: first and current delivered values.
 
-    Exact repeats are collapsed first (with map-side combining), then one
-    aggregation per cell takes the earliest and latest deliveries with
-    ``min_by``/``max_by`` on ``loaded_at``, which keep a null value as
-    delivered.
+    One aggregation gathers the distinct deliveries of each cell; a null value
+    counts as delivered.
     """
-    collapsed = distinct_deliveries(cells)
-    grouped = (
-        collapsed.groupBy(*CELL_KEYS)
-        .agg(F.min_by("value", "loaded_at").alias("first_value"),
-             F.min("loaded_at").alias("first_loaded_at"),
-             F.max_by("value", "loaded_at").alias("last_value"),
-             F.max("loaded_at").alias("last_loaded_at"),
-             F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") >= 2)
-    )
-    return grouped.select(
-        *CELL_KEYS, "first_value", "first_loaded_at", "last_value", "last_loaded_at",
-        (F.col("_n") - 1).cast("int").alias("revisions"),
-        (F.col("last_value") - F.col("first_value")).alias("change"),
-    )
+    seen = F.col("seen")
+    restated = deliveries_by_cell(cells).filter(F.size("seen") >= 2).select(
+        *CELL_KEYS, "seen", F.array_min(seen)["loaded_at"].alias("first_loaded_at"), F.array_max(seen).alias("_last"))
+    first = F.array_max(F.filter(seen, lambda d: d["loaded_at"] == F.col("first_loaded_at")))
+    return restated.select(
+        *CELL_KEYS, first["value"].alias("first_value"), "first_loaded_at",
+        F.col("_last.value").alias("last_value"), F.col("_last.loaded_at").alias("last_loaded_at"),
+        (_times(seen) - 1).cast("int").alias("revisions"),
+        (F.col("_last.value") - first["value"]).alias("change"),
+    ).filter(F.col("revisions") >= 1)
