@@ -153,10 +153,11 @@ def subtotal_consistency(cube: DataFrame) -> DataFrame:
     cube is clustered on (region, municipality, year), which serves both
     groupings: one scan, and one shuffle besides the cube's own.
     """
-    is_sub, is_total = F.col("subsector") == ALL, _is("sector")
+    is_sub, is_total = F.col("is_sub"), _is("sector")
     keys = ["region", "municipality", "year"]
     per_sector = (
-        cube.repartition(*keys).groupBy(*keys, "sector")
+        cube.select(*keys, "sector", _is("subsector").alias("is_sub"), "value")
+        .repartition(*keys).groupBy(*keys, "sector")
         .agg(F.max(is_sub.cast("int")).alias("_has"),
              F.max(F.when(is_sub, F.col("value"))).alias("provided"),
              F.sum(F.when(~is_sub, F.col("value"))).alias("parts"),
@@ -172,7 +173,7 @@ def subtotal_consistency(cube: DataFrame) -> DataFrame:
         *keys, F.when(is_total, "total").otherwise("sector").alias("kind"), "sector", "provided",
         F.when(is_total, F.col("_parts")).otherwise(F.col("parts")).alias("parts"),
         F.when(is_total, F.col("_n_parts")).otherwise(F.col("n_parts")).alias("n_parts"),
-    ).withColumn("gap", round_half_even(F.col("provided") - F.col("parts"), 2))
+    ).withColumn("gap", round_half_even(F.col("provided") - F.col("parts"), 2) + F.lit(0.0))  # no negative zero
 
 
 def sector_drivers(cube: DataFrame, base_year: int = 2015) -> DataFrame:

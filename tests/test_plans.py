@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from carbonlens.plans import jobs
+from carbonlens.sources.cube import emission_revisions, whole_cube
+from carbonlens.sources.tables import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 PLAN_JOBS = ["municipal_outlook", "regional_outlook", "lad_trend", "sector_trends",
@@ -46,3 +48,13 @@ def test_each_fit_is_computed_once(spark, sf001, name):
 
 def test_current_cells_need_one_shuffle(spark, sf001):
     assert plan_text(jobs.floor_at_zero_job(spark, sf001)).count("Exchange hashpartitioning") == 1
+
+
+def test_the_whole_cube_and_its_revisions_need_one_shuffle(spark, sf001):
+    cells = read_table(spark, sf001, "emission_cells")
+    for frame in (whole_cube(cells), emission_revisions(cells)):
+        assert plan_text(frame).count("Exchange hashpartitioning") == 1
+
+
+def test_subtotals_need_one_shuffle_besides_the_cube(spark, sf001):
+    assert plan_text(jobs.subtotal_consistency(spark, sf001)).count("Exchange hashpartitioning") == 2
