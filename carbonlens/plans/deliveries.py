@@ -3,8 +3,9 @@
 A batch is the set of delivered cells loaded on one UTC calendar day.  A merge
 reads the stored deliveries and the batches, keeps one row per cell and delivery
 time, and writes the result as a new Parquet table beside the list of batches
-applied so far.  The fact table is what the batch ingest makes of the stored
-deliveries: the latest ``loaded_at`` wins, and distinct times count.
+applied so far.  Each cell's deliveries are numbered and its latest is marked, so
+the fact table is read from there: the latest ``loaded_at`` wins, and distinct
+times count.
 
 That is a set union, so batches may arrive in any order, again, or in parts.  A
 merge never touches the state it started from: one that fails halfway is run
@@ -18,7 +19,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, distinct_deliveries, whole_cube
+from carbonlens.sources.cube import CELL_KEYS, FACT_COLUMNS, numbered_deliveries
 
 
 def batch_of(cells: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def merge_batches(cells: DataFrame, batch_ids: list[str], target: str, stored: s
     if stored:
         rows = rows.unionByName(spark.read.parquet(f"{stored}/deliveries").select(*keys))
         applied = applied.unionByName(applied_batches(spark, stored))
-    distinct_deliveries(rows).write.parquet(f"{target}/deliveries")
+    numbered_deliveries(rows).write.parquet(f"{target}/deliveries")
     applied.coalesce(1).write.parquet(f"{target}/batches")
 
 
@@ -62,7 +63,7 @@ def applied_batches(spark: SparkSession, stored: str) -> DataFrame:
 
 def merged_table(spark: SparkSession, stored: str) -> DataFrame:
     """The fact table: one row per cell."""
-    return whole_cube(spark.read.parquet(f"{stored}/deliveries")).select(*FACT_COLUMNS)
+    return spark.read.parquet(f"{stored}/deliveries").filter("latest").select(*FACT_COLUMNS)
 
 
 def merge_all_batches(cells: DataFrame, root: str) -> DataFrame:

@@ -8,13 +8,16 @@ current.  The provider's subtotals are ordinary cells marked ``Alla``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The subtotal marker of the cube.
 ALL = "Alla"
-CELL_KEYS: list[str] = ["sector", "subsector", "region", "municipality", "year"]
+SERIES_KEYS: list[str] = ["sector", "subsector", "region", "municipality"]
+CELL_KEYS: list[str] = [*SERIES_KEYS, "year"]
 FACT_COLUMNS: list[str] = [*CELL_KEYS, "value", "loaded_at", "deliveries"]
+#: Delivered cells that one task should gather at most, and the most parts that Spark shuffles without buffering rows.
+TASK_CELLS, MOST_PARTS = 1 << 20, 200
 
 
 def breaks_shape() -> Column:
@@ -48,6 +51,33 @@ def distinct_deliveries(cells: DataFrame) -> DataFrame:
             .agg(F.max("value").alias("value")))
 
 
+def gathered_cells(cells: DataFrame, by: list[str] = SERIES_KEYS) -> DataFrame:
+    """Valid cells, shuffled on ``by`` into enough parts that a task's share stays small in a large table.
+
+    Nothing is combined before the shuffle: few cells repeat, so a table of a
+    task's cells would fill its memory for little gain.
+    """
+    parts = min(max(cells.count() // TASK_CELLS, cells.sparkSession.sparkContext.defaultParallelism), MOST_PARTS)
+    return valid_cells(cells).repartition(parts, *by)
+
+
+def numbered_deliveries(cells: DataFrame, by: list[str] = SERIES_KEYS) -> DataFrame:
+    """The cube's columns and ``latest`` for each distinct delivery of each cell.
+
+    ``deliveries`` numbers a cell's deliveries from 1 by time, so the latest has
+    their count.  One shuffle on ``by``, some of the cell key, and one sort.
+    """
+    cell = Window.partitionBy(*CELL_KEYS)
+    after = F.col("_next.loaded_at")
+    return (
+        gathered_cells(cells, by)
+        .withColumn("_next", F.lead(F.struct("loaded_at")).over(cell.orderBy("loaded_at", "value")))
+        .withColumn("deliveries", F.dense_rank().over(cell.orderBy("loaded_at")).cast("bigint"))
+        .filter(F.col("_next").isNull() | ~after.eqNullSafe(F.col("loaded_at")))
+        .select(*FACT_COLUMNS, F.col("_next").isNull().alias("latest"))
+    )
+
+
 def current_cube(cells: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """The current fact table: one row per cell, the latest delivery wins.
 

@@ -55,6 +55,14 @@ def test_merge_in_any_order_with_repeats(spark):
     assert sorted(r.batch_id for r in applied_batches(spark, state).collect()) == sorted(listed)
 
 
+def test_the_fact_table_is_read_from_the_merged_state_without_a_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="merge-test-")
+    merge_batches(deliveries(spark), ["2022-06-15", "2024-03-01"], root)
+    table = merged_table(spark, root)
+    assert "Exchange" not in table._jdf.queryExecution().executedPlan().toString()
+    assert (12.0, 2) in {(r.value, r.deliveries) for r in table.collect()}
+
+
 def test_merge_job_equals_ingest(spark):
     root = tempfile.mkdtemp(prefix="merge-job-")
     got = [tuple(r) for r in merge_all_batches(deliveries(spark), root).collect()]
