@@ -175,16 +175,11 @@ def before_last_month(cells: DataFrame) -> DataFrame:
 def emission_revisions(cells: DataFrame) -> DataFrame:
     """Cells restated at least once: first and current delivered values.
 
-    One aggregation gathers the distinct deliveries of each cell; a null value
-    counts as delivered.
+    Cells with a single delivery are left out before the others are grouped; a
+    null value counts as delivered.
     """
-    seen = F.col("seen")
-    restated = deliveries_by_cell(cells).filter(F.size("seen") >= 2).select(
-        *CELL_KEYS, "seen", F.array_min(seen)["loaded_at"].alias("first_loaded_at"), F.array_max(seen).alias("_last"))
-    first = F.array_max(F.filter(seen, lambda d: d["loaded_at"] == F.col("first_loaded_at")))
-    return restated.select(
-        *CELL_KEYS, first["value"].alias("first_value"), "first_loaded_at",
-        F.col("_last.value").alias("last_value"), F.col("_last.loaded_at").alias("last_loaded_at"),
-        (_times(seen) - 1).cast("int").alias("revisions"),
-        (F.col("_last.value") - first["value"]).alias("change"),
-    ).filter(F.col("revisions") >= 1)
+    restated = numbered_deliveries(cells).filter((F.col("deliveries") > 1) | ~F.col("latest")).groupBy(*CELL_KEYS).agg(
+        F.min_by("value", "deliveries").alias("first_value"), F.min("loaded_at").alias("first_loaded_at"),
+        F.max_by("value", "deliveries").alias("last_value"), F.max("loaded_at").alias("last_loaded_at"),
+        (F.max("deliveries") - 1).cast("int").alias("revisions"))
+    return restated.withColumn("change", F.col("last_value") - F.col("first_value"))
