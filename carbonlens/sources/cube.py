@@ -120,9 +120,9 @@ def _times(seen: Column) -> Column:
     return F.size(F.array_distinct(F.transform(seen, lambda d: d["loaded_at"])))
 
 
-def whole_cube(cells: DataFrame) -> DataFrame:
-    """The rows of ``current_cube`` for jobs that need all of them, with one shuffle instead of two."""
-    return cube_of(deliveries_by_cell(cells))
+def whole_cube(cells: DataFrame, by: list[str] = SERIES_KEYS) -> DataFrame:
+    """The rows of ``current_cube`` for jobs that need most of them: one shuffle, on ``by``, and little memory."""
+    return numbered_deliveries(cells, by).filter("latest").select(*FACT_COLUMNS)
 
 
 def cube_of(delivered: DataFrame, before: Column | None = None) -> DataFrame:

@@ -56,6 +56,10 @@ def test_the_whole_cube_and_its_revisions_need_one_shuffle(spark, sf001):
         assert plan_text(frame).count("Exchange hashpartitioning") == 1
 
 
+def test_the_whole_cube_holds_no_table_of_cells(spark, sf001):
+    assert "Aggregate" not in plan_text(whole_cube(read_table(spark, sf001, "emission_cells")))
+
+
 def test_revisions_gather_no_sets_of_deliveries(spark, sf001):
     assert "ObjectHashAggregate" not in plan_text(emission_revisions(read_table(spark, sf001, "emission_cells")))
 
