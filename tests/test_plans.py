@@ -60,6 +60,10 @@ def test_the_whole_cube_holds_no_table_of_cells(spark, sf001):
     assert "Aggregate" not in plan_text(whole_cube(read_table(spark, sf001, "emission_cells")))
 
 
+def test_floored_cells_are_not_held_in_a_table(spark, sf001):
+    assert "HashAggregate" not in plan_text(jobs.floor_at_zero_job(spark, sf001))
+
+
 def test_revisions_gather_no_sets_of_deliveries(spark, sf001):
     assert "ObjectHashAggregate" not in plan_text(emission_revisions(read_table(spark, sf001, "emission_cells")))
 
