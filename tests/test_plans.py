@@ -64,6 +64,10 @@ def test_floored_cells_are_not_held_in_a_table(spark, sf001):
     assert "HashAggregate" not in plan_text(jobs.floor_at_zero_job(spark, sf001))
 
 
+def test_sector_drivers_shuffle_once(spark, sf001):
+    assert plan_text(jobs.sector_drivers(spark, sf001)).count("Exchange hashpartitioning") == 1
+
+
 def test_revisions_gather_no_sets_of_deliveries(spark, sf001):
     assert "ObjectHashAggregate" not in plan_text(emission_revisions(read_table(spark, sf001, "emission_cells")))
 
