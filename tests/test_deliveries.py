@@ -9,7 +9,7 @@ import tempfile
 
 from carbonlens.plans.deliveries import applied_batches, batch_of, merge_all_batches, merge_batches, merged_table
 from carbonlens.sources.cube import FACT_COLUMNS, current_cube
-from carbonlens.streaming.deliveries import fact_table, run_delivery_stream
+from carbonlens.streaming.deliveries import fact_table, run_delivery_stream, start_delivery_stream
 from carbonlens.testing import diff_rows
 from tests.conftest import cells_frame
 
@@ -89,6 +89,15 @@ def test_stream_restart_without_loss_or_double_count(spark):
     assert not diff_rows(got, expected(spark))
 
 
+def test_stream_keeps_one_state_entry_for_each_series(spark):
+    source, table = tempfile.mkdtemp(prefix="stream-source-"), tempfile.mkdtemp(prefix="stream-table-")
+    deliveries(spark).write.mode("append").parquet(source)
+    query = start_delivery_stream(spark, source, table)
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 2
+    assert not diff_rows([tuple(r) for r in fact_table(spark, table).collect()], expected(spark))
+
+
 def test_rows_that_arrive_later_on_a_merged_day_are_kept(spark):
     t = dt.datetime
     early = [("Alla", "Alla", "R", "A", 2020, 10.0, t(2024, 3, 1, 8)),
