@@ -15,7 +15,7 @@ from carbonlens.functions.text import WHITESPACE, strip_ws
 
 # A plain decimal number: optional sign, digits with an optional fraction, and
 # an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # A whole number: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -24,10 +24,12 @@ def decimal_number(text: Column) -> Column:
     """The text read as a decimal number; null when it is not one.
 
     Leading and trailing white space is ignored.  ``NaN``, infinities and any
-    other text give null.
+    other text give null.  Only text that is not a number as it stands is
+    trimmed, since trimming takes longer than reading the number.
     """
     trimmed = strip_ws(text)
-    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+    value = (F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+             .when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double")))
     return F.when(F.isnan(value) | (F.abs(value) == float("inf")), F.lit(None)).otherwise(value)
 
 

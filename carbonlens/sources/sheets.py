@@ -182,8 +182,9 @@ def wide_workbook_facts(sheet: DataFrame, labels: Mapping[str, str] = CUBE_LABEL
     ``year_row``; of those, four digits name a year and anything else is
     ignored.  A missing label heading raises ValueError.  A cell that is not a
     number, or is missing in a short row, gives null.  Only the two heading
-    rows reach the driver.  Returns ``sector, subsector, region, municipality,
-    year, value``.
+    rows reach the driver.  Numbers are read after a row is split up, by one
+    expression for all years.  Returns ``sector, subsector, region,
+    municipality, year, value``.
     """
     heading = {r.row_no: r.cells for r in sheet.filter(F.col("row_no").isin(year_row, label_row))
                .select("row_no", "cells").distinct().collect()}
@@ -193,9 +194,9 @@ def wide_workbook_facts(sheet: DataFrame, labels: Mapping[str, str] = CUBE_LABEL
         raise ValueError(f"the workbook lacks the headings {', '.join(missing)}")
     years = [(i, text) for i, text in enumerate(heading.get(year_row) or [])
              if i >= len(labels) and text and re.fullmatch("[0-9]{4}", text)]
-    cells = F.array(*[F.struct(F.lit(int(text)).alias("year"), coerce_number(cell(i)).alias("value"))
-                      for i, text in years]).cast("array<struct<year:int,value:double>>")
+    cells = F.array(*[F.struct(F.lit(int(text)).alias("year"), cell(i).alias("text"))
+                      for i, text in years]).cast("array<struct<year:int,text:string>>")
     return (sheet.filter(F.col("row_no") > max(year_row, label_row))
             .select(*[cell(names.index(label)).alias(column) for label, column in labels.items()],
                     F.explode(cells).alias("_at"))
-            .select(*labels.values(), "_at.year", "_at.value"))
+            .select(*labels.values(), "_at.year", coerce_number(F.col("_at.text")).alias("value")))

@@ -44,3 +44,13 @@ def test_read_csv_table_with_byte_order_mark(spark):
         out.write('"DALS-ED","100","4"\n"Q ""X""","1","2"\n')
     rows = read_csv_table(spark, path, ["name", "vehicles", "points"]).collect()
     assert [tuple(r) for r in rows] == [("DALS-ED", "100", "4"), ('Q "X"', "1", "2")]
+
+
+def test_wide_workbook_reads_numbers_by_one_expression(spark):
+    def expressions(years):
+        rows = [(5, [None] * 4 + years), (6, ["Huvudsektor", "Undersektor", "Län", "Kommun"]),
+                (7, ["Transport", "Alla", "R", "Ale", *("1.5" for _ in years)])]
+        facts = wide_workbook_facts(spark.createDataFrame(rows, "row_no bigint, cells array<string>"))
+        return facts._jdf.queryExecution().optimizedPlan().toString().count("RLIKE")
+
+    assert expressions(["2020"]) == expressions(["2020", "2021", "2022"])
