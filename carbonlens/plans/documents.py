@@ -88,13 +88,15 @@ def _years_of(cube: DataFrame) -> Column:
 
 def municipality_profiles(cube: DataFrame, sheet_rows: DataFrame, csv_lines: DataFrame,
                           params: OutlookParams, last_year: Column,
-                          decimals: int = MUNICIPALITY_DECIMALS, percent: bool = True) -> DataFrame:
+                          decimals: int = MUNICIPALITY_DECIMALS, percent: bool = True,
+                          all_cells: DataFrame | None = None) -> DataFrame:
     """One profile per municipality that has a consumption row of level municipality.
 
     ``percent`` says whether the change in electric cars is computed from
-    percentages or fractions.
+    percentages or fractions.  ``all_cells`` gives the years if ``cube`` holds
+    subtotals only.
     """
-    years = _years_of(cube)
+    years = _years_of(cube if all_cells is None else all_cells)
     sides = {
         "outlook": municipal_outlook_full(cube, params, last_year),
         "emblem": territories.emblem_table(csv_lines, "municipality").withColumnRenamed("name", "municipality"),
@@ -139,14 +141,19 @@ def municipality_profiles(cube: DataFrame, sheet_rows: DataFrame, csv_lines: Dat
 
 def region_profiles(cube: DataFrame, sheet_rows: DataFrame, csv_lines: DataFrame,
                     params: OutlookParams, last_year: Column,
-                    decimals: int = DEFAULT_DECIMALS) -> DataFrame:
-    """One profile per region, with the strict Paris verdict on rounded totals."""
-    outlook = regional_outlook_full(cube, params, last_year)
-    years = _years_of(cube)
+                    decimals: int = DEFAULT_DECIMALS, all_cells: DataFrame | None = None) -> DataFrame:
+    """One profile per region, with the strict Paris verdict on rounded totals.
+
+    ``all_cells`` gives the years and the names of territories if ``cube`` holds
+    subtotals only.
+    """
+    all_cells = cube if all_cells is None else all_cells
+    outlook = regional_outlook_full(cube, params, last_year, all_cells)
+    years = _years_of(all_cells)
     ev = first_by_name(indicators.ev_per_charge_point(csv_lines).filter(F.col("level") == "region"),
                        "name", "line_no", ["ev_per_point"]).withColumnRenamed("name", "_display")
     consumption = first_by_name(
-        indicators.consumption_per_capita(sheet_rows, cube).filter(F.col("level") == "county"),
+        indicators.consumption_per_capita(sheet_rows, all_cells).filter(F.col("level") == "county"),
         "name", "row_no", ["tonnes_per_capita"]).withColumnRenamed("name", "region")
     logos = territories.lookup_exact(outlook.select("region"), csv_lines)
     doc = (outlook.withColumn("_display", region_display_name(F.col("region")))

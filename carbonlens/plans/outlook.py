@@ -106,11 +106,15 @@ def municipal_outlook(cells: DataFrame, params: OutlookParams) -> DataFrame:
         *MUNICIPAL_OUTLOOK_COLUMNS)
 
 
-def regional_outlook_full(cube: DataFrame, params: OutlookParams, last_year: Column) -> DataFrame:
-    """Regional outlook, fitted afresh on the provider's regional subtotals."""
+def regional_outlook_full(cube: DataFrame, params: OutlookParams, last_year: Column,
+                          all_cells: DataFrame | None = None) -> DataFrame:
+    """Regional outlook, fitted afresh on the provider's regional subtotals.
+
+    ``all_cells`` names the regions' members if ``cube`` holds subtotals only.
+    """
     fits = fit_series(regional_totals(cube), REGION_KEYS, params.cutoff_year)
     scored = score_fits(fits, REGION_KEYS, params, last_year, with_net_zero=False)
-    members = region_members(cube).select("region", "municipalities")
+    members = region_members(cube if all_cells is None else all_cells).select("region", "municipalities")
     empty = F.array().cast("array<string>")
     return (scored.join(members, "region", "left")
             .withColumn("municipalities", F.coalesce("municipalities", empty)))
