@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carbonlens.llm.graphs import components, resolve, spanning_links, written
+from carbonlens.llm.graphs import components, dealt, resolve, spanning_links, written
 from carbonlens.llm.words import LOWER, PUNCTUATION, Words, mix, sequences, slices
 
 #: Lines that share a pair of words are paired up to this number, and beyond it compared as a cluster.
@@ -34,11 +34,13 @@ BUCKET_BYTES = 1 << 23
 #: Bytes of lines of one cluster that a task compares; a line counts for CLUSTER_BYTES / 8192 more.
 CLUSTER_BYTES = 1 << 25
 #: Words are ranked by how often their slot of a table of so many occurs.
-SLOTS = 1 << 20
+SLOTS, PART = 1 << 20, 1 << 12
 FOLD = LOWER.copy()
 FOLD[ord("0"):ord("9") + 1] = ord("0")
 #: Parities of a line's words, for a closer look at candidates.
 SKETCH = [f"parity{k}" for k in range(4)]
+#: Lines of a cluster whose parities are compared with all others at once.
+ROWS = 64
 #: Marks for prints take 8 MB, whatever their number.
 MARKS = 1 << 26
 
@@ -48,22 +50,26 @@ def edits(words: np.ndarray | int, similarity: float) -> np.ndarray:
     return np.floor((1 - similarity) * np.asarray(words) + 1e-9).astype(np.int64)
 
 
-def word_ranks(texts: DataFrame) -> tuple[np.ndarray, int]:
+def packed_counts(total: np.ndarray) -> pa.RecordBatch:
+    """``(part, counts)``: how often words fell into each slot, in parts of PART slots."""
+    parts = np.flatnonzero(total.reshape(-1, PART).any(axis=1))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts.astype(np.int32)), pa.array([total[PART * k:PART * (k + 1)].astype(np.uint32).tobytes() for k in parts], pa.binary())],
+        names=["part", "counts"])
+
+
+def word_ranks(counts: DataFrame) -> tuple[np.ndarray, int]:
     """For each slot of word hashes, the -log2 of its share of all words; and the number of words."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch, "text"):
-                hashes = Words(part.column("text"), FOLD, PUNCTUATION).hashes
-                total += np.bincount((hashes % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(total[used])], names=["slot", "n"])
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_buffer(), np.uint32).astype(np.int64) for x in table.column("counts"))
+        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
-    found = texts.select("text").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    total = np.ones(SLOTS, dtype=np.int64)
-    total[found.column("slot").to_numpy()] = found.column("n").to_numpy()
-    size = max(int(found.column("n").to_numpy().sum()), 2)
-    return np.round(np.maximum(np.log2(size) - np.log2(total), 0)).astype(np.uint8), size
+    found = counts.groupBy("part").applyInArrow(add, "part int, counts binary").toArrow()
+    total = np.zeros(SLOTS, dtype=np.int64)
+    for part, sums in zip(found.column("part").to_pylist(), found.column("counts")):
+        total[PART * part:PART * (part + 1)] = np.frombuffer(sums.as_buffer(), np.int64)
+    size = max(int(total.sum()), 2)
+    return np.round(np.maximum(np.log2(size) - np.log2(np.maximum(total, 1)), 0)).astype(np.uint8), size
 
 
 def parities(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, lanes: int) -> list[np.ndarray]:
@@ -131,23 +137,27 @@ def rare_grams(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, ranks: n
 def text_lines(column: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     """Lines of ``min_words`` words or more: row, number in the text, fingerprint, all word hashes, and the line's range in them."""
     words = Words(column, FOLD, PUNCTUATION)
-    rows = words.rows
-    breaks = np.flatnonzero(words.data == 10)
-    before = np.searchsorted(breaks, words.begin)
-    edge = np.ones(len(rows), dtype=bool)
-    edge[1:] = (before[1:] != before[:-1]) | (rows[1:] != rows[:-1])
-    first = np.flatnonzero(edge)
-    last = np.append(first[1:], len(rows))[:len(first)]
+    start = words.bounds[0]
+    breaks = start + np.flatnonzero(words.data[start:words.bounds[-1]] == 10)
+    # A line's first word is the first after a break or in a text.
+    first = np.unique(np.append(words.first, np.searchsorted(words.begin, breaks)))
+    first = first[first < len(words.begin)]
+    last = np.append(first[1:], len(words.begin))[:len(first)]
     long = last - first >= min_words
     first, last = first[long], last[long]
     prints = sequences(words.hashes, first, last) if len(first) else np.zeros(0, np.uint64)
-    number = before[first] - np.searchsorted(breaks, words.bounds[:-1])[rows[first]]
-    return rows[first], number, prints.view(np.int64), words.hashes, first, last
+    rows = np.searchsorted(words.first, first, side="right") - 1
+    number = np.searchsorted(breaks, words.begin[first]) - np.searchsorted(breaks, words.bounds[rows])
+    return rows, number, prints.view(np.int64), words.hashes, first, last
+
 
+def document_lines(ids: pa.Array, column: pa.Array, min_words: int, total: np.ndarray) -> pa.RecordBatch:
+    """Each long line's number, fingerprint, whether repeated in its text, number of words and parities.
 
-def document_lines(ids: pa.Array, column: pa.Array, min_words: int) -> pa.RecordBatch:
-    """Each long line's number, fingerprint, whether repeated in its text, number of words and parities."""
+    All words of the texts are added to ``total``, the counts by slot.
+    """
     owner, number, prints, hashes, first, last = text_lines(column, min_words)
+    total += np.bincount((hashes % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
     order = np.lexsort((number, prints, owner))
     again = np.zeros(len(first), dtype=bool)
     again[order[1:]] = (prints[order[1:]] == prints[order[:-1]]) & (owner[order[1:]] == owner[order[:-1]])
@@ -302,6 +312,30 @@ def cluster_links(column: pa.ChunkedArray, similarity: float) -> Iterator[tuple[
     return spanning_links(len(lines), linked)
 
 
+def with_partner(sizes: np.ndarray, sketches: np.ndarray, similarity: float) -> np.ndarray:
+    """Which lines may be similar to another one, by their numbers of words and parities (a row for each lane)."""
+    order = np.argsort(sizes, kind="stable")
+    sizes, sketches = sizes[order].astype(np.int64), sketches[:, order]
+    room = edits(sizes, similarity)
+    # Lines are in order of length, so those short enough for a line's partner end where sizes - room exceeds its length.
+    ends = np.searchsorted(sizes - room, sizes, side="right")
+    found = np.zeros(len(sizes), dtype=bool)
+    for a in range(0, len(sizes), ROWS):
+        b = min(a + ROWS, len(sizes))
+        end = ends[b - 1]
+        flips = np.zeros((b - a, end - a), dtype=np.int16)
+        for lane in sketches:
+            flips += np.bitwise_count(lane[a:b, None] ^ lane[None, a:end])
+        longer = sizes[None, a:end] - sizes[a:b, None]
+        near = (longer <= room[a:end]) & (flips <= 2 * room[a:end] - longer)
+        near &= np.arange(a, end) > np.arange(a, b)[:, None]
+        found[a:b] |= near.any(axis=1)
+        found[a:end] |= near.any(axis=0)
+    out = np.zeros(len(sizes), dtype=bool)
+    out[order] = found
+    return out
+
+
 def _marked(prints: DataFrame) -> np.ndarray:
     """A bit for each slot of MARKS that a print falls into."""
     slot = F.pmod("print", F.lit(MARKS))
@@ -352,21 +386,33 @@ def possibly_in(rows: DataFrame, wanted: DataFrame, slots: int = MARKS) -> tuple
 def repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``(doc_id, drop)``: for each document with lines to remove, their numbers from 0."""
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id is not null")
-    ranks, size = word_ranks(texts)
-    buckets = 1 + 8 * size // BUCKET_BYTES  # a line has a key of 16 bytes for some two words
+    sketch = ", ".join(f"{name} bigint" for name in SKETCH)
+    columns = f"doc_id bigint, line_no int, print bigint, again boolean, words int, {sketch}, part int, counts binary"
+    names = [column.split()[0] for column in columns.split(", ")]
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def wide(rows: pa.RecordBatch) -> pa.RecordBatch:
+            kinds = {"line_no": pa.int32(), "again": pa.bool_(), "words": pa.int32(), "part": pa.int32(), "counts": pa.binary()}
+            return pa.RecordBatch.from_arrays(
+                [rows.column(name) if name in rows.schema.names else pa.nulls(rows.num_rows, kinds.get(name, pa.int64())) for name in names],
+                names=names)
+
+        total = np.zeros(SLOTS, dtype=np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                yield document_lines(part.column("doc_id"), part.column("text"), min_words)
+                yield wide(document_lines(part.column("doc_id"), part.column("text"), min_words, total))
+        yield wide(packed_counts(total))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 yield from dealt_keys(part.column("text"), min_words, ranks, similarity, buckets)
 
-    sketch = ", ".join(f"{name} bigint" for name in SKETCH)
-    lines = written(texts.mapInArrow(split, f"doc_id bigint, line_no int, print bigint, again boolean, words int, {sketch}"), "lines")
+    # The texts are read once for their lines and for how often each word occurs.
+    read = written(texts.mapInArrow(split, columns), "lines")
+    lines = read.where("part is null").drop("part", "counts")
+    ranks, size = word_ranks(read.where("part is not null").select("part", "counts"))
+    buckets = 1 + 8 * size // BUCKET_BYTES  # a line has a key of 16 bytes for some two words
     once = lines.where("not again")
     distinct = written(once.groupBy("print").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.max("doc_id").alias("last_id"),
@@ -386,6 +432,17 @@ def repeated_lines(documents: DataFrame, min_words: int = 5, similarity: float =
     flips = sum(F.bit_count(F.col(f"{c}_a").bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH)
     pairs = written(with_sides(pairs, distinct, ["words", *SKETCH])
                     .where(flips <= 2 * room - F.abs(F.col("words_a") - F.col("words_b"))).select("a", "b"), "line-pairs")
+
+    def partnered(table: pa.Table) -> pa.Table:
+        sketches = np.stack([table.column(name).to_numpy() for name in SKETCH])
+        return table.select(["node", "cluster"]).filter(pa.array(with_partner(table.column("words").to_numpy(), sketches, similarity)))
+
+    # Most lines of a cluster share no more than a pair of words; they go before any words are gathered.
+    sketched = members.join(distinct.select("print", "words", *SKETCH), "print").select(
+        F.col("print").alias("node"), "cluster", "words", *SKETCH, F.lit(CLUSTER_BYTES // 8192).alias("weight"))
+    members = written(dealt(sketched, ["words", *SKETCH], "weight", CLUSTER_BYTES).groupBy("cluster", "low", "high")
+                      .applyInArrow(partnered, "node bigint, cluster bigint").distinct()
+                      .withColumnRenamed("node", "print"), "line-clusters")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("print")).unionByName(members.select("print"))
     found = written(line_words(texts, wanted, min_words), "line-words")
     clusters = members.join(found, "print").select(

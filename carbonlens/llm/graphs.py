@@ -81,6 +81,24 @@ def spanning_links(count: int, linked: Linked, apart: np.ndarray | None = None)
             left = left[~hits]
 
 
+def dealt(members: DataFrame, payload: list[str], weight: str, limit: int) -> DataFrame:
+    """``members`` (node, cluster, payload columns) with the task ``(cluster, low, high)`` that compares them.
+
+    Clusters whose weights sum to more than ``limit`` are split into blocks by a
+    hash of the node, and each pair of blocks is a task of its own.
+    """
+    sizes = members.groupBy("cluster").agg(
+        F.ceil(2 * F.sum(weight) / F.lit(limit)).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    other = F.explode(F.when(F.col("blocks") <= 2, F.array(F.lit(-1)))
+                      .otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return (members.select("node", "cluster", *payload).join(sizes, "cluster")
+            .withColumn("block", F.when(F.col("blocks") <= 2, F.lit(-1)).otherwise(block))
+            .withColumn("other", other)
+            .select("node", *payload, "cluster", F.least("block", "other").alias("low"),
+                    F.greatest("block", "other").alias("high")))
+
+
 def resolve(members: DataFrame, payload: str, weight: str, limit: int,
             links: Callable[[pa.Table], Iterator[tuple[int, int]]]) -> DataFrame:
     """Exact links ``(a, b)`` inside clusters.
@@ -88,19 +106,8 @@ def resolve(members: DataFrame, payload: str, weight: str, limit: int,
     ``members`` has node, cluster, the payload column and its ``weight``.
     ``links`` receives the node and payload columns of one cluster and yields
     row positions of linked pairs that connect its components.  Clusters whose
-    weights sum to more than ``limit`` are split into blocks by a hash of the
-    node, and each pair of blocks is resolved on its own.
+    weights sum to more than ``limit`` are resolved by pairs of blocks.
     """
-    sizes = members.groupBy("cluster").agg(
-        F.ceil(2 * F.sum(weight) / F.lit(limit)).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    other = F.explode(F.when(F.col("blocks") <= 2, F.array(F.lit(-1)))
-                      .otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = (members.select("node", "cluster", payload).join(sizes, "cluster")
-             .withColumn("block", F.when(F.col("blocks") <= 2, F.lit(-1)).otherwise(block))
-             .withColumn("other", other)
-             .select("node", payload, "cluster", F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high")))
     kind = members.schema["node"].dataType
 
     def task(table: pa.Table) -> pa.Table:
@@ -110,4 +117,4 @@ def resolve(members: DataFrame, payload: str, weight: str, limit: int,
                          "b": pa.array([nodes[j] for _, j in found], table.schema.field("node").type)})
 
     out = T.StructType([T.StructField("a", kind), T.StructField("b", kind)])
-    return dealt.groupBy("cluster", "low", "high").applyInArrow(task, out)
+    return dealt(members, [payload], weight, limit).groupBy("cluster", "low", "high").applyInArrow(task, out)

@@ -16,6 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE = 1 << 20
+#: The last blank of a piece is sought among so many bytes first.
+NEAR = 1 << 12
 #: Rows are taken from an Arrow batch in slices of about so many text bytes.
 SLICE_BYTES = 4 << 20
 
@@ -89,12 +91,15 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES):
 
 def _pieces(data: np.ndarray, first: int, last: int, blank: np.ndarray):
     """Ranges of about PIECE bytes that end after a blank, so no word is cut."""
+    is_blank = blank if blank.dtype == bool else blank == 0
     while first < last:
         end = min(first + PIECE, last)
         while end < last:
-            blanks = np.flatnonzero(blank[data[first:end]] if blank.dtype == bool else blank[data[first:end]] == 0)
-            if len(blanks):
-                end = first + int(blanks[-1]) + 1
+            near = max(first, end - NEAR)
+            if not (parts := is_blank[data[near:end]]).any():
+                near, parts = first, is_blank[data[first:end]]
+            if parts.any():
+                end -= int(parts[::-1].argmax())
                 break
             end = min(end + PIECE, last)
         yield first, end
@@ -122,13 +127,11 @@ class Words:
             part = self.data[a:b]
             kind = np.zeros(b - a + 2, dtype=np.uint8)
             kind[1:-1] = ~blank[part] if blank.dtype == bool else blank[part]
-            here = kind[1:-1] > 0
             cut = bounds[np.searchsorted(bounds, a, "right"):np.searchsorted(bounds, b, "left")] - a
-            opens = here & (kind[1:-1] != kind[:-2])
-            closes = here & (kind[1:-1] != kind[2:])
-            opens[cut] = here[cut]
-            closes[cut - 1] = here[cut - 1]
-            begin, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
+            changes = kind[1:] != kind[:-1]
+            changes[cut] = True
+            edge = np.flatnonzero(changes)
+            begin, end = edge[kind[edge + 1] > 0], edge[kind[edge] > 0]
             total = np.zeros(b - a + 1, dtype=np.uint64)
             power = _powers(_BASE, max(PIECE, b - a) + 1)
             np.cumsum(table[part] * power[:b - a], out=total[1:])

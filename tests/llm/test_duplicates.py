@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 
 from corpus_pipeline import keep_one_of_each
 from carbonlens.llm.decontaminate import find_contamination
-from carbonlens.llm.fuzzy_lines import edit_distance, line_words, possibly_in, remove_repeated_lines, text_lines
+from carbonlens.llm.fuzzy_lines import edit_distance, line_words, possibly_in, remove_repeated_lines, text_lines, with_partner
 from carbonlens.llm.minhash_forest import near_duplicates
+from carbonlens.session import shared_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -120,6 +123,31 @@ def test_lines_of_common_words_equal_brute_force(spark):
     assert got == {i: int(root[i] != i) for i in range(len(lines))}
 
 
+def test_lines_with_no_more_than_words_in_common_are_not_gathered(spark):
+    rng = random.Random(14)
+    common = invented(rng, 16)
+    rows = [(i, f"{common} {invented(rng, 8)}") for i in range(100)]
+    rows.append((100, rows[7][1][:-1] + "z"))
+    folders = f"{shared_dir(spark)}/carbonlens/llm/line-words/*"
+    before = set(glob.glob(folders))
+    got = {r.doc_id: r.removed_lines for r in remove_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {i: int(i == 100) for i in range(101)}
+    [stored] = set(glob.glob(folders)) - before
+    assert 2 <= spark.read.parquet(stored).count() < 50
+
+
+def test_partners_by_parities_equal_brute_force():
+    rng = np.random.default_rng(4)
+    sizes = rng.integers(5, 60, 300)
+    sketches = rng.integers(0, 1 << 20, (4, 300)) & rng.integers(0, 1 << 20, (4, 300))
+    room = np.floor(0.2 * np.maximum(sizes[:, None], sizes) + 1e-9)
+    longer = np.abs(sizes[:, None] - sizes)
+    flips = np.bitwise_count(sketches[:, :, None] ^ sketches[:, None]).sum(axis=0, dtype=int)
+    near = (longer <= room) & (flips <= 2 * room - longer) & ~np.eye(300, dtype=bool)
+    assert 0 < near.any(axis=1).sum() < 300
+    assert np.array_equal(with_partner(sizes, sketches, 0.8), near.any(axis=1))
+
+
 def test_edit_distance_equals_the_table_method():
     rng = random.Random(5)
     for _ in range(200):
